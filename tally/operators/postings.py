@@ -140,8 +140,12 @@ def prepare(state: LedgerState, cmds: DataFrame, rules: PostingRules) -> DataFra
     base = base.join(stored, "tx_id", "left")
     if not rules.check_tx_ids:
         base = base.withColumn("tx_stored", F.when(F.col("is_res"), F.col("tx_stored")))
+    opening = line_totals(state.lines).select(F.col("account_id").alias("source_id"),
+                                              F.col("balance").alias("src_opening"))
+    base = base.join(opening, "source_id", "left")
     return (base.withColumn("key_stored", F.coalesce("key_stored", F.lit(False)))
-            .withColumn("tx_stored", F.coalesce("tx_stored", F.lit(False))))
+            .withColumn("tx_stored", F.coalesce("tx_stored", F.lit(False)))
+            .withColumn("src_opening", F.coalesce("src_opening", F.lit(0).cast(SUM_TYPE))))
 
 
 def _initial_guess(prepared: DataFrame) -> DataFrame:
@@ -151,27 +155,31 @@ def _initial_guess(prepared: DataFrame) -> DataFrame:
     return prepared.withColumn("accepted", ok)
 
 
-def _fold_account(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ordered overdraft fold over one guarded account's debits.
+def _fold_accounts(batches):
+    """Ordered overdraft fold over guarded accounts' debits.
 
+    Input rows are hash-partitioned by account and sorted by (account, seq)
+    within the partition, so one pass with a running ``spent`` per account
+    decides every debit; state carries across Arrow batches of the partition.
     ``base`` is the balance from the stored lines and every other account's
     effect before the command. A debit passes when the remaining balance covers
     it (equality passes) and is applied only when the command is accepted.
     """
-    pdf = pdf.sort_values("seq", kind="stable")
-    spent = Decimal(0)
-    before, ok, acc = [], [], []
-    for base, debit, cand in zip(pdf["base"], pdf["debit"], pdf["candidate"]):
-        avail = Decimal(base) - spent
-        passes = debit is not None and not pd.isna(debit) and avail >= Decimal(debit)
-        accepted = bool(passes and cand)
-        if accepted:
-            spent += Decimal(debit)
-        before.append(avail)
-        ok.append(bool(passes))
-        acc.append(accepted)
-    return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "balance_before": before,
-                         "balance_ok": ok})
+    account, spent = None, Decimal(0)
+    for pdf in batches:
+        before, ok = [], []
+        for acct, base, debit, cand in zip(pdf["account"], pdf["base"], pdf["debit"],
+                                           pdf["candidate"]):
+            if acct != account:
+                account, spent = acct, Decimal(0)
+            avail = Decimal(base) - spent
+            passes = debit is not None and not pd.isna(debit) and avail >= Decimal(debit)
+            if passes and bool(cand):
+                spent += Decimal(debit)
+            before.append(avail)
+            ok.append(bool(passes))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "balance_before": before,
+                            "balance_ok": ok})
 
 
 FOLD_SCHEMA = "seq long, balance_before decimal(29,4), balance_ok boolean"
@@ -209,8 +217,7 @@ def _effects(cur: DataFrame, fee_account: str | None) -> DataFrame:
             .where(F.col("account_id").isNotNull() & F.col("delta").isNotNull()))
 
 
-def _round(cur: DataFrame, opening: DataFrame, rules: PostingRules,
-           fee_account: str | None) -> DataFrame:
+def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None) -> DataFrame:
     """Re-decide every command from the current guess ``cur.accepted``."""
     drop = [c for c in ("key_first", "tx_first", "creator", "res_first", "r_susp", "r_held",
                         "r_src", "r_key", "balance_before", "balance_ok", "reason",
@@ -242,28 +249,33 @@ def _round(cur: DataFrame, opening: DataFrame, rules: PostingRules,
     cur = cur.withColumn("_key_dup", key_dup).withColumn("_tx_dup", tx_dup)
 
     # Balance before each transfer/hold: stored total plus effects of earlier commands.
-    effects = _effects(cur, fee_account).withColumn("_t", F.lit(1))
+    # The window runs over effects and probe rows keyed by account; each probe
+    # sees the effects of strictly earlier commands (same-seq effects sort after).
+    effects = (_effects(cur, fee_account).withColumn("_t", F.lit(1))
+               .withColumn("src_opening", F.lit(None).cast(SUM_TYPE))
+               .withColumn("debit", F.lit(None).cast("decimal(20,4)"))
+               .withColumn("candidate", F.lit(None).cast("boolean"))
+               .withColumn("exempt", F.lit(None).cast("boolean")))
+    candidate = F.col("static_reason").isNull() & ~F.col("_key_dup") & ~F.col("_tx_dup")
     probes = cur.where(F.col("is_post") & F.col("source_id").isNotNull()).select(
         F.col("source_id").alias("account_id"), "seq", F.lit(0).cast("decimal(20,4)").alias("delta"),
-        F.lit(0).alias("_t"))
+        F.lit(0).alias("_t"), "src_opening", "debit", candidate.alias("candidate"), "exempt")
     w = Window.partitionBy("account_id").orderBy("seq", "_t").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = (effects.unionByName(probes)
                .withColumn("_ext", F.sum("delta").over(w))
                .where(F.col("_t") == 0)
-               .join(opening, "account_id", "left")
-               .select("seq", (F.coalesce("opening", F.lit(0)) + F.col("_ext"))
-                       .cast(SUM_TYPE).alias("base")))
-    cur = cur.join(running, "seq", "left")
-
-    guarded = cur.where(F.col("is_post") & F.col("source_id").isNotNull() & ~F.col("exempt"))
-    candidate = F.col("static_reason").isNull() & ~F.col("_key_dup") & ~F.col("_tx_dup")
-    folded = (guarded.select(F.col("source_id").alias("account"), "seq", "debit", "base",
-                             candidate.alias("candidate"))
-              .groupBy("account").applyInPandas(_fold_account, FOLD_SCHEMA))
-    cur = cur.join(folded, "seq", "left")
-    balance_ok = F.when(F.col("exempt"), F.lit(True)).otherwise(F.col("balance_ok"))
-    balance_before = F.coalesce(F.col("balance_before"), F.col("base"))
+               .withColumn("base", (F.col("src_opening") + F.col("_ext")).cast(SUM_TYPE)))
+    # Exempt sources always pass; only guarded accounts need the ordered fold.
+    exempt = running.where("exempt").select("seq", F.col("base").alias("balance_before"),
+                                            F.lit(True).alias("balance_ok"))
+    folded = (running.where(~F.col("exempt"))
+              .select(F.col("account_id").alias("account"), "seq", "debit", "base", "candidate")
+              .repartition("account").sortWithinPartitions("account", "seq")
+              .mapInPandas(_fold_accounts, FOLD_SCHEMA))
+    cur = cur.join(folded.unionByName(exempt), "seq", "left")
+    balance_ok = F.col("balance_ok")
+    balance_before = F.col("balance_before")
 
     kind = F.col("kind")
     known = F.col("tx_stored") | F.coalesce(F.col("tx_first") < seq, F.lit(False))
@@ -286,7 +298,7 @@ def _round(cur: DataFrame, opening: DataFrame, rules: PostingRules,
             .withColumn("status_after", F.when(F.col("accepted"), status_after))
             .withColumn("balance_before", F.when(F.col("is_post") & F.col("source_id").isNotNull(),
                                                  balance_before).cast(SUM_TYPE))
-            .drop("_key_dup", "_tx_dup", "base"))
+            .drop("_key_dup", "_tx_dup"))
 
 
 def apply_log(state: LedgerState, cmds: DataFrame, rules: PostingRules = PostingRules(),
@@ -300,12 +312,11 @@ def apply_log(state: LedgerState, cmds: DataFrame, rules: PostingRules = Posting
     spark = cmds.sparkSession
     checkpoint_root(spark)
     fee_account = fee_account_id(state.accounts) if rules.use_fee else None
-    opening = line_totals(state.lines).select("account_id", F.col("balance").alias("opening"))
     cur = _initial_guess(prepare(state, cmds, rules)).checkpoint(eager=True)
     rounds = 0
     while True:
         rounds += 1
-        nxt = _round(cur, opening, rules, fee_account).checkpoint(eager=True)
+        nxt = _round(cur, rules, fee_account).checkpoint(eager=True)
         changed = nxt.where(F.col("accepted") != F.col("prev_accepted")).limit(1).count()
         cur = nxt
         if changed == 0:
