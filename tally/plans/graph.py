@@ -75,3 +75,10 @@ def fraud_ring_components(spark: SparkSession, tables_dir: str,
     """Rings of users connected by shared devices and cards, with fraud counts."""
     t = Tables(spark, tables_dir)
     return fraud.fraud_ring_components(t.app_users, t.user_links, max_entity_users)
+
+
+def fraud_user_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud risk of every user from graph features and a model trained on known labels."""
+    from tally.operators.scoring import score_users
+    t = Tables(spark, tables_dir)
+    return score_users(t.app_users, t.user_links)
