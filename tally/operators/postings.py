@@ -93,10 +93,18 @@ def fee_account_id(accounts: DataFrame) -> str | None:
 
 
 def _latest_status(txs: DataFrame) -> DataFrame:
-    """A stored transaction id takes the status (and key) of its latest-created row."""
+    """A stored transaction id takes the status (and key) of its latest row.
+
+    Rows written by earlier postings carry ``posted_seq`` and are newer than
+    any row without it, whatever their timestamps; otherwise the latest
+    ``created_at`` wins.
+    """
+    if "posted_seq" not in txs.columns:
+        txs = txs.withColumn("posted_seq", F.lit(None).cast("long"))
+    order = F.struct(F.coalesce(F.col("posted_seq"), F.lit(-1)).alias("p"), F.col("created_at"))
     return txs.groupBy(F.col("id").alias("tx_id")).agg(
         F.max_by(F.struct("status", "idempotency_key", "created_at", "description"),
-                 F.col("created_at")).alias("stored"))
+                 order).alias("stored"))
 
 
 def prepare(state: LedgerState, cmds: DataFrame, rules: PostingRules) -> DataFrame:
@@ -324,7 +332,7 @@ def apply_log(state: LedgerState, cmds: DataFrame, rules: PostingRules = Posting
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"posting did not converge within {max_rounds} rounds")
     decisions = cur.select("seq", "kind", "tx_id", "idempotency_key", "ts", "accepted", "reason",
-                           "status_after", "source_id", "balance_before")
+                           "status_after", "source_id", "balance_before", "r_key")
     return PostingResult(decisions=decisions, legs=_legs(cur, fee_account), rounds=rounds,
                          fee_account=fee_account)
 
@@ -354,37 +362,45 @@ def _legs(cur: DataFrame, fee_account: str | None) -> DataFrame:
                     "created_at"))
 
 
-def ledger_rows(result: PostingResult, cur_commands: DataFrame, currency: str = "VND") -> dict:
+def ledger_rows(result: PostingResult, commands: DataFrame, currency: str = "VND") -> dict:
     """The rows a decided log adds to the ledger tables.
 
     lines        -- one per leg, with an id derived from (tx_id, seq, leg)
-    transactions -- new transactions and the new status of resolved ones
-    keys         -- claimed keys with their status; expiry one hour after creation
+    transactions -- new transactions with their final status, and a new row for
+                    each resolved transaction created before this log
+    keys         -- claimed or updated keys with their status; expiry one hour
+                    after creation
     rejects      -- refused commands with their reason
+    Transaction rows carry ``posted_seq`` so that later logs read them as newest.
     """
     d = result.decisions
     lines = result.legs.select(
         derived_uuid("tx_id", "seq", "leg").alias("id"), F.col("tx_id").alias("transaction_id"),
         "account_id", "amount", F.lit(currency).alias("currency"), "created_at")
-    acc = d.where("accepted").join(cur_commands.select("seq", "description"), "seq", "left")
+    acc = d.where("accepted").join(commands.select("seq", "description"), "seq", "left")
     created = acc.where(F.col("kind").isin(TRANSFER, HOLD)).select(
         F.col("tx_id").alias("id"), "idempotency_key", "description", "status_after", "ts", "seq")
     resolved = acc.where(F.col("kind").isin(SETTLE, FAIL)).select(
         F.col("tx_id").alias("id"), F.col("status_after").alias("resolution"),
-        F.col("seq").alias("res_seq"))
-    transactions = (created.join(resolved, "id", "left")
-                    .select("id", "idempotency_key", "description",
-                            F.coalesce("resolution", "status_after").alias("status"),
-                            F.col("ts").alias("created_at")))
+        F.col("seq").alias("res_seq"), F.col("ts").alias("res_ts"), "r_key")
+    new_txs = (created.join(resolved.drop("r_key"), "id", "left")
+               .select("id", "idempotency_key", "description",
+                       F.coalesce("resolution", "status_after").alias("status"),
+                       F.col("ts").alias("created_at"),
+                       F.greatest("seq", F.coalesce("res_seq", "seq")).alias("posted_seq")))
+    old_txs = resolved.join(created.select("id"), "id", "left_anti").select(
+        "id", F.col("r_key").alias("idempotency_key"), F.lit(None).cast("string").alias("description"),
+        F.col("resolution").alias("status"), F.col("res_ts").alias("created_at"),
+        F.col("res_seq").alias("posted_seq"))
+    transactions = new_txs.unionByName(old_txs)
     key_status = (F.when(F.col("status") == SETTLED, F.lit(COMPLETED))
                   .when(F.col("status") == PENDING, F.lit(PROCESSING))
                   .when(F.col("status") == FAILED, F.lit(FAILED)))
-    keys = transactions.select(F.col("idempotency_key").alias("key_value"),
-                               key_status.alias("status"), "created_at",
-                               (F.col("created_at") + F.expr("INTERVAL 1 HOUR")).alias("expires_at"))
+    keys = transactions.where(F.col("idempotency_key").isNotNull()).select(
+        F.col("idempotency_key").alias("key_value"), key_status.alias("status"), "created_at",
+        (F.col("created_at") + F.expr("INTERVAL 1 HOUR")).alias("expires_at"))
     rejects = d.where(~F.col("accepted")).select("seq", "kind", "tx_id", "idempotency_key", "reason")
-    return {"lines": lines, "transactions": transactions, "keys": keys, "rejects": rejects,
-            "resolved": resolved}
+    return {"lines": lines, "transactions": transactions, "keys": keys, "rejects": rejects}
 
 
 def admit_idempotent(cmds: DataFrame, keys: DataFrame) -> DataFrame:
