@@ -46,29 +46,53 @@ def route_records(records: DataFrame) -> DataFrame:
                        "value")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch of raw records over every core before the JSON parse.
+
+    Parsing dominates the cost of the change feed. When the scan yields fewer
+    partitions than the cluster can run at once (few large files), a
+    round-robin repartition lets every core parse; a scan of many files is
+    left as it is. Streaming inputs are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute every column of ``df`` once per row before anything filters on them.
+
+    Filters on derived columns are normally pushed below the projection that
+    defines them, which copies the defining expression into the filter; for a
+    JSON parse that means parsing the same text many times. Passing the row
+    through a generator keeps the filter above it, and the projection feeding
+    the generator evaluates shared subexpressions once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def envelope(records: DataFrame) -> DataFrame:
     """Parse each record's value once and attach the envelope checks.
 
-    Adds ``after`` (a struct of every known after-field as text) and
-    ``envelope_reason``: NULL_VALUE, BAD_JSON, NO_PAYLOAD or NO_AFTER, the first
-    that applies, or null when payload.after is an object.
+    Adds ``after`` (a struct of every known after-field as text, absent fields
+    null) and ``envelope_reason``: NULL_VALUE, BAD_JSON, NO_PAYLOAD or NO_AFTER,
+    the first that applies, or null when payload.after is an object.
     """
-    v = F.expr("try_parse_json(value)")
-    with_v = records.withColumn("_v", v)
-    payload_obj = F.expr("try_variant_get(_v, '$.payload', 'map<string,variant>')").isNotNull()
-    after_obj = F.expr("try_variant_get(_v, '$.payload.after', 'map<string,variant>')").isNotNull()
+    with_v = spread(records).withColumn("_v", F.expr("try_parse_json(value)"))
+    # A variant cast to a struct is null unless the value is an object, so these
+    # two narrow extractions double as the object checks.
+    payload = F.expr("try_variant_get(_v, '$.payload', 'struct<after: variant>')")
+    after = F.expr(f"try_variant_get(_v, '$.payload.after', '{AFTER_STRUCT}')")
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
               .when(F.col("_v").isNull(), F.lit(BAD_JSON))
-              .when(~payload_obj, F.lit(NO_PAYLOAD))
-              .when(~after_obj, F.lit(NO_AFTER)))
-    after = F.expr(f"try_variant_get(_v, '$.payload.after', '{AFTER_STRUCT}')")
-    has_batch = F.expr("try_variant_get(_v, '$.payload.after', 'map<string,variant>')")
-    return (with_v
-            .withColumn("envelope_reason", reason)
-            .withColumn("after", F.when(reason.isNull(), after))
-            .withColumn("after_has_batch_id",
-                        F.when(reason.isNull(), F.map_contains_key(has_batch, "settlement_batch_id")))
-            .drop("_v"))
+              .when(payload.isNull(), F.lit(NO_PAYLOAD))
+              .when(after.isNull(), F.lit(NO_AFTER)))
+    return materialize(with_v.withColumn("envelope_reason", reason)
+                       .withColumn("after", F.when(reason.isNull(), after))
+                       .drop("_v"))
 
 
 def decode_lines(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,11 +147,10 @@ def classify_records(records: DataFrame) -> DataFrame:
               .when(F.when(is_line, missing_line).otherwise(missing_tx), F.lit(MISSING_FIELD))
               .when(is_line & amount.isNull(), F.lit(BAD_AMOUNT))
               .when(created.isNull(), F.lit(BAD_TIMESTAMP)))
-    return env.select(
+    return materialize(env.select(
         "log_offset", "source_table", "commit_ts", "apply_ts", "value", "kind",
         *[text[f].alias(f"{f}_text" if f in ("amount", "created_at") else f) for f in AFTER_FIELDS],
-        "after_has_batch_id",
-        amount.alias("amount"), created.alias("created_at"), reason.alias("reason"))
+        amount.alias("amount"), created.alias("created_at"), reason.alias("reason")))
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:
@@ -141,7 +164,7 @@ def valid_transactions(classified: DataFrame) -> DataFrame:
     """Valid transaction records, typed: one row per record."""
     return classified.where((F.col("kind") == "transaction") & F.col("reason").isNull()).select(
         "log_offset", "commit_ts", "id", "status", "created_at", "idempotency_key",
-        "description", "settlement_batch_id", "after_has_batch_id")
+        "description", "settlement_batch_id")
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
