@@ -138,8 +138,15 @@ def prepare(state: LedgerState, cmds: DataFrame, rules: PostingRules) -> DataFra
     else:
         base = base.withColumn("key_stored", F.lit(None).cast("boolean"))
 
-    stored = _latest_status(state.transactions)
-    legs = hold_legs(state.accounts, state.lines, state.transactions)
+    # Only transactions and accounts the log names matter: restrict the stored
+    # tables before aggregating them, so a run costs the size of its log plus
+    # one filtered scan, not an aggregation of the whole ledger.
+    named_tx = cmds.select(F.col("tx_id").alias("id")).distinct()
+    txs = state.transactions.join(named_tx, "id", "left_semi")
+    tx_lines = state.lines.join(named_tx.withColumnRenamed("id", "transaction_id"),
+                                "transaction_id", "left_semi")
+    stored = _latest_status(txs)
+    legs = hold_legs(state.accounts, tx_lines, txs)
     stored = stored.join(legs, "tx_id", "left").select(
         "tx_id", F.lit(True).alias("tx_stored"), F.col("stored.status").alias("stored_status"),
         F.col("stored.idempotency_key").alias("stored_key"),
@@ -148,8 +155,9 @@ def prepare(state: LedgerState, cmds: DataFrame, rules: PostingRules) -> DataFra
     base = base.join(stored, "tx_id", "left")
     if not rules.check_tx_ids:
         base = base.withColumn("tx_stored", F.when(F.col("is_res"), F.col("tx_stored")))
-    opening = line_totals(state.lines).select(F.col("account_id").alias("source_id"),
-                                              F.col("balance").alias("src_opening"))
+    sources = cmds.select(F.col("source_id").alias("account_id")).distinct()
+    opening = line_totals(state.lines.join(sources, "account_id", "left_semi")).select(
+        F.col("account_id").alias("source_id"), F.col("balance").alias("src_opening"))
     base = base.join(opening, "source_id", "left")
     return (base.withColumn("key_stored", F.coalesce("key_stored", F.lit(False)))
             .withColumn("tx_stored", F.coalesce("tx_stored", F.lit(False)))
@@ -225,7 +233,52 @@ def _effects(cur: DataFrame, fee_account: str | None) -> DataFrame:
             .where(F.col("account_id").isNotNull() & F.col("delta").isNotNull()))
 
 
-def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None) -> DataFrame:
+def seq_buckets(cmds: DataFrame, rows_per_bucket: int) -> tuple[int, int, int]:
+    """(first seq, seq span, bucket count) splitting the log into seq ranges.
+
+    Balance windows run per (account, bucket) plus a short prefix over buckets,
+    so even an account that appears in every command is spread over
+    ``count / rows_per_bucket`` tasks.
+    """
+    row = cmds.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                   F.count(F.lit(1)).alias("n")).collect()[0]
+    if row["n"] == 0:
+        return 0, 1, 1
+    buckets = max(1, -(-row["n"] // rows_per_bucket))
+    return int(row["lo"]), int(row["hi"]) - int(row["lo"]) + 1, buckets
+
+
+def _bucket(seq_col, bucketing) -> F.Column:
+    lo, span, n = bucketing
+    if n == 1:
+        return F.lit(0).cast("long")
+    return F.floor((seq_col - F.lit(lo)).cast("decimal(38,0)") * F.lit(n) / F.lit(span)).cast("long")
+
+
+def _balance_before(effects: DataFrame, probes: DataFrame, bucketing) -> DataFrame:
+    """Each probe's balance from the stored lines and earlier effects on its account.
+
+    Effects and probes are keyed by (account, seq bucket). A window within the
+    bucket runs over (seq, tie) so that a probe sees strictly earlier commands;
+    the totals of earlier buckets come from a prefix over one row per bucket.
+    """
+    rows = effects.unionByName(probes).withColumn("_b", _bucket(F.col("seq"), bucketing))
+    w = Window.partitionBy("account_id", "_b").orderBy("seq", "_t").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = rows.withColumn("_ext", F.sum("delta").over(w)).where(F.col("_t") == 0)
+    if bucketing[2] == 1:
+        return running.withColumn("base", (F.col("src_opening") + F.col("_ext")).cast(SUM_TYPE))
+    totals = rows.groupBy("account_id", "_b").agg(F.sum("delta").alias("_bsum"))
+    wb = Window.partitionBy("account_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select("account_id", "_b", F.coalesce(F.sum("_bsum").over(wb), F.lit(0))
+                          .alias("_prior"))
+    return (running.join(prior, ["account_id", "_b"], "left")
+            .withColumn("base", (F.col("src_opening") + F.coalesce("_prior", F.lit(0))
+                                 + F.col("_ext")).cast(SUM_TYPE)))
+
+
+def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None,
+           bucketing=(0, 1, 1)) -> DataFrame:
     """Re-decide every command from the current guess ``cur.accepted``."""
     drop = [c for c in ("key_first", "tx_first", "creator", "res_first", "r_susp", "r_held",
                         "r_src", "r_key", "balance_before", "balance_ok", "reason",
@@ -268,12 +321,7 @@ def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None) -> Data
     probes = cur.where(F.col("is_post") & F.col("source_id").isNotNull()).select(
         F.col("source_id").alias("account_id"), "seq", F.lit(0).cast("decimal(20,4)").alias("delta"),
         F.lit(0).alias("_t"), "src_opening", "debit", candidate.alias("candidate"), "exempt")
-    w = Window.partitionBy("account_id").orderBy("seq", "_t").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    running = (effects.unionByName(probes)
-               .withColumn("_ext", F.sum("delta").over(w))
-               .where(F.col("_t") == 0)
-               .withColumn("base", (F.col("src_opening") + F.col("_ext")).cast(SUM_TYPE)))
+    running = _balance_before(effects, probes, bucketing)
     # Exempt sources always pass; only guarded accounts need the ordered fold.
     exempt = running.where("exempt").select("seq", F.col("base").alias("balance_before"),
                                             F.lit(True).alias("balance_ok"))
@@ -310,7 +358,7 @@ def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None) -> Data
 
 
 def apply_log(state: LedgerState, cmds: DataFrame, rules: PostingRules = PostingRules(),
-              max_rounds: int | None = None) -> PostingResult:
+              max_rounds: int | None = None, rows_per_bucket: int = 2_000_000) -> PostingResult:
     """Decide every command of ``cmds`` against ``state`` under ``rules``.
 
     Returns the decisions and the ledger legs of accepted commands. ``max_rounds``
@@ -321,10 +369,11 @@ def apply_log(state: LedgerState, cmds: DataFrame, rules: PostingRules = Posting
     checkpoint_root(spark)
     fee_account = fee_account_id(state.accounts) if rules.use_fee else None
     cur = _initial_guess(prepare(state, cmds, rules)).checkpoint(eager=True)
+    bucketing = seq_buckets(cur, rows_per_bucket)
     rounds = 0
     while True:
         rounds += 1
-        nxt = _round(cur, rules, fee_account).checkpoint(eager=True)
+        nxt = _round(cur, rules, fee_account, bucketing).checkpoint(eager=True)
         changed = nxt.where(F.col("accepted") != F.col("prev_accepted")).limit(1).count()
         cur = nxt
         if changed == 0:

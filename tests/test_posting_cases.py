@@ -183,3 +183,19 @@ def test_random_logs_with_chains_match_sequential_model(spark, seed):
               "posting_commands": [dict(zip(names, r)) for r in rows]}
     want, _ = model.run(tables, unknown_kinds=True)
     assert got == {s: (v["accepted"], v["reason"], v["status_after"]) for s, v in want.items()}
+
+
+def test_bucketed_balance_window_gives_the_same_decisions(spark):
+    rows = _random_log(random.Random(7), 80)
+    state = postings.LedgerState(
+        accounts=spark.createDataFrame(account_rows(), ACCOUNTS),
+        keys=spark.createDataFrame([], IDEMPOTENCY_KEYS),
+        transactions=spark.createDataFrame([], TRANSACTIONS),
+        lines=spark.createDataFrame([], LEDGER_LINES))
+    cmds = spark.createDataFrame(rows, POSTING_COMMANDS)
+    rules = postings.PostingRules(unknown_kinds=True)
+    whole = postings.apply_log(state, cmds, rules).decisions
+    split = postings.apply_log(state, cmds, rules, rows_per_bucket=7).decisions
+    cols = ["seq", "accepted", "reason", "status_after", "balance_before"]
+    assert sorted(map(tuple, whole.select(*cols).collect())) == \
+        sorted(map(tuple, split.select(*cols).collect()))
