@@ -92,7 +92,10 @@ def fraud_neighbours(users: DataFrame, links: DataFrame, limit: int = 50) -> Dat
                                     F.min("entity_id").alias("e1min"))
     e = e.join(q1, "user_id", "left")
     qualifies = (F.col("q1") >= 2) | ((F.col("q1") == 1) & (F.col("e1min") != F.col("entity_id")))
-    e = e.withColumn("xq", F.coalesce(qualifies, F.lit(False)))
+    # The annotated edge table feeds every later branch; write it once to the
+    # checkpoint folder instead of recomputing it from the links per branch.
+    checkpoint_root(e.sparkSession)
+    e = e.withColumn("xq", F.coalesce(qualifies, F.lit(False))).checkpoint(eager=True)
     nq = e.groupBy("entity_id").agg(F.count_if("xq").alias("nq"))
     s_edges = e.where("suspect").join(nq, "entity_id", "left")
     s_match = s_edges.withColumn(

@@ -65,3 +65,11 @@ def test_extract_json_payload_shapes(spark):
     rows = jobs.extract_json_payload(spark, d).collect()
     assert rows and all(r.payload is not None for r in rows)
     assert any(r.tx_status is not None for r in rows)
+
+
+def test_insert_if_absent_twice_changes_nothing(spark, tmp_path):
+    d = os.path.join(data_root(), "odd")
+    base = str(tmp_path / "acc")
+    first = spark_rows(jobs.insert_if_absent(spark, d, table_dir=base))
+    second = spark_rows(jobs.insert_if_absent(spark, d, table_dir=base))
+    assert_same_rows(first, second, "insert twice")
