@@ -106,3 +106,20 @@ def required_violations(df: DataFrame, required: list[str]) -> DataFrame:
     for c in required:
         cond = cond | F.col(c).isNull()
     return df.where(cond)
+
+
+def write_checked(df: DataFrame, path: str, rejects_path: str, log: SchemaLog,
+                  mode: str = "append") -> int:
+    """Write rows through the table's current schema, refusing nulls in required columns.
+
+    Refused rows go to ``rejects_path`` with the reason ``NULL_IN_REQUIRED``;
+    returns the number refused.
+    """
+    required = log.required()
+    bad = required_violations(df, required) if required else df.limit(0)
+    cond = F.lit(False)
+    for c in required:
+        cond = cond | F.col(c).isNull()
+    df.where(~cond).write.mode(mode).parquet(path)
+    bad.withColumn("reason", F.lit("NULL_IN_REQUIRED")).write.mode(mode).parquet(rejects_path)
+    return bad.count()

@@ -294,11 +294,31 @@ SELECT suspense_balance, pending_held, CAST(suspense_balance - pending_held AS D
 """
 
 
-def ledger_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All integrity findings of the stored ledger as (rule, subject)."""
+def ledger_audit(spark: SparkSession, tables_dir: str, audit_dir: str | None = None,
+                 audit_date: str | None = None) -> DataFrame:
+    """All integrity findings of the stored ledger as (rule, subject).
+
+    With ``audit_dir`` the findings are also written to the audit table under
+    ``audit_date=<date>`` (a re-run of the same day replaces that day), and a
+    run summary records whether the run is critical (a suspense gap).
+    """
     t = Tables(spark, tables_dir)
-    return audit.ledger_audit(t.accounts, t.idempotency_keys, t.ledger_transactions,
-                              t.ledger_lines)
+    findings = audit.ledger_audit(t.accounts, t.idempotency_keys, t.ledger_transactions,
+                                  t.ledger_lines)
+    if audit_dir:
+        import datetime as dt
+        import json
+        from tally.operators import sinks
+        day = audit_date or dt.datetime.now(dt.timezone.utc).date().isoformat()
+        path = f"{audit_dir.rstrip('/')}/findings/audit_date={day}"
+        findings.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        counts = {r["rule"]: r["n"] for r in written.groupBy("rule").agg(
+            F.count(F.lit(1)).alias("n")).collect()}
+        sinks.write_text(spark, f"{audit_dir.rstrip('/')}/runs/{day}.json", json.dumps(
+            {"audit_date": day, "critical": "SUSPENSE_GAP" in counts, "findings": counts}))
+        return written
+    return findings
 
 
 LEDGER_AUDIT_SQL = f"""

@@ -73,3 +73,27 @@ def test_insert_if_absent_twice_changes_nothing(spark, tmp_path):
     first = spark_rows(jobs.insert_if_absent(spark, d, table_dir=base))
     second = spark_rows(jobs.insert_if_absent(spark, d, table_dir=base))
     assert_same_rows(first, second, "insert twice")
+
+
+def test_required_column_refuses_null_writes(spark, tmp_path):
+    from tally.operators.evolution import SchemaLog, write_checked
+    from tally.schemas import TRANSACTIONS
+    log = SchemaLog(spark, str(tmp_path / "log"))
+    log.record(TRANSACTIONS, required=["settlement_batch_id"])
+    import datetime as dt
+    rows = spark.createDataFrame([("a", "k", None, "SETTLED", dt.datetime(2026, 1, 1), "b1"),
+                                  ("b", "k2", None, "SETTLED", dt.datetime(2026, 1, 1), None)],
+                                 TRANSACTIONS)
+    refused = write_checked(rows, str(tmp_path / "t"), str(tmp_path / "r"), log)
+    assert refused == 1
+    assert [r.id for r in spark.read.parquet(str(tmp_path / "t")).collect()] == ["a"]
+
+
+def test_ledger_audit_writes_dated_findings(spark, tmp_path):
+    import json
+    from tally.plans import ledger
+    d = os.path.join(data_root(), "odd")
+    out = ledger.ledger_audit(spark, d, audit_dir=str(tmp_path / "audit"), audit_date="2026-10-01")
+    assert out.count() > 0
+    summary = json.loads((tmp_path / "audit" / "runs" / "2026-10-01.json").read_text())
+    assert summary["critical"] == ("SUSPENSE_GAP" in summary["findings"])
