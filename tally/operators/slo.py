@@ -88,7 +88,7 @@ def commit_throughput(query_log: DataFrame, target_rate: float = 0.999, trailing
     w = Window.partitionBy("instance").orderBy("window_start")
     prev = w.rowsBetween(-trailing, -1)
     baseline = F.when(F.count(F.lit(1)).over(prev) == trailing, F.avg("tps").over(prev))
-    out = (filled.withColumn("rate_ok", F.coalesce(F.col("commit_rate") > target_rate, F.lit(False)))
+    out = (filled.withColumn("rate_ok", F.col("commit_rate") > target_rate)
            .withColumn("baseline", baseline)
            .withColumn("drop", F.coalesce(F.col("tps") < F.lit(drop_ratio) * F.col("baseline"),
                                           F.lit(False))))

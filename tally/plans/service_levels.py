@@ -43,7 +43,7 @@ f AS (SELECT g.instance, g.window_start, COALESCE(c.commits, 0) AS commits, COAL
              CASE WHEN COALESCE(c.commits, 0) + COALESCE(c.rollbacks, 0) > 0
                   THEN COALESCE(c.commits, 0) / (COALESCE(c.commits, 0) + COALESCE(c.rollbacks, 0)) END AS commit_rate
       FROM g LEFT JOIN c ON c.instance = g.instance AND c.m = g.window_start),
-w AS (SELECT *, COALESCE(commit_rate > 0.999, false) AS rate_ok,
+w AS (SELECT *, commit_rate > 0.999 AS rate_ok,
              CASE WHEN COUNT(*) OVER (PARTITION BY instance ORDER BY window_start ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) = 10
                   THEN AVG(tps) OVER (PARTITION BY instance ORDER BY window_start ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) END AS baseline
       FROM f),

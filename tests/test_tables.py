@@ -13,6 +13,7 @@ CASES = [
     ("insert_if_absent", jobs.insert_if_absent, jobs.INSERT_IF_ABSENT_SQL),
     ("write_range_partitioned", jobs.write_range_partitioned, jobs.WRITE_RANGE_PARTITIONED_SQL),
     ("retier_partitions", jobs.retier_partitions, jobs.RETIER_PARTITIONS_SQL),
+    ("extract_json_payload", jobs.extract_json_payload, jobs.EXTRACT_JSON_PAYLOAD_SQL),
     ("rollback_backfill", jobs.rollback_backfill, jobs.ROLLBACK_BACKFILL_SQL),
     ("backfill_column", jobs.backfill_column, jobs.BACKFILL_COLUMN_SQL),
     ("promote_not_null", jobs.promote_not_null, jobs.PROMOTE_NOT_NULL_SQL),
