@@ -16,14 +16,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.fraud import LOGGED_IN_FROM, TRANSFERRED_TO, USED_CARD, entity_edges
+from tally.operators.fraud import (LOGGED_IN_FROM, TRANSFERRED_TO, USED_CARD, entity_edges,
+                                   fraud_ring_components)
 
 FEATURES = ["devices", "cards", "logins", "max_device_users", "max_card_users", "fraud_shared",
-            "transfers_out", "transfers_in", "fraud_transfers", "active_days"]
+            "transfers_out", "transfers_in", "fraud_transfers", "active_days", "ring_size",
+            "ring_fraud_others", "recent_logins", "recent_shared_users", "recent_share"]
 
 
-def user_features(users: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per user (app users and every user seen in links) with graph features."""
+def user_features(users: DataFrame, links: DataFrame, recent_days: int = 7,
+                  max_entity_users: int = 50) -> DataFrame:
+    """One row per user (app users and every user seen in links) with graph features.
+
+    Besides static sharing counts, two groups of features look at rings: the
+    size of the user's ring and the known fraud users in it other than the
+    user, and activity in the last ``recent_days`` of the history (rings tend
+    to act together in a short burst).
+    """
     label = users.select("user_id", "is_fraud")
     fraud_ids = users.where(F.col("is_fraud")).select("user_id").withColumn("_f", F.lit(1))
     edges = entity_edges(links)
@@ -54,12 +63,30 @@ def user_features(users: DataFrame, links: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("f_out")))
     in_f = (transfers.join(fraud_ids, "user_id").groupBy(F.col("peer").alias("user_id"))
             .agg(F.count(F.lit(1)).alias("f_in")))
+    rings = fraud_ring_components(users, links, max_entity_users).join(
+        fraud_ids, "user_id", "left").select(
+        "user_id", F.col("ring_size"),
+        (F.col("fraud_count") - F.coalesce("_f", F.lit(0))).alias("ring_fraud_others"))
+    end = links.agg(F.max("ts")).collect()[0][0]
+    recent = links.where(F.col("ts") > F.lit(end) - F.expr(f"INTERVAL {int(recent_days)} DAYS")) \
+        if end is not None else links.limit(0)
+    recent_edges = (recent.where(F.col("rel").isin(LOGGED_IN_FROM, USED_CARD))
+                    .select("user_id", "entity_id").distinct())
+    recent_size = recent_edges.groupBy("entity_id").agg(F.count(F.lit(1)).alias("rn"))
+    recent_user = (recent_edges.join(recent_size, "entity_id").groupBy("user_id")
+                   .agg(F.max("rn").alias("recent_shared_users")))
+    recent_logins = recent.groupBy("user_id").agg(
+        F.count_if(F.col("rel") == LOGGED_IN_FROM).alias("recent_logins"))
     everyone = (label.select("user_id").unionByName(links.select("user_id"))
                 .where(F.col("user_id").isNotNull()).distinct())
     feats = (everyone.join(label, "user_id", "left").join(per_user, "user_id", "left")
              .join(activity, "user_id", "left").join(incoming, "user_id", "left")
              .join(out_f, "user_id", "left").join(in_f, "user_id", "left")
-             .withColumn("fraud_transfers", F.coalesce("f_out", F.lit(0)) + F.coalesce("f_in", F.lit(0))))
+             .join(rings, "user_id", "left").join(recent_user, "user_id", "left")
+             .join(recent_logins, "user_id", "left")
+             .withColumn("fraud_transfers", F.coalesce("f_out", F.lit(0)) + F.coalesce("f_in", F.lit(0)))
+             .withColumn("recent_share", F.coalesce("recent_logins", F.lit(0))
+                         / F.greatest(F.coalesce("logins", F.lit(0)), F.lit(1))))
     for c in FEATURES:
         feats = feats.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("double"))
     return feats.select("user_id", "is_fraud", *FEATURES)
