@@ -206,3 +206,38 @@ def cdc_ledger_reconciliation(feed_lines: DataFrame, lines: DataFrame, since) ->
                    | (F.col("l_lo") != F.col("l_hi")), F.lit("MISMATCH")))
     return j.select(F.col("id").alias("line_id"), "created_at", issue.alias("issue")) \
         .where(F.col("issue").isNotNull())
+
+
+# Age buckets of waiting holds, in seconds: (label, upper bound exclusive).
+AGE_BUCKETS = [("under_1m", 60), ("1m_15m", 900), ("15m_1h", 3600), ("1h_1d", 86400)]
+
+
+def hold_aging_buckets(accounts: DataFrame, lines: DataFrame, txs: DataFrame, as_of) -> DataFrame:
+    """Pending holds per suspense account and age bucket, with the amount held.
+
+    Age is ``as_of`` minus the hold's earliest PENDING row; holds created after
+    ``as_of`` fall in 'after_as_of' and holds older than a day in 'over_1d'.
+    """
+    created = (txs.where(F.col("status") == PENDING).groupBy(F.col("id").alias("tx_id"))
+               .agg(F.min("created_at").alias("created_at")))
+    legs = hold_legs(accounts, lines, txs)
+    age = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("created_at")) / F.lit(1e6)
+    bucket = F.when(age < 0, F.lit("after_as_of"))
+    for label, upper in AGE_BUCKETS:
+        bucket = bucket.when(age < upper, F.lit(label))
+    bucket = bucket.otherwise(F.lit("over_1d"))
+    return (created.join(legs, "tx_id", "left").groupBy("suspense_id", bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("holds"),
+                 F.coalesce(F.sum("held_amount"), zero()).cast(SUM_TYPE).alias("held_total")))
+
+
+def fee_revenue_by_month(accounts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fees credited to SYSTEM_FEES accounts per month: total, lines and transactions."""
+    fees = accounts.where(F.col("type") == "SYSTEM_FEES").select(
+        F.col("id").alias("account_id")).distinct()
+    fee_lines = lines.join(fees, "account_id", "left_semi")
+    return (fee_lines.groupBy((F.year("created_at") * 100 + F.month("created_at")).cast("int")
+                              .alias("yyyymm"), "account_id")
+            .agg(F.sum("amount").cast(SUM_TYPE).alias("fee_total"),
+                 F.count(F.lit(1)).alias("fee_lines"),
+                 F.count_distinct("transaction_id").alias("tx_count")))

@@ -328,3 +328,42 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'DUPLICATE_KEY', table_name || '|' || key_text FROM ({CHECK_PRIMARY_KEYS_SQL})
   UNION ALL SELECT 'SUSPENSE_GAP', 'suspense' FROM ({SUSPENSE_RECONCILIATION_SQL}) WHERE critical)
 """
+
+
+def hold_aging_buckets(spark: SparkSession, tables_dir: str,
+                       as_of: str = "2026-10-01 00:00:00") -> DataFrame:
+    """Waiting holds per suspense account by age bucket, with the amount held."""
+    t = Tables(spark, tables_dir)
+    return audit.hold_aging_buckets(t.accounts, t.ledger_lines, t.ledger_transactions, as_of)
+
+
+HOLD_AGING_BUCKETS_SQL = """
+WITH p AS (SELECT id, MIN(created_at) AS created_at FROM ledger_transactions
+           WHERE status = 'PENDING' GROUP BY id),
+t AS (SELECT id, any_value(type) AS type FROM accounts GROUP BY id),
+s AS (SELECT l.transaction_id, arg_min(l.account_id, l.id) AS suspense_id, arg_min(l.amount, l.id) AS held
+      FROM ledger_lines l JOIN t ON t.id = l.account_id AND t.type = 'SUSPENSE' GROUP BY 1),
+a AS (SELECT p.*, s.suspense_id, s.held,
+             (epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00') - epoch_us(p.created_at)) / 1e6 AS age
+      FROM p LEFT JOIN s ON s.transaction_id = p.id)
+SELECT suspense_id,
+       CASE WHEN age < 0 THEN 'after_as_of' WHEN age < 60 THEN 'under_1m' WHEN age < 900 THEN '1m_15m'
+            WHEN age < 3600 THEN '15m_1h' WHEN age < 86400 THEN '1h_1d' ELSE 'over_1d' END AS age_bucket,
+       COUNT(*) AS holds, CAST(COALESCE(SUM(held), 0) AS DECIMAL(29,4)) AS held_total
+FROM a GROUP BY 1, 2
+"""
+
+
+def fee_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fees credited to the fee account per month: total, lines and transactions."""
+    t = Tables(spark, tables_dir)
+    return audit.fee_revenue_by_month(t.accounts, t.ledger_lines)
+
+
+FEE_REVENUE_BY_MONTH_SQL = """
+SELECT CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS yyyymm, account_id,
+       CAST(SUM(amount) AS DECIMAL(29,4)) AS fee_total, COUNT(*) AS fee_lines,
+       COUNT(DISTINCT transaction_id) AS tx_count
+FROM ledger_lines WHERE account_id IN (SELECT id FROM accounts WHERE type = 'SYSTEM_FEES')
+GROUP BY 1, 2
+"""

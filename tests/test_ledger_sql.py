@@ -25,6 +25,8 @@ CASES = [
     ("stuck_pending", ledger.stuck_pending, ledger.STUCK_PENDING_SQL),
     ("suspense_reconciliation", ledger.suspense_reconciliation, ledger.SUSPENSE_RECONCILIATION_SQL),
     ("ledger_audit", ledger.ledger_audit, ledger.LEDGER_AUDIT_SQL),
+    ("hold_aging_buckets", ledger.hold_aging_buckets, ledger.HOLD_AGING_BUCKETS_SQL),
+    ("fee_revenue_by_month", ledger.fee_revenue_by_month, ledger.FEE_REVENUE_BY_MONTH_SQL),
 ]
 
 
