@@ -131,8 +131,10 @@ def prepare(state: LedgerState, cmds: DataFrame, rules: PostingRules) -> DataFra
         static.alias("static_reason"),
         F.coalesce(F.col("source_id").isin(list(rules.exempt_ids)), F.lit(False)).alias("exempt"))
 
-    keys = state.keys.select(F.col("key_value").alias("idempotency_key")).distinct() \
-        .withColumn("key_stored", F.lit(True))
+    used = cmds.select("idempotency_key").distinct()
+    keys = (state.keys.select(F.col("key_value").alias("idempotency_key"))
+            .join(used, "idempotency_key", "left_semi").distinct()
+            .withColumn("key_stored", F.lit(True)))
     if rules.check_keys:
         base = base.join(keys, "idempotency_key", "left")
     else:
