@@ -27,7 +27,7 @@ UNKNOWN_KIND for anything else.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import Decimal
 
 import pandas as pd
@@ -68,12 +68,20 @@ class PostingRules:
 
 @dataclass
 class LedgerState:
-    """The stored ledger a command log is applied to."""
+    """The stored ledger a command log is applied to.
+
+    ``opening_balances`` (account_id, balance) is an optional balance snapshot,
+    for example the closing balances of a daily snapshot job. When it is given,
+    ``lines`` needs to hold only the lines created after the snapshot, so a
+    run does not re-sum the whole history of every account it touches.
+    Hold legs of pending transactions are still looked up in ``lines``, so the
+    lines of transactions still pending at the snapshot must be included.
+    """
     accounts: DataFrame
     keys: DataFrame
     transactions: DataFrame
     lines: DataFrame
-    extra: dict = field(default_factory=dict)
+    opening_balances: DataFrame | None = None
 
 
 @dataclass
@@ -158,8 +166,14 @@ def prepare(state: LedgerState, cmds: DataFrame, rules: PostingRules) -> DataFra
     if not rules.check_tx_ids:
         base = base.withColumn("tx_stored", F.when(F.col("is_res"), F.col("tx_stored")))
     sources = cmds.select(F.col("source_id").alias("account_id")).distinct()
-    opening = line_totals(state.lines.join(sources, "account_id", "left_semi")).select(
-        F.col("account_id").alias("source_id"), F.col("balance").alias("src_opening"))
+    totals = line_totals(state.lines.join(sources, "account_id", "left_semi"))
+    if state.opening_balances is not None:
+        snap = state.opening_balances.join(sources, "account_id", "left_semi").select(
+            "account_id", F.col("balance").cast(SUM_TYPE).alias("balance"))
+        totals = (totals.unionByName(snap).groupBy("account_id")
+                  .agg(F.sum("balance").cast(SUM_TYPE).alias("balance")))
+    opening = totals.select(F.col("account_id").alias("source_id"),
+                            F.col("balance").alias("src_opening"))
     base = base.join(opening, "source_id", "left")
     return (base.withColumn("key_stored", F.coalesce("key_stored", F.lit(False)))
             .withColumn("tx_stored", F.coalesce("tx_stored", F.lit(False)))

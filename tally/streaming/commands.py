@@ -43,7 +43,8 @@ def state_with_batches(spark: SparkSession, base: postings.LedgerState, out_dir:
         txs = txs.unionByName(read_part(spark, out_dir, "transactions", batches),
                               allowMissingColumns=True)
         keys = keys.unionByName(read_part(spark, out_dir, "keys", batches), allowMissingColumns=True)
-    return postings.LedgerState(accounts=base.accounts, keys=keys, transactions=txs, lines=lines)
+    return postings.LedgerState(accounts=base.accounts, keys=keys, transactions=txs, lines=lines,
+                                opening_balances=base.opening_balances)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, base: postings.LedgerState, out_dir: str,

@@ -199,3 +199,21 @@ def test_bucketed_balance_window_gives_the_same_decisions(spark):
     cols = ["seq", "accepted", "reason", "status_after", "balance_before"]
     assert sorted(map(tuple, whole.select(*cols).collect())) == \
         sorted(map(tuple, split.select(*cols).collect()))
+
+
+def test_balance_snapshot_plus_later_lines_equals_full_history(spark):
+    early = T0 - dt.timedelta(days=10)
+    late = T0 - dt.timedelta(days=1)
+    lines = [("l1", "x1", A, Decimal(60), "VND", early), ("l2", "x2", A, Decimal(40), "VND", late)]
+    cmds = [cmd(1, "TRANSFER", "t1", "k1", 90, A, B), cmd(2, "TRANSFER", "t2", "k2", 20, A, B)]
+    _, full = run(spark, cmds, lines=lines)
+    state = postings.LedgerState(
+        accounts=spark.createDataFrame(account_rows(), ACCOUNTS),
+        keys=spark.createDataFrame([], IDEMPOTENCY_KEYS),
+        transactions=spark.createDataFrame([], TRANSACTIONS),
+        lines=spark.createDataFrame(lines[1:], LEDGER_LINES),
+        opening_balances=spark.createDataFrame([(A, Decimal(60))], "account_id string, balance decimal(29,4)"))
+    r = postings.apply_log(state, spark.createDataFrame(cmds, POSTING_COMMANDS),
+                           postings.PostingRules(unknown_kinds=True))
+    snap = {x.seq: (x.accepted, x.reason, x.status_after) for x in r.decisions.collect()}
+    assert snap == full == {1: (True, None, "SETTLED"), 2: (False, "INSUFFICIENT_BALANCE", None)}
