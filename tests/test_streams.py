@@ -96,3 +96,32 @@ def test_stream_command_log_in_batches_equals_whole_log(spark, tmp_path):
     got = {r.seq: (r.accepted, r.reason, r.status_after) for r in got.collect()}
     want, _ = model.run(model.load(d), unknown_kinds=True)
     assert got == {s: (v["accepted"], v["reason"], v["status_after"]) for s, v in want.items()}
+
+
+def test_retried_micro_batch_leaves_no_extra_rows(spark, odd, tmp_path):
+    from tally.schemas import CDC_RECORDS
+    from tally.streaming import reporting as rs
+    batch = spark.read.schema(CDC_RECORDS).parquet(os.path.join(odd, "cdc_records.parquet"))
+    out = str(tmp_path / "retry")
+    for _ in range(2):  # the same micro-batch delivered twice, as after a failure
+        rs._ledger_batch(batch, 0, f"{out}/t", f"{out}/r", [f"{out}/i"])
+    table = rs.read_line_table(spark, f"{out}/t").select(*reporting.reporting.REPORTING_LINE_COLUMNS)
+    assert_same_rows(spark_rows(table), duck_rows(duck(odd), reporting.STREAM_LEDGER_LINES_SQL), "retry")
+    rejects = spark.read.parquet(f"{out}/r")
+    assert rejects.count() == rejects.select("log_offset").distinct().count()
+
+
+def test_refresh_with_growing_feed_equals_one_run(spark, odd, tmp_path):
+    records = spark.read.parquet(os.path.join(odd, "cdc_records.parquet"))
+    staged = _land(spark, records, "log_offset", str(tmp_path / "all"), 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    files = sorted(os.listdir(staged))
+    out = str(tmp_path / "refresh")
+    for f in files[:2]:
+        os.link(os.path.join(staged, f), landing / f)
+    streams.cdc_reporting_refresh(spark, odd, out_dir=out, feed_path=str(landing))
+    for f in files[2:]:
+        os.link(os.path.join(staged, f), landing / f)
+    grown = streams.cdc_reporting_refresh(spark, odd, out_dir=out, feed_path=str(landing))
+    assert_same_rows(spark_rows(grown), duck_rows(duck(odd), reporting.REPORTING_SETTLED_SQL), "grown")
