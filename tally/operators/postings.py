@@ -74,14 +74,16 @@ class LedgerState:
     for example the closing balances of a daily snapshot job. When it is given,
     ``lines`` needs to hold only the lines created after the snapshot, so a
     run does not re-sum the whole history of every account it touches.
-    Hold legs of pending transactions are still looked up in ``lines``, so the
-    lines of transactions still pending at the snapshot must be included.
+    Hold legs of pending transactions are looked up in ``hold_lines`` when it
+    is given (it must hold the lines of every transaction that may still be
+    pending) and in ``lines`` otherwise.
     """
     accounts: DataFrame
     keys: DataFrame
     transactions: DataFrame
     lines: DataFrame
     opening_balances: DataFrame | None = None
+    hold_lines: DataFrame | None = None
 
 
 @dataclass
@@ -153,8 +155,9 @@ def prepare(state: LedgerState, cmds: DataFrame, rules: PostingRules) -> DataFra
     # one filtered scan, not an aggregation of the whole ledger.
     named_tx = cmds.select(F.col("tx_id").alias("id")).distinct()
     txs = state.transactions.join(named_tx, "id", "left_semi")
-    tx_lines = state.lines.join(named_tx.withColumnRenamed("id", "transaction_id"),
-                                "transaction_id", "left_semi")
+    leg_source = state.hold_lines if state.hold_lines is not None else state.lines
+    tx_lines = leg_source.join(named_tx.withColumnRenamed("id", "transaction_id"),
+                               "transaction_id", "left_semi")
     stored = _latest_status(txs)
     legs = hold_legs(state.accounts, tx_lines, txs)
     stored = stored.join(legs, "tx_id", "left").select(

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import postings, sinks
+from tally.operators.balances import line_totals
 from tally.operators.sinks import write_batch
+from tally.session import checkpoint_root
 
 PARTS = ("lines", "transactions", "keys", "rejects", "decisions")
 
@@ -33,18 +35,44 @@ def read_part(spark: SparkSession, out_dir: str, part: str, batches: list[int])
     return spark.read.parquet(*[f"{out_dir}/{part}/batch_id={b}" for b in batches])
 
 
+def stream_base(base: postings.LedgerState) -> postings.LedgerState:
+    """Reduce the stored ledger once, before the stream starts.
+
+    Balances become one row per account and only the lines of transactions
+    that may still be resolved are kept for hold-leg lookups, both written to
+    the checkpoint folder. Each micro-batch then reads these small tables and
+    the output of earlier batches instead of the whole line history.
+    """
+    opening = line_totals(base.lines).select("account_id", "balance")
+    if base.opening_balances is not None:
+        opening = (opening.unionByName(base.opening_balances.select("account_id", "balance"))
+                   .groupBy("account_id").agg(F.sum("balance").alias("balance")))
+    pending = base.transactions.where(F.col("status") == "PENDING").select(
+        F.col("id").alias("transaction_id")).distinct()
+    hold_lines = base.lines.join(pending, "transaction_id", "left_semi")
+    empty_lines = base.lines.limit(0)
+    return postings.LedgerState(
+        accounts=base.accounts, keys=base.keys, transactions=base.transactions,
+        lines=empty_lines, opening_balances=opening.checkpoint(eager=True),
+        hold_lines=hold_lines.checkpoint(eager=True))
+
+
 def state_with_batches(spark: SparkSession, base: postings.LedgerState, out_dir: str,
                        before: int | None = None) -> postings.LedgerState:
     """The stored ledger plus the rows of every committed batch before ``before``."""
     batches = committed_batches(spark, out_dir, before)
     lines, txs, keys = base.lines, base.transactions, base.keys
+    hold_lines = base.hold_lines
     if batches:
-        lines = lines.unionByName(read_part(spark, out_dir, "lines", batches).select(*lines.columns))
+        new_lines = read_part(spark, out_dir, "lines", batches).select(*lines.columns)
+        lines = lines.unionByName(new_lines)
+        if hold_lines is not None:
+            hold_lines = hold_lines.unionByName(new_lines)
         txs = txs.unionByName(read_part(spark, out_dir, "transactions", batches),
                               allowMissingColumns=True)
         keys = keys.unionByName(read_part(spark, out_dir, "keys", batches), allowMissingColumns=True)
     return postings.LedgerState(accounts=base.accounts, keys=keys, transactions=txs, lines=lines,
-                                opening_balances=base.opening_balances)
+                                opening_balances=base.opening_balances, hold_lines=hold_lines)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, base: postings.LedgerState, out_dir: str,
@@ -68,6 +96,8 @@ def start_command_log(source: DataFrame, base: postings.LedgerState, out_dir: st
                       available_now: bool = True):
     """Start applying a stream of posting commands to the ledger under ``out_dir``."""
     rules = rules or postings.PostingRules(unknown_kinds=True)
+    checkpoint_root(source.sparkSession)
+    base = stream_base(base)
 
     def process(batch, batch_id):
         apply_batch(batch, batch_id, base, out_dir, rules)
