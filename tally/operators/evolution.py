@@ -57,8 +57,8 @@ def with_column_schema(schema: StructType, name: str, dtype: str) -> StructType:
 class SchemaLog:
     """Versioned schemas and required columns of one table, kept as JSON files.
 
-    Version files are written once and never changed; ``current`` is the
-    newest. Readers pass ``current().schema`` to ``spark.read.schema`` so that
+    Each version is its own file, written once and never changed; ``current``
+    is the newest. Readers pass ``current().schema`` to ``spark.read.schema`` so that
     files written before a column was added read that column as null.
     """
 
@@ -66,12 +66,10 @@ class SchemaLog:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _read(self) -> dict:
-        text = sinks.read_text(self.spark, f"{self.path}/_schema_log.json")
-        return json.loads(text) if text else {"versions": []}
-
     def versions(self) -> list[dict]:
-        return self._read()["versions"]
+        folder = f"{self.path}/_schema"
+        names = [n for n in sinks.list_names(self.spark, folder) if n.endswith(".json")]
+        return [json.loads(sinks.read_text(self.spark, f"{folder}/{n}")) for n in names]
 
     def current(self) -> dict | None:
         v = self.versions()
@@ -87,16 +85,16 @@ class SchemaLog:
 
     def record(self, schema: StructType, required: list[str] | None = None, note: str = "") -> int:
         """Append a version when schema or required set changed; return the current version."""
-        log = self._read()
+        versions = self.versions()
         req = sorted(required if required is not None else self.required())
-        if log["versions"]:
-            last = log["versions"][-1]
+        if versions:
+            last = versions[-1]
             if last["schema"] == schema.json() and sorted(last["required"]) == req:
                 return last["version"]
-        version = len(log["versions"]) + 1
-        log["versions"].append({"version": version, "schema": schema.json(), "required": req,
-                                "note": note})
-        sinks.write_text(self.spark, f"{self.path}/_schema_log.json", json.dumps(log))
+        version = len(versions) + 1
+        sinks.write_text(self.spark, f"{self.path}/_schema/v{version:06d}.json",
+                         json.dumps({"version": version, "schema": schema.json(),
+                                     "required": req, "note": note}))
         return version
 
 

@@ -1,13 +1,17 @@
-"""Writers of the reporting tables.
+"""Writers of the reporting tables, built so that nothing is ever deleted.
 
 Tables are folders of Parquet files. Appends add files; compaction writes the
-months it rewrites into a new folder and then switches readers with a small
-pointer file, so a folder that is being read is never overwritten.
+months it rewrites into a new folder and then switches readers with a new
+pointer file. Micro-batches are written to a fresh attempt folder and become
+visible through a commit marker, so a retried batch is replaced by its newest
+committed attempt instead of being added twice, and no earlier output is
+removed or overwritten.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +33,6 @@ def append_ledger_monthly(lines: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("yyyymm").parquet(path))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> None:
-    """Write one micro-batch into its own ``batch_id=N`` folder.
-
-    The folder is overwritten as a whole, so a retried batch replaces its
-    earlier output instead of adding to it.
-    """
-    w = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(f"{path.rstrip('/')}/batch_id={batch_id}")
-
-
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,16 +40,23 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+def _stamp() -> str:
+    """A name that sorts by creation time and is unique: micros since epoch + random."""
+    return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:12]}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the cluster file system (for pointers)."""
+    """Create a small text file; it is written under a temporary name and renamed.
+
+    An existing file is never replaced: callers use fresh names.
+    """
     jvm, fs, hpath = _jvm_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.rename(tmp, hpath):
+        raise RuntimeError(f"could not publish {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -77,27 +75,84 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder (not temporary files), sorted; empty when it does not exist."""
+    _, fs, hpath = _jvm_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return sorted(n for n in names if not n.endswith(".tmp"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     _, fs, hpath = _jvm_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
-def publish(spark: SparkSession, table_path: str, data_path: str, **extra) -> None:
-    """Point readers of ``table_path`` at ``data_path`` (atomic rename of a pointer)."""
-    write_text(spark, f"{table_path.rstrip('/')}/_current.json",
-               json.dumps({"data": data_path, **extra}))
+def publish(spark: SparkSession, table_path: str, data, **extra) -> None:
+    """Point readers of ``table_path`` at ``data`` by adding a newer pointer file."""
+    write_text(spark, f"{table_path.rstrip('/')}/_pointers/{_stamp()}.json",
+               json.dumps({"data": data, **extra}))
 
 
 def current(spark: SparkSession, table_path: str) -> dict | None:
-    """The pointer published for ``table_path``, if any."""
-    text = read_text(spark, f"{table_path.rstrip('/')}/_current.json")
-    return json.loads(text) if text else None
+    """The newest pointer published for ``table_path``, if any."""
+    folder = f"{table_path.rstrip('/')}/_pointers"
+    names = [n for n in list_names(spark, folder) if n.endswith(".json")]
+    if not names:
+        return None
+    return json.loads(read_text(spark, f"{folder}/{names[-1]}"))
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
+                fmt: str = "parquet") -> str:
+    """Write one micro-batch as a new attempt and commit it.
+
+    The attempt folder ``batch_id=N/attempt=<id>`` is always new; the commit
+    marker written afterwards makes it the batch's visible output. A retried
+    batch commits a newer attempt, and readers take only the newest committed
+    attempt of each batch. Returns the attempt folder.
+    """
+    base = path.rstrip("/")
+    attempt = uuid.uuid4().hex[:16]
+    folder = f"{base}/batch_id={batch_id}/attempt={attempt}"
+    w = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(folder)
+    write_text(df.sparkSession, f"{base}/_committed/{int(batch_id):012d}-{_stamp()}",
+               json.dumps({"batch_id": int(batch_id), "folder": folder}))
+    return folder
+
+
+def committed_attempts(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch id -> folder of its newest committed attempt."""
+    folder = f"{path.rstrip('/')}/_committed"
+    out = {}
+    for name in list_names(spark, folder):
+        info = json.loads(read_text(spark, f"{folder}/{name}"))
+        out[info["batch_id"]] = info["folder"]
+    return out
+
+
+def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet",
+                 batches: list[int] | None = None) -> DataFrame | None:
+    """The committed attempts of a batch-written table as one scan, with ``batch_id``.
+
+    ``batches`` limits the read to those batch ids. Partition columns written
+    inside an attempt (such as ``yyyymm``) are discovered as usual. Returns None
+    when nothing is committed.
+    """
+    attempts = committed_attempts(spark, path)
+    folders = [attempts[b] for b in sorted(attempts) if batches is None or b in batches]
+    if not folders:
+        return None
+    reader = spark.read.format(fmt).option("basePath", path.rstrip("/"))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(folders).drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def touched_months(df: DataFrame) -> list[int]:
     """Distinct ``yyyymm`` values of a batch (a few dozen at most)."""
     return sorted(r[0] for r in df.select("yyyymm").distinct().collect())
-
-
-def month_filter(months: list[int]):
-    return F.col("yyyymm").isin(months)

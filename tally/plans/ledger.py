@@ -299,8 +299,9 @@ def ledger_audit(spark: SparkSession, tables_dir: str, audit_dir: str | None = N
     """All integrity findings of the stored ledger as (rule, subject).
 
     With ``audit_dir`` the findings are also written to the audit table under
-    ``audit_date=<date>`` (a re-run of the same day replaces that day), and a
-    run summary records whether the run is critical (a suspense gap).
+    ``audit_date=<date>/run=<id>`` and a run summary records whether the run is
+    critical (a suspense gap). Every run adds its own folder; the newest run of
+    a day is its answer.
     """
     t = Tables(spark, tables_dir)
     findings = audit.ledger_audit(t.accounts, t.idempotency_keys, t.ledger_transactions,
@@ -309,14 +310,17 @@ def ledger_audit(spark: SparkSession, tables_dir: str, audit_dir: str | None = N
         import datetime as dt
         import json
         from tally.operators import sinks
+        import uuid
         day = audit_date or dt.datetime.now(dt.timezone.utc).date().isoformat()
-        path = f"{audit_dir.rstrip('/')}/findings/audit_date={day}"
-        findings.write.mode("overwrite").parquet(path)
+        run = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        path = f"{audit_dir.rstrip('/')}/findings/audit_date={day}/run={run}"
+        findings.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
         counts = {r["rule"]: r["n"] for r in written.groupBy("rule").agg(
             F.count(F.lit(1)).alias("n")).collect()}
-        sinks.write_text(spark, f"{audit_dir.rstrip('/')}/runs/{day}.json", json.dumps(
-            {"audit_date": day, "critical": "SUSPENSE_GAP" in counts, "findings": counts}))
+        sinks.write_text(spark, f"{audit_dir.rstrip('/')}/runs/{day}-{run}.json", json.dumps(
+            {"audit_date": day, "run": run, "critical": "SUSPENSE_GAP" in counts,
+             "findings": counts}))
         return written
     return findings
 

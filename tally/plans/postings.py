@@ -36,8 +36,8 @@ def publish_postings(spark: SparkSession, result: postings.PostingResult, cmds:
     batch = work_dir(spark, "postings").rsplit("/", 1)[-1]
     target = f"{out_dir.rstrip('/')}/{batch}"
     for name in ("lines", "transactions", "keys", "rejects"):
-        rows[name].write.mode("overwrite").parquet(f"{target}/{name}")
-    result.decisions.write.mode("overwrite").parquet(f"{target}/decisions")
+        rows[name].write.mode("errorifexists").parquet(f"{target}/{name}")
+    result.decisions.write.mode("errorifexists").parquet(f"{target}/decisions")
     sinks.publish(spark, out_dir, target, rounds=result.rounds)
     return target
 

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators import cdc, reporting
+from tally.operators import cdc, reporting, sinks
 from tally.operators.sinks import write_batch
 from tally.plans.postings import ledger_state
 from tally.session import use_utc, work_dir
 from tally.sources.feed import change_feed, file_stream
 from tally.sources.tables import Tables
-from tally.schemas import POSTING_COMMANDS
+from tally.schemas import CDC_RECORDS, POSTING_COMMANDS
 from tally.streaming import commands, lag
 from tally.streaming import reporting as streams
 
@@ -37,8 +37,10 @@ def cdc_source(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     q = (src.writeStream.foreachBatch(land).option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/records").select(
-        "log_offset", "source_table", "commit_ts", "apply_ts", "value")
+    landed = sinks.read_batches(spark, f"{out}/records")
+    if landed is None:
+        return spark.createDataFrame([], CDC_RECORDS)
+    return landed.select("log_offset", "source_table", "commit_ts", "apply_ts", "value")
 
 
 def run_ledger_lines(spark: SparkSession, feed_path: str, out: str, max_files: int | None = None,
@@ -71,7 +73,7 @@ def read_inspection(spark: SparkSession, out_dir: str) -> DataFrame:
     """What the inspection sink of the ledger-line stream received."""
     schema = ("id string, transaction_id string, account_id string, amount decimal(19,4), "
               "currency string, created_at timestamp, yyyymm int, log_offset bigint")
-    return spark.read.schema(schema).json(f"{out_dir}/inspect/ledger_lines")
+    return sinks.read_batches(spark, f"{out_dir}/inspect/ledger_lines", schema=schema, fmt="json")
 
 
 def stream_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

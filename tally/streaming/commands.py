@@ -21,18 +21,15 @@ PARTS = ("lines", "transactions", "keys", "rejects", "decisions")
 
 
 def committed_batches(spark: SparkSession, out_dir: str, before: int | None = None) -> list[int]:
-    jvm, fs, hpath = sinks._jvm_fs(spark, f"{out_dir}/_commits")
-    if not fs.exists(hpath):
-        return []
-    ids = sorted(int(st.getPath().getName()) for st in fs.listStatus(hpath)
-                 if st.getPath().getName().isdigit())
+    """Batches whose every part was written (their commit marker exists)."""
+    ids = sorted({int(n.split("-", 1)[0]) for n in sinks.list_names(spark, f"{out_dir}/_commits")})
     return [i for i in ids if before is None or i < before]
 
 
 def read_part(spark: SparkSession, out_dir: str, part: str, batches: list[int]) -> DataFrame | None:
     if not batches:
         return None
-    return spark.read.parquet(*[f"{out_dir}/{part}/batch_id={b}" for b in batches])
+    return sinks.read_batches(spark, f"{out_dir}/{part}", batches=batches).drop("batch_id")
 
 
 def stream_base(base: postings.LedgerState) -> postings.LedgerState:
@@ -86,7 +83,8 @@ def apply_batch(batch: DataFrame, batch_id: int, base: postings.LedgerState, out
         for name in ("lines", "transactions", "keys", "rejects"):
             write_batch(rows[name], f"{out_dir}/{name}", batch_id)
         write_batch(result.decisions, f"{out_dir}/decisions", batch_id)
-        sinks.write_text(spark, f"{out_dir}/_commits/{batch_id}", str(result.rounds))
+        sinks.write_text(spark, f"{out_dir}/_commits/{int(batch_id):012d}-{sinks._stamp()}",
+                         str(result.rounds))
     finally:
         cmds.unpersist()
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.operators.sinks import path_exists, write_batch
+from tally.operators.sinks import read_batches, write_batch
 from tally.operators.slo import lag_ms
 
 
@@ -31,10 +31,10 @@ def start_replication_lag(source: DataFrame, out_dir: str, checkpoint: str,
 
 def read_replication_lag(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest emitted row per minute."""
-    if not path_exists(spark, out_dir):
+    rows = read_batches(spark, out_dir)
+    if rows is None:
         return spark.createDataFrame([], "window_start timestamp, n long, p99_ms double, "
                                          "max_ms double, breach boolean")
-    rows = spark.read.parquet(out_dir)
     w = Window.partitionBy("window_start").orderBy(F.col("batch_id").desc())
     return (rows.withColumn("_r", F.row_number().over(w)).where("_r = 1")
             .select("window_start", "n", "p99_ms", "max_ms", "breach"))

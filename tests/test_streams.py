@@ -107,7 +107,8 @@ def test_retried_micro_batch_leaves_no_extra_rows(spark, odd, tmp_path):
         rs._ledger_batch(batch, 0, f"{out}/t", f"{out}/r", [f"{out}/i"])
     table = rs.read_line_table(spark, f"{out}/t").select(*reporting.reporting.REPORTING_LINE_COLUMNS)
     assert_same_rows(spark_rows(table), duck_rows(duck(odd), reporting.STREAM_LEDGER_LINES_SQL), "retry")
-    rejects = spark.read.parquet(f"{out}/r")
+    from tally.operators.sinks import read_batches
+    rejects = read_batches(spark, f"{out}/r")
     assert rejects.count() == rejects.select("log_offset").distinct().count()
 
 

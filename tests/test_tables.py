@@ -96,5 +96,6 @@ def test_ledger_audit_writes_dated_findings(spark, tmp_path):
     d = os.path.join(data_root(), "odd")
     out = ledger.ledger_audit(spark, d, audit_dir=str(tmp_path / "audit"), audit_date="2026-10-01")
     assert out.count() > 0
-    summary = json.loads((tmp_path / "audit" / "runs" / "2026-10-01.json").read_text())
+    runs = sorted((tmp_path / "audit" / "runs").glob("2026-10-01-*.json"))
+    summary = json.loads(runs[-1].read_text())
     assert summary["critical"] == ("SUSPENSE_GAP" in summary["findings"])
