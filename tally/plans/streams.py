@@ -93,6 +93,8 @@ def stream_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     while q.lastProgress is None and q.isActive:
         q.awaitTermination(0.2)
     q.stop()
+    if q.exception() is not None:
+        raise q.exception()
     run_ledger_lines(spark, path, out, inspect=False)
     return streams.read_line_table(spark, f"{out}/ledger_lines").select(
         *reporting.REPORTING_LINE_COLUMNS)
@@ -155,8 +157,3 @@ def stream_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None
     q = commands.start_command_log(src, base, f"{out}/ledger", f"{out}/_checkpoint")
     q.awaitTermination()
     return commands.read_decisions(spark, f"{out}/ledger")
-
-
-def quarantine_of_feed(records: DataFrame) -> DataFrame:
-    """Records refused by either reporting stream (batch form, for audits)."""
-    return cdc.quarantine(cdc.classify_records(records)).withColumn("checked_at", F.current_timestamp())
