@@ -9,7 +9,6 @@ full mixed log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tally.operators import postings, sinks
 from tally.operators.postings import HOLD, FAIL, SETTLE, TRANSFER, PostingRules

@@ -8,9 +8,8 @@ Running a job again with the same ``out_dir`` resumes from its checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tally.operators import cdc, reporting, sinks
+from tally.operators import reporting, sinks
 from tally.operators.sinks import write_batch
 from tally.plans.postings import ledger_state
 from tally.session import use_utc, work_dir
