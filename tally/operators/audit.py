@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tally.constants import PENDING, SETTLED, SUSPENSE
 from tally.functions.columns import iso_micros
+from tally.operators.quantiles import nearest_rank
 from tally.operators.balances import SUM_TYPE, distinct_accounts, zero
 
 
@@ -146,8 +147,9 @@ def settlement_lag(accounts: DataFrame, lines: DataFrame, txs: DataFrame,
 
     lag = latest line time minus the earliest SETTLED row's creation time. A
     transaction with a line on a SUSPENSE account was a hold (external).
-    The 99th percentile is nearest-rank; Spark's percentile aggregates keep a
-    count per distinct value and combine partially before the shuffle.
+    The 99th percentile is nearest-rank, found by distributed selection
+    (``tally.operators.quantiles``) because one class can hold almost every
+    transaction.
     """
     settled = (txs.where(F.col("status") == SETTLED).groupBy(F.col("id").alias("transaction_id"))
                .agg(F.min("created_at").alias("settled_at")))
@@ -163,10 +165,11 @@ def settlement_lag(accounts: DataFrame, lines: DataFrame, txs: DataFrame,
     target = F.when(F.col("class") == "external", F.lit(external_ms)).otherwise(F.lit(internal_ms))
     out = joined.groupBy("class").agg(
         F.count(F.lit(1)).alias("tx_count"),
-        F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY lag_ms)").cast("double")
-        .alias("p99_ms"),
         F.avg((F.col("lag_ms") < target).cast("double")).alias("within_target"))
-    return out.withColumn("met", F.col("within_target") >= share)
+    p99 = nearest_rank(joined, ["class"], "lag_ms", share, name="p99_ms")
+    return (out.join(p99, "class", "left")
+            .select("class", "tx_count", "p99_ms", "within_target",
+                    (F.col("within_target") >= share).alias("met")))
 
 
 def ledger_audit(accounts: DataFrame, keys: DataFrame, txs: DataFrame,
