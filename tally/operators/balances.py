@@ -85,27 +85,27 @@ def daily_balance_snapshot(lines: DataFrame) -> DataFrame:
                        F.sum("day_net").over(w).cast(SUM_TYPE).alias("closing_balance"))
 
 
-def account_statement(lines: DataFrame) -> DataFrame:
+def account_statement(lines: DataFrame, grain: str = "hour") -> DataFrame:
     """Every line with the account's running balance after it, in (created_at, id) order.
 
-    Two-level running sum: an opening balance per (account, day) from the daily
-    totals, plus a running sum within the day. The window over lines is keyed by
-    (account, day), so a busy account is spread over as many tasks as it has
-    days instead of one. Lines equal in created_at and id are peers and see each
-    other (RANGE frame).
+    Two-level running sum: an opening balance per (account, ``grain`` bucket)
+    from per-bucket totals, plus a running sum within the bucket. The window
+    over lines is keyed by (account, bucket), so a busy account is spread over
+    as many tasks as it has active hours instead of one. Lines equal in
+    created_at and id are peers and see each other (RANGE frame).
     """
-    days = daily_totals(lines)
-    wd = Window.partitionBy("account_id").orderBy("day").rowsBetween(
+    bucketed = lines.withColumn("_bucket", F.date_trunc(grain, "created_at"))
+    totals = bucketed.groupBy("account_id", "_bucket").agg(F.sum("amount").alias("_net"))
+    wb = Window.partitionBy("account_id").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    opening = days.select("account_id", "day",
-                          F.coalesce(F.sum("day_net").over(wd), zero()).alias("opening"))
-    with_day = lines.withColumn("day", F.to_date("created_at"))
-    wl = Window.partitionBy("account_id", "day").orderBy("created_at", "id").rangeBetween(
+    opening = totals.select("account_id", "_bucket",
+                            F.coalesce(F.sum("_net").over(wb), zero()).alias("_opening"))
+    wl = Window.partitionBy("account_id", "_bucket").orderBy("created_at", "id").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    within = with_day.withColumn("_run", F.sum("amount").over(wl))
-    return (within.join(opening, ["account_id", "day"], "inner")
+    within = bucketed.withColumn("_run", F.sum("amount").over(wl))
+    return (within.join(opening, ["account_id", "_bucket"], "inner")
             .select("account_id", F.col("id").alias("line_id"), "transaction_id", "created_at",
-                    "amount", (F.col("opening") + F.col("_run")).cast(SUM_TYPE)
+                    "amount", (F.col("_opening") + F.col("_run")).cast(SUM_TYPE)
                     .alias("balance_after")))
 
 
