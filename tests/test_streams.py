@@ -126,3 +126,19 @@ def test_refresh_with_growing_feed_equals_one_run(spark, odd, tmp_path):
         os.link(os.path.join(staged, f), landing / f)
     grown = streams.cdc_reporting_refresh(spark, odd, out_dir=out, feed_path=str(landing))
     assert_same_rows(spark_rows(grown), duck_rows(duck(odd), reporting.REPORTING_SETTLED_SQL), "grown")
+
+
+def test_settled_stream_over_several_batches_keeps_newest_version(spark, odd, tmp_path):
+    records = spark.read.parquet(os.path.join(odd, "cdc_records.parquet"))
+    landing = _land(spark, records, "log_offset", str(tmp_path / "landing"), 4)
+    out = str(tmp_path / "s")
+    from tally.sources.feed import change_feed
+    from tally.streaming import reporting as rs
+    q = rs.start_settled_transactions(change_feed(spark, landing, 1), f"{out}/settled",
+                                      f"{out}/rejects", f"{out}/_ck")
+    q.awaitTermination()
+    got = rs.read_settled_table(spark, f"{out}/settled")
+    # Later batches carry later offsets and later processing times, so the newest
+    # version of each (month, id) is its highest-offset settled record.
+    assert_same_rows(spark_rows(got.select("id", "status", "created_at", "yyyymm")),
+                     duck_rows(duck(odd), reporting.SETTLED_VERSIONS_BY_OFFSET_SQL), "settled batches")
