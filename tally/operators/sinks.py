@@ -104,6 +104,30 @@ def current(spark: SparkSession, table_path: str) -> dict | None:
     return json.loads(read_text(spark, f"{folder}/{names[-1]}"))
 
 
+def month_folders(spark: SparkSession, table_path: str) -> dict:
+    """Month (yyyymm as text) -> folder holding that month's current rows."""
+    state = current(spark, table_path)
+    return json.loads(state["data"]) if state else {}
+
+
+def publish_months(spark: SparkSession, table_path: str, target: str, months: list[int]) -> None:
+    """Point the given months at their folders under ``target``; other months stay."""
+    manifest = month_folders(spark, table_path)
+    for m in months:
+        manifest[str(m)] = f"{target.rstrip('/')}/yyyymm={m}"
+    publish(spark, table_path, json.dumps(manifest))
+
+
+def read_months(spark: SparkSession, table_path: str, schema) -> DataFrame | None:
+    """Every month's current rows in one scan, with ``yyyymm`` taken from the path."""
+    manifest = month_folders(spark, table_path)
+    if not manifest:
+        return None
+    paths = [p for _, p in sorted(manifest.items())]
+    return spark.read.schema(schema).parquet(*paths).withColumn(
+        "yyyymm", F.regexp_extract(F.input_file_name(), r"yyyymm=([0-9]{6})", 1).cast("int"))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> str:
     """Write one micro-batch as a new attempt and commit it.
