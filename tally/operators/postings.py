@@ -193,20 +193,21 @@ def _initial_guess(prepared: DataFrame) -> DataFrame:
 def _fold_accounts(batches):
     """Ordered overdraft fold over guarded accounts' debits.
 
-    Input rows are hash-partitioned by account and sorted by (account, seq)
-    within the partition, so one pass with a running ``spent`` per account
-    decides every debit; state carries across Arrow batches of the partition.
-    ``base`` is the balance from the stored lines and every other account's
-    effect before the command. A debit passes when the remaining balance covers
+    Input rows are hash-partitioned by (account, seq bucket) and sorted by
+    (account, bucket, seq) within the partition, so one pass with a running
+    ``spent`` per (account, bucket) decides every debit; state carries across
+    Arrow batches of the partition. ``base`` is the balance from the stored
+    lines, every other command's effect before this one and the account's own
+    debits of earlier buckets. A debit passes when the remaining balance covers
     it (equality passes) and is applied only when the command is accepted.
     """
-    account, spent = None, Decimal(0)
+    group, spent = None, Decimal(0)
     for pdf in batches:
         before, ok = [], []
-        for acct, base, debit, cand in zip(pdf["account"], pdf["base"], pdf["debit"],
-                                           pdf["candidate"]):
-            if acct != account:
-                account, spent = acct, Decimal(0)
+        for acct, bucket, base, debit, cand in zip(pdf["account"], pdf["_b"], pdf["base"],
+                                                   pdf["debit"], pdf["candidate"]):
+            if (acct, bucket) != group:
+                group, spent = (acct, bucket), Decimal(0)
             avail = Decimal(base) - spent
             passes = debit is not None and not pd.isna(debit) and avail >= Decimal(debit)
             if passes and bool(cand):
@@ -221,9 +222,10 @@ FOLD_SCHEMA = "seq long, balance_before decimal(29,4), balance_ok boolean"
 
 
 def _effects(cur: DataFrame, fee_account: str | None) -> DataFrame:
-    """Balance effects (account_id, seq, delta) of the accepted commands.
+    """Balance effects (account_id, seq, delta, _own) of the accepted commands.
 
-    The own debit of a guarded transfer or hold is left out: the fold decides it.
+    ``_own`` marks the debit of a guarded transfer or hold: within its seq
+    bucket the fold decides it, so only later buckets count it as an effect.
     """
     acc = cur.where("accepted")
     kind = F.col("kind")
@@ -231,24 +233,26 @@ def _effects(cur: DataFrame, fee_account: str | None) -> DataFrame:
     def neg(c):
         return (-c).cast("decimal(20,4)")
 
-    own_debit = F.when(F.col("exempt"), F.struct(F.col("source_id").alias("a"),
-                                                 neg(F.col("debit")).alias("d")))
+    own_debit = F.struct(F.col("source_id").alias("a"), neg(F.col("debit")).alias("d"),
+                         (~F.col("exempt")).alias("o"))
+
+    def leg(a, d):
+        return F.struct(a.alias("a"), d.alias("d"), F.lit(False).alias("o"))
     legs = F.when(kind == TRANSFER, F.array(
         own_debit,
-        F.struct(F.col("dest_id").alias("a"), F.col("amount").cast("decimal(20,4)").alias("d")),
-        F.when(F.col("fee") > 0, F.struct(F.lit(fee_account).alias("a"),
-                                          F.col("fee").cast("decimal(20,4)").alias("d")))))
+        leg(F.col("dest_id"), F.col("amount").cast("decimal(20,4)")),
+        F.when(F.col("fee") > 0, leg(F.lit(fee_account), F.col("fee").cast("decimal(20,4)")))))
     legs = legs.when(kind == HOLD, F.array(
-        own_debit,
-        F.struct(F.col("suspense_id").alias("a"), F.col("amount").cast("decimal(20,4)").alias("d"))))
+        own_debit, leg(F.col("suspense_id"), F.col("amount").cast("decimal(20,4)"))))
     legs = legs.when(kind == SETTLE, F.array(
-        F.struct(F.col("r_susp").alias("a"), neg(F.col("r_held")).alias("d")),
-        F.struct(F.col("dest_id").alias("a"), F.col("r_held").cast("decimal(20,4)").alias("d"))))
+        leg(F.col("r_susp"), neg(F.col("r_held"))),
+        leg(F.col("dest_id"), F.col("r_held").cast("decimal(20,4)"))))
     legs = legs.when(kind == FAIL, F.array(
-        F.struct(F.col("r_susp").alias("a"), neg(F.col("r_held")).alias("d")),
-        F.struct(F.col("r_src").alias("a"), F.col("r_held").cast("decimal(20,4)").alias("d"))))
+        leg(F.col("r_susp"), neg(F.col("r_held"))),
+        leg(F.col("r_src"), F.col("r_held").cast("decimal(20,4)"))))
     return (acc.select("seq", F.explode(F.filter(legs, lambda x: x.isNotNull())).alias("e"))
-            .select(F.col("e.a").alias("account_id"), "seq", F.col("e.d").alias("delta"))
+            .select(F.col("e.a").alias("account_id"), "seq", F.col("e.d").alias("delta"),
+                    F.col("e.o").alias("_own"))
             .where(F.col("account_id").isNotNull() & F.col("delta").isNotNull()))
 
 
@@ -278,13 +282,16 @@ def _balance_before(effects: DataFrame, probes: DataFrame, bucketing) -> DataFra
     """Each probe's balance from the stored lines and earlier effects on its account.
 
     Effects and probes are keyed by (account, seq bucket). A window within the
-    bucket runs over (seq, tie) so that a probe sees strictly earlier commands;
-    the totals of earlier buckets come from a prefix over one row per bucket.
+    bucket runs over (seq, tie) so that a probe sees strictly earlier commands,
+    leaving out the account's own debits of that bucket (the fold applies
+    them); the totals of earlier buckets, own debits included, come from a
+    prefix over one row per bucket.
     """
     rows = effects.unionByName(probes).withColumn("_b", _bucket(F.col("seq"), bucketing))
     w = Window.partitionBy("account_id", "_b").orderBy("seq", "_t").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    running = rows.withColumn("_ext", F.sum("delta").over(w)).where(F.col("_t") == 0)
+    outside = F.when(F.col("_own"), F.lit(0)).otherwise(F.col("delta"))
+    running = rows.withColumn("_ext", F.sum(outside).over(w)).where(F.col("_t") == 0)
     if bucketing[2] == 1:
         return running.withColumn("base", (F.col("src_opening") + F.col("_ext")).cast(SUM_TYPE))
     totals = rows.groupBy("account_id", "_b").agg(F.sum("delta").alias("_bsum"))
@@ -339,14 +346,15 @@ def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None,
     candidate = F.col("static_reason").isNull() & ~F.col("_key_dup") & ~F.col("_tx_dup")
     probes = cur.where(F.col("is_post") & F.col("source_id").isNotNull()).select(
         F.col("source_id").alias("account_id"), "seq", F.lit(0).cast("decimal(20,4)").alias("delta"),
-        F.lit(0).alias("_t"), "src_opening", "debit", candidate.alias("candidate"), "exempt")
+        F.lit(False).alias("_own"), F.lit(0).alias("_t"), "src_opening", "debit",
+        candidate.alias("candidate"), "exempt")
     running = _balance_before(effects, probes, bucketing)
     # Exempt sources always pass; only guarded accounts need the ordered fold.
     exempt = running.where("exempt").select("seq", F.col("base").alias("balance_before"),
                                             F.lit(True).alias("balance_ok"))
     folded = (running.where(~F.col("exempt"))
-              .select(F.col("account_id").alias("account"), "seq", "debit", "base", "candidate")
-              .repartition("account").sortWithinPartitions("account", "seq")
+              .select(F.col("account_id").alias("account"), "_b", "seq", "debit", "base", "candidate")
+              .repartition("account", "_b").sortWithinPartitions("account", "_b", "seq")
               .mapInPandas(_fold_accounts, FOLD_SCHEMA))
     cur = cur.join(folded.unionByName(exempt), "seq", "left")
     balance_ok = F.col("balance_ok")

@@ -217,3 +217,23 @@ def test_balance_snapshot_plus_later_lines_equals_full_history(spark):
                            postings.PostingRules(unknown_kinds=True))
     snap = {x.seq: (x.accepted, x.reason, x.status_after) for x in r.decisions.collect()}
     assert snap == full == {1: (True, None, "SETTLED"), 2: (False, "INSUFFICIENT_BALANCE", None)}
+
+
+def test_split_fold_matches_sequential_model(spark):
+    rows = _random_log(random.Random(5), 90)
+    state = postings.LedgerState(
+        accounts=spark.createDataFrame(account_rows(), ACCOUNTS),
+        keys=spark.createDataFrame([], IDEMPOTENCY_KEYS),
+        transactions=spark.createDataFrame([], TRANSACTIONS),
+        lines=spark.createDataFrame([], LEDGER_LINES))
+    result = postings.apply_log(state, spark.createDataFrame(rows, POSTING_COMMANDS),
+                                postings.PostingRules(unknown_kinds=True), rows_per_bucket=10)
+    got = {r.seq: (r.accepted, r.reason, r.status_after) for r in result.decisions.collect()}
+    names = ["seq", "ts", "kind", "tx_id", "idempotency_key", "amount", "fee", "source_id", "dest_id",
+             "suspense_id", "description"]
+    tables = {"accounts": [dict(zip(["id", "name", "type", "currency", "created_at"], a))
+                           for a in account_rows()],
+              "idempotency_keys": [], "ledger_transactions": [], "ledger_lines": [],
+              "posting_commands": [dict(zip(names, r)) for r in rows]}
+    want, _ = model.run(tables, unknown_kinds=True)
+    assert got == {s: (v["accepted"], v["reason"], v["status_after"]) for s, v in want.items()}
