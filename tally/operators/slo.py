@@ -120,30 +120,58 @@ def replication_lag(records: DataFrame, target_ms: float = 50.0, approx: bool =
     return out.withColumn("breach", F.col("p99_ms") > target_ms)
 
 
-def sustained_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
+def sustained_alerts(samples: DataFrame, rules: DataFrame, grain: str = "hour") -> DataFrame:
     """Runs in which a metric stays above a rule's threshold for at least its duration.
 
     Samples are deduplicated and null values dropped. Per (instance, metric,
     rule) series ordered by time, a run is a maximal stretch of consecutive
-    samples above the threshold: ``lag`` marks run starts and a running sum
-    numbers the runs. The rule table is a fixed handful of rows and is
-    broadcast to every task.
+    samples above the threshold. The rule table is a fixed handful of rows and
+    is broadcast to every task.
+
+    Runs are found per (series, ``grain`` bucket) with ``lag`` and a running
+    sum, so one busy series is spread over its buckets. A run that touches a
+    bucket edge may continue in the next non-empty bucket; those runs (at most
+    two per bucket) are stitched with a window over one summary row per bucket
+    and one row per edge run.
     """
     s = samples.where(F.col("value").isNotNull()).dropDuplicates(["ts", "instance", "metric", "value"])
     r = rules.select("metric", "severity", "threshold", "for_seconds")
-    j = s.join(F.broadcast(r), "metric", "inner")
     key = ["instance", "metric", "severity", "threshold", "for_seconds"]
-    w = Window.partitionBy(*key).orderBy("ts", "value")
-    above = F.col("value") > F.col("threshold")
-    j = j.withColumn("_above", above)
+    j = (s.join(F.broadcast(r), "metric", "inner")
+         .withColumn("_h", F.date_trunc(grain, "ts"))
+         .withColumn("_above", F.col("value") > F.col("threshold")))
+    w = Window.partitionBy(*key, "_h").orderBy("ts", "value")
+    wd = Window.partitionBy(*key, "_h").orderBy(F.col("ts").desc(), F.col("value").desc())
     start = F.col("_above") & ~F.coalesce(F.lag("_above").over(w), F.lit(False))
-    j = j.withColumn("_run", F.sum(start.cast("int")).over(w.rowsBetween(Window.unboundedPreceding,
-                                                                           Window.currentRow)))
-    runs = j.where("_above").groupBy(*key, "_run").agg(
+    j = (j.withColumn("_run", F.sum(start.cast("int")).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+         .withColumn("_first", F.row_number().over(w) == 1)
+         .withColumn("_last", F.row_number().over(wd) == 1))
+    buckets = j.groupBy(*key, "_h").agg(
+        F.max(F.when(F.col("_first"), F.col("_above"))).alias("_first_above"),
+        F.max(F.when(F.col("_last"), F.col("_above"))).alias("_last_above"))
+    wb = Window.partitionBy(*key).orderBy("_h")
+    buckets = buckets.withColumn(
+        "_joins_prev", F.col("_first_above") & F.coalesce(F.lag("_last_above").over(wb), F.lit(False)))
+    runs = j.where("_above").groupBy(*key, "_h", "_run").agg(
         F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
-        F.max("value").alias("peak"), F.count(F.lit(1)).alias("samples"))
+        F.max("value").alias("peak"), F.count(F.lit(1)).alias("samples"),
+        F.max(F.col("_first").cast("int")).alias("_at_start"),
+        F.max(F.col("_last").cast("int")).alias("_at_end"))
+    inner = runs.where((F.col("_at_start") == 0) & (F.col("_at_end") == 0))
+    edge = (runs.where((F.col("_at_start") == 1) | (F.col("_at_end") == 1))
+            .join(buckets.select(*key, "_h", "_joins_prev"), key + ["_h"]))
+    we = Window.partitionBy(*key).orderBy("started_at")
+    new_chain = ~((F.col("_at_start") == 1) & F.col("_joins_prev"))
+    chained = (edge.withColumn("_chain", F.sum(new_chain.cast("int")).over(
+                   we.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .groupBy(*key, "_chain").agg(
+                   F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                   F.max("peak").alias("peak"), F.sum("samples").alias("samples")))
+    cols = key + ["started_at", "ended_at", "peak", "samples"]
+    allruns = inner.select(*cols).unionByName(chained.select(*cols))
     dur = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6)
-    return (runs.withColumn("duration_seconds", dur)
+    return (allruns.withColumn("duration_seconds", dur)
             .where(F.col("duration_seconds") >= F.col("for_seconds"))
             .select("instance", "metric", "severity", "started_at", "ended_at", "duration_seconds",
-                    "peak", "samples"))
+                    "peak", F.col("samples").cast("long").alias("samples")))
