@@ -37,7 +37,10 @@ def nearest_rank(df: DataFrame, keys: list[str], value: str, q: float,
     rank = (F.lit(frac.numerator) * F.col("_n") + F.lit(frac.denominator - 1)).cast("decimal(38,0)") \
         / F.lit(frac.denominator)
     rank = F.floor(rank)
-    data = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    # The narrow (keys, value) input is read by every pass; keep it instead of
+    # recomputing whatever produced it.
+    data = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+            .persist())
     state = (data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
                                      F.max("_v").alias("_hi"))
              .select(*keys, "_lo", "_hi", "_n",
@@ -63,7 +66,9 @@ def nearest_rank(df: DataFrame, keys: list[str], value: str, q: float,
                          F.col("_c").alias("_n"),
                          (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k"))
                  .checkpoint(eager=True))
-    return answers.withColumnRenamed("_ans", name)
+    result = answers.withColumnRenamed("_ans", name).checkpoint(eager=True)
+    data.unpersist()
+    return result
 
 
 def _pick(data: DataFrame, done: DataFrame, keys: list[str]) -> DataFrame:
