@@ -304,8 +304,12 @@ def _balance_before(effects: DataFrame, probes: DataFrame, bucketing) -> DataFra
 
 
 def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None,
-           bucketing=(0, 1, 1)) -> DataFrame:
-    """Re-decide every command from the current guess ``cur.accepted``."""
+           bucketing=(0, 1, 1)):
+    """Re-decide every command from the current guess ``cur.accepted``.
+
+    Returns the decided commands and the intermediate results kept in memory
+    for the round, to be released once the decisions are checkpointed.
+    """
     drop = [c for c in ("key_first", "tx_first", "creator", "res_first", "r_susp", "r_held",
                         "r_src", "r_key", "balance_before", "balance_ok", "reason",
                         "status_after", "prev_accepted") if c in cur.columns]
@@ -333,7 +337,10 @@ def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None,
         key_dup = F.lit(False)
     if not rules.check_tx_ids:
         tx_dup = F.lit(False)
-    cur = cur.withColumn("_key_dup", key_dup).withColumn("_tx_dup", tx_dup)
+    # The joined commands feed the effects, the probes and the final decision;
+    # keep them once instead of recomputing the joins per branch.
+    cur = cur.withColumn("_key_dup", key_dup).withColumn("_tx_dup", tx_dup).persist()
+    kept = [cur]
 
     # Balance before each transfer/hold: stored total plus effects of earlier commands.
     # The window runs over effects and probe rows keyed by account; each probe
@@ -348,7 +355,8 @@ def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None,
         F.col("source_id").alias("account_id"), "seq", F.lit(0).cast("decimal(20,4)").alias("delta"),
         F.lit(False).alias("_own"), F.lit(0).alias("_t"), "src_opening", "debit",
         candidate.alias("candidate"), "exempt")
-    running = _balance_before(effects, probes, bucketing)
+    running = _balance_before(effects, probes, bucketing).persist()
+    kept.append(running)
     # Exempt sources always pass; only guarded accounts need the ordered fold.
     exempt = running.where("exempt").select("seq", F.col("base").alias("balance_before"),
                                             F.lit(True).alias("balance_ok"))
@@ -375,13 +383,14 @@ def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None,
               .when((kind == SETTLE) & F.col("dest_id").isNull(), F.lit("MISSING_ACCOUNT")))
     status_after = (F.when(kind == TRANSFER, F.lit(SETTLED)).when(kind == HOLD, F.lit(PENDING))
                     .when(kind == SETTLE, F.lit(SETTLED)).when(kind == FAIL, F.lit(FAILED)))
-    return (cur.withColumn("prev_accepted", F.col("accepted"))
-            .withColumn("reason", reason)
-            .withColumn("accepted", F.col("reason").isNull())
-            .withColumn("status_after", F.when(F.col("accepted"), status_after))
-            .withColumn("balance_before", F.when(F.col("is_post") & F.col("source_id").isNotNull(),
-                                                 balance_before).cast(SUM_TYPE))
-            .drop("_key_dup", "_tx_dup"))
+    decided = (cur.withColumn("prev_accepted", F.col("accepted"))
+               .withColumn("reason", reason)
+               .withColumn("accepted", F.col("reason").isNull())
+               .withColumn("status_after", F.when(F.col("accepted"), status_after))
+               .withColumn("balance_before", F.when(F.col("is_post") & F.col("source_id").isNotNull(),
+                                                    balance_before).cast(SUM_TYPE))
+               .drop("_key_dup", "_tx_dup"))
+    return decided, kept
 
 
 def apply_log(state: LedgerState, cmds: DataFrame, rules: PostingRules = PostingRules(),
@@ -400,7 +409,10 @@ def apply_log(state: LedgerState, cmds: DataFrame, rules: PostingRules = Posting
     rounds = 0
     while True:
         rounds += 1
-        nxt = _round(cur, rules, fee_account, bucketing).checkpoint(eager=True)
+        decided, kept = _round(cur, rules, fee_account, bucketing)
+        nxt = decided.checkpoint(eager=True)
+        for df in kept:
+            df.unpersist()
         changed = nxt.where(F.col("accepted") != F.col("prev_accepted")).limit(1).count()
         cur = nxt
         if changed == 0:
