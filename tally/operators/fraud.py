@@ -127,6 +127,9 @@ def connected_rings(edges: DataFrame, max_rounds: int | None = None) -> DataFram
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
+    # Every round joins the edges twice; write them once instead of recomputing
+    # them from the raw links per round.
+    edges = edges.select("user_id", "entity_id").checkpoint(eager=True)
     labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")) \
         .checkpoint(eager=True)
     rounds = 0
