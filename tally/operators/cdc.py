@@ -121,7 +121,7 @@ def type_lines(decoded: DataFrame) -> DataFrame:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Parse, type and judge every ledger-line and transaction record.
+    """Parse, type and check every ledger-line and transaction record.
 
     Output columns: the record's own columns, ``kind`` ('line' or 'transaction'),
     the after fields as text, ``amount`` typed, ``created_at`` typed, and

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference result as multisets of rows."""
+"""Compare a Spark result with an expected result as multisets of rows."""
 
 from __future__ import annotations
 
@@ -52,4 +52,4 @@ def assert_same_rows(left: list[tuple], right: list[tuple], label: str = "") ->
         only_l = [r for r in ls if r not in rset][:5]
         only_r = [r for r in rs if r not in lset][:5]
         raise AssertionError(f"{label}: {len(ls)} vs {len(rs)} rows; only spark: {only_l}; "
-                             f"only reference: {only_r}")
+                             f"only expected: {only_r}")
