@@ -22,6 +22,7 @@ T0 = dt.datetime(2026, 10, 1, 0, 0, 0)
 
 
 def account_rows(extra=()):
+    # Made-up accounts for these tests: a gateway, three wallets, suspense and fees.
     rows = [(G, "System Gateway", "SYSTEM_GATEWAY", "VND", T0), (A, "User A Wallet", "USER_WALLET", "VND", T0),
             (B, "User B Wallet", "USER_WALLET", "VND", T0), (C, "User C Wallet", "USER_WALLET", "VND", T0),
             (S, "Main Suspense", "SUSPENSE", "VND", T0), (FEES, "Fees", "SYSTEM_FEES", "VND", T0)]
