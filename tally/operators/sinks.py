@@ -118,9 +118,16 @@ def publish_months(spark: SparkSession, table_path: str, target: str, months: li
     publish(spark, table_path, json.dumps(manifest))
 
 
-def read_months(spark: SparkSession, table_path: str, schema) -> DataFrame | None:
-    """Every month's current rows in one scan, with ``yyyymm`` taken from the path."""
+def read_months(spark: SparkSession, table_path: str, schema,
+                months: list[int] | None = None) -> DataFrame | None:
+    """Current rows of every month (or only ``months``) in one scan, with ``yyyymm``.
+
+    Only the folders of the requested months are listed, so other months are
+    never opened.
+    """
     manifest = month_folders(spark, table_path)
+    if months is not None:
+        manifest = {k: v for k, v in manifest.items() if int(k) in set(months)}
     if not manifest:
         return None
     paths = [p for _, p in sorted(manifest.items())]

@@ -142,3 +142,14 @@ def test_settled_stream_over_several_batches_keeps_newest_version(spark, odd, tm
     # version of each (month, id) is its highest-offset settled record.
     assert_same_rows(spark_rows(got.select("id", "status", "created_at", "yyyymm")),
                      duck_rows(duck(odd), reporting.SETTLED_VERSIONS_BY_OFFSET_SQL), "settled batches")
+
+
+def test_time_range_reads_prune_month_partitions(spark, odd, tmp_path):
+    from tally.streaming import reporting as rs
+    out = str(tmp_path / "r")
+    full = streams.stream_ledger_lines(spark, odd, out_dir=out)
+    part = rs.read_line_table(spark, f"{out}/ledger_lines", "2026-05-01 00:00:00", "2026-06-15 00:00:00")
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [yyyymm" in plan and "IN (202605,202606)" in plan
+    want = full.where("created_at >= '2026-05-01' AND created_at < '2026-06-15'")
+    assert_same_rows(spark_rows(part.drop("log_offset")), spark_rows(want), "range")
