@@ -117,3 +117,28 @@ def currency_consistency(lines: DataFrame, accounts: DataFrame) -> DataFrame:
             .where(F.col("currency") != F.col("account_currency"))
             .select(F.col("id").alias("line_id"), "account_id",
                     F.col("currency").alias("line_currency"), "account_currency"))
+
+
+def statement_period(lines: DataFrame, accounts: DataFrame, start, end) -> DataFrame:
+    """Per known account: opening balance at ``start``, movements in [start, end), closing.
+
+    One pass over the lines: each line is classed as before the period or
+    inside it, and both sums come from the same per-account aggregate.
+    """
+    s, e = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    amt = F.col("amount")
+    before = F.col("created_at") < s
+    inside = (F.col("created_at") >= s) & (F.col("created_at") < e)
+    per = lines.where(F.col("created_at") < e).groupBy("account_id").agg(
+        F.sum(F.when(before, amt)).alias("_open"),
+        F.sum(F.when(inside & (amt > 0), amt)).alias("_cr"),
+        F.sum(F.when(inside & (amt < 0), amt)).alias("_dr"),
+        F.count_if(inside).alias("line_count"))
+    ids = accounts.select(F.col("id").alias("account_id")).distinct()
+    out = ids.join(per, "account_id", "left")
+    opening = F.coalesce("_open", zero()).cast(SUM_TYPE)
+    credits = F.coalesce("_cr", zero()).cast(SUM_TYPE)
+    debits = F.coalesce("_dr", zero()).cast(SUM_TYPE)
+    return out.select("account_id", opening.alias("opening_balance"), credits.alias("credits"),
+                      debits.alias("debits"), F.coalesce("line_count", F.lit(0)).alias("line_count"),
+                      (opening + credits + debits).cast(SUM_TYPE).alias("closing_balance"))

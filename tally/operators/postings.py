@@ -550,3 +550,15 @@ def idempotency_key_state(keys: DataFrame, txs: DataFrame, as_of) -> DataFrame:
             .select("key_value", F.coalesce(mapped, F.col("status")).alias("status"), "expires_at",
                     (F.col("expires_at") <= F.lit(as_of).cast("timestamp")).alias("is_expired")))
 
+
+
+def key_expiry_report(keys: DataFrame, as_of) -> DataFrame:
+    """Stored keys already past their expiry at ``as_of``, per creation day and status.
+
+    Keys are never released for reuse, so these rows are the keys a retention
+    policy would have freed.
+    """
+    expired = keys.where(F.col("expires_at") <= F.lit(as_of).cast("timestamp"))
+    return (expired.groupBy(F.to_date("created_at").alias("day"), "status")
+            .agg(F.count(F.lit(1)).alias("keys"),
+                 F.count_if(F.col("response_payload").isNotNull()).alias("with_payload")))

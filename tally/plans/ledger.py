@@ -371,3 +371,26 @@ SELECT CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS yyyymm, ac
 FROM ledger_lines WHERE account_id IN (SELECT id FROM accounts WHERE type = 'SYSTEM_FEES')
 GROUP BY 1, 2
 """
+
+
+def statement_period(spark: SparkSession, tables_dir: str, start: str = "2026-09-01 00:00:00",
+                     end: str = "2026-10-01 00:00:00") -> DataFrame:
+    """Opening balance, credits, debits, line count and closing balance per account for a period."""
+    t = Tables(spark, tables_dir)
+    return balances.statement_period(t.ledger_lines, t.accounts, start, end)
+
+
+STATEMENT_PERIOD_SQL = """
+WITH a AS (SELECT DISTINCT id FROM accounts),
+p AS (SELECT account_id,
+             SUM(amount) FILTER (WHERE created_at < TIMESTAMPTZ '2026-09-01 00:00:00+00') AS o,
+             SUM(amount) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-09-01 00:00:00+00' AND amount > 0) AS c,
+             SUM(amount) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-09-01 00:00:00+00' AND amount < 0) AS d,
+             COUNT(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-09-01 00:00:00+00') AS n
+      FROM ledger_lines WHERE created_at < TIMESTAMPTZ '2026-10-01 00:00:00+00' GROUP BY account_id)
+SELECT a.id AS account_id, CAST(COALESCE(o, 0) AS DECIMAL(29,4)) AS opening_balance,
+       CAST(COALESCE(c, 0) AS DECIMAL(29,4)) AS credits, CAST(COALESCE(d, 0) AS DECIMAL(29,4)) AS debits,
+       COALESCE(n, 0) AS line_count,
+       CAST(COALESCE(o, 0) + COALESCE(c, 0) + COALESCE(d, 0) AS DECIMAL(29,4)) AS closing_balance
+FROM a LEFT JOIN p ON p.account_id = a.id
+"""

@@ -168,3 +168,16 @@ SELECT k.key_value,
        k.expires_at, k.expires_at <= TIMESTAMPTZ '2026-10-01 00:00:00+00' AS is_expired
 FROM idempotency_keys k LEFT JOIN l ON l.idempotency_key = k.key_value
 """
+
+
+def key_expiry_report(spark: SparkSession, tables_dir: str,
+                      as_of: str = "2026-10-01 00:00:00") -> DataFrame:
+    """Expired idempotency keys per creation day and status (keys are never reused)."""
+    return postings.key_expiry_report(Tables(spark, tables_dir).idempotency_keys, as_of)
+
+
+KEY_EXPIRY_REPORT_SQL = """
+SELECT CAST(created_at AS DATE) AS day, status, COUNT(*) AS keys,
+       COUNT(*) FILTER (WHERE response_payload IS NOT NULL) AS with_payload
+FROM idempotency_keys WHERE expires_at <= TIMESTAMPTZ '2026-10-01 00:00:00+00' GROUP BY 1, 2
+"""

@@ -27,6 +27,7 @@ CASES = [
     ("ledger_audit", ledger.ledger_audit, ledger.LEDGER_AUDIT_SQL),
     ("hold_aging_buckets", ledger.hold_aging_buckets, ledger.HOLD_AGING_BUCKETS_SQL),
     ("fee_revenue_by_month", ledger.fee_revenue_by_month, ledger.FEE_REVENUE_BY_MONTH_SQL),
+    ("statement_period", ledger.statement_period, ledger.STATEMENT_PERIOD_SQL),
 ]
 
 

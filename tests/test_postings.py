@@ -60,7 +60,7 @@ def test_overdraft_guard_matches_sequential_model(spark, folder):
 
 
 @pytest.mark.parametrize("name", ["admit_idempotent", "transition_status", "replay_response",
-                                  "idempotency_key_state"])
+                                  "idempotency_key_state", "key_expiry_report"])
 def test_key_and_status_jobs_match_sql(spark, name):
     for f in FOLDERS:
         d = os.path.join(data_root(), f)
