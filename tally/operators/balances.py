@@ -142,3 +142,20 @@ def statement_period(lines: DataFrame, accounts: DataFrame, start, end) -> DataF
     return out.select("account_id", opening.alias("opening_balance"), credits.alias("credits"),
                       debits.alias("debits"), F.coalesce("line_count", F.lit(0)).alias("line_count"),
                       (opening + credits + debits).cast(SUM_TYPE).alias("closing_balance"))
+
+
+def dormant_accounts(lines: DataFrame, accounts: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """Known accounts with a non-zero balance and no line in the ``days`` before ``as_of``.
+
+    Balances and last activity count lines created up to ``as_of``; an account
+    that never had a line has a zero balance and is not dormant.
+    """
+    cutoff = F.lit(as_of).cast("timestamp")
+    per = (lines.where(F.col("created_at") <= cutoff).groupBy("account_id")
+           .agg(F.sum("amount").cast(SUM_TYPE).alias("balance"),
+                F.max("created_at").alias("last_activity")))
+    acc = distinct_accounts(accounts).select(F.col("id").alias("account_id"), "type")
+    quiet = cutoff - F.expr(f"INTERVAL {int(days)} DAYS")
+    return (acc.join(per, "account_id", "inner")
+            .where((F.col("balance") != 0) & (F.col("last_activity") < quiet))
+            .select("account_id", "type", "balance", "last_activity"))

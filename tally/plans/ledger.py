@@ -394,3 +394,20 @@ SELECT a.id AS account_id, CAST(COALESCE(o, 0) AS DECIMAL(29,4)) AS opening_bala
        CAST(COALESCE(o, 0) + COALESCE(c, 0) + COALESCE(d, 0) AS DECIMAL(29,4)) AS closing_balance
 FROM a LEFT JOIN p ON p.account_id = a.id
 """
+
+
+def dormant_accounts(spark: SparkSession, tables_dir: str, as_of: str = "2026-10-01 00:00:00",
+                     days: int = 90) -> DataFrame:
+    """Accounts holding money with no activity in the last ``days`` before ``as_of``."""
+    t = Tables(spark, tables_dir)
+    return balances.dormant_accounts(t.ledger_lines, t.accounts, as_of, int(days))
+
+
+DORMANT_ACCOUNTS_SQL = """
+WITH p AS (SELECT account_id, CAST(SUM(amount) AS DECIMAL(29,4)) AS balance, MAX(created_at) AS last_activity
+           FROM ledger_lines WHERE created_at <= TIMESTAMPTZ '2026-10-01 00:00:00+00' GROUP BY account_id),
+a AS (SELECT id, any_value(type) AS type FROM accounts GROUP BY id)
+SELECT a.id AS account_id, a.type, p.balance, p.last_activity
+FROM a JOIN p ON p.account_id = a.id
+WHERE p.balance <> 0 AND p.last_activity < TIMESTAMPTZ '2026-10-01 00:00:00+00' - INTERVAL 90 DAY
+"""

@@ -28,6 +28,7 @@ CASES = [
     ("hold_aging_buckets", ledger.hold_aging_buckets, ledger.HOLD_AGING_BUCKETS_SQL),
     ("fee_revenue_by_month", ledger.fee_revenue_by_month, ledger.FEE_REVENUE_BY_MONTH_SQL),
     ("statement_period", ledger.statement_period, ledger.STATEMENT_PERIOD_SQL),
+    ("dormant_accounts", ledger.dormant_accounts, ledger.DORMANT_ACCOUNTS_SQL),
 ]
 
 
