@@ -47,6 +47,16 @@ def null_counts_by_year(df: DataFrame, name: str, time_col: str = "created_at")
             .withColumn("passed", F.col("null_count") == 0))
 
 
+def read_generations(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Read folders written before and after columns were added as one table.
+
+    Every folder is read through the newest schema, so files that predate a
+    column show null for it and no file is rewritten. Used during a dual-write
+    window, when old and new writers both add files.
+    """
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def with_column_schema(schema: StructType, name: str, dtype: str) -> StructType:
     """The schema with ``name`` appended (nullable), unless it is already there."""
     if name in schema.fieldNames():

@@ -99,3 +99,17 @@ def test_ledger_audit_writes_dated_findings(spark, tmp_path):
     runs = sorted((tmp_path / "audit" / "runs").glob("2026-10-01-*.json"))
     summary = json.loads(runs[-1].read_text())
     assert summary["critical"] == ("SUSPENSE_GAP" in summary["findings"])
+
+
+def test_old_and_new_shape_files_read_as_one_table(spark, tmp_path):
+    import datetime as dt
+    from tally.operators.evolution import read_generations, with_column_schema
+    from tally.schemas import TRANSACTIONS
+    old_schema = "id string, idempotency_key string, description string, status string, created_at timestamp"
+    old = spark.createDataFrame([("t1", "k1", None, "SETTLED", dt.datetime(2026, 6, 1))], old_schema)
+    new = spark.createDataFrame([("t2", "k2", None, "SETTLED", dt.datetime(2026, 7, 2), "b-1")], TRANSACTIONS)
+    old.write.parquet(str(tmp_path / "before"))
+    new.write.parquet(str(tmp_path / "after"))
+    schema = with_column_schema(old.schema, "settlement_batch_id", "string")
+    both = read_generations(spark, [str(tmp_path / "before"), str(tmp_path / "after")], schema)
+    assert sorted((r.id, r.settlement_batch_id) for r in both.collect()) == [("t1", None), ("t2", "b-1")]
