@@ -1,7 +1,9 @@
 """Apply posting commands arriving as a stream, one micro-batch at a time.
 
 Each micro-batch is decided by the same engine as a whole log, against the
-stored ledger plus everything committed by earlier micro-batches. Lines,
+stored ledger plus everything committed by earlier micro-batches. Commands
+must arrive in seq order; a batch reaching back before an already decided seq
+is refused, because its decisions could no longer match the whole log. Lines,
 transactions, keys, rejects and decisions of a batch go to ``batch_id=N``
 folders and a commit marker is written last; a retried batch rewrites its
 folders, and later batches only read batches that carry a marker.
@@ -77,6 +79,14 @@ def apply_batch(batch: DataFrame, batch_id: int, base: postings.LedgerState, out
     spark = batch.sparkSession
     cmds = batch.persist()
     try:
+        earlier = committed_batches(spark, out_dir, before=batch_id)
+        if earlier:
+            done_max = read_part(spark, out_dir, "decisions", earlier).agg(F.max("seq")).collect()[0][0]
+            first = cmds.agg(F.min("seq")).collect()[0][0]
+            if done_max is not None and first is not None and first <= done_max:
+                raise ValueError(
+                    f"command seq {first} arrived after seq {done_max} was already decided; "
+                    "commands must arrive in seq order")
         state = state_with_batches(spark, base, out_dir, before=batch_id)
         result = postings.apply_log(state, cmds, rules)
         rows = postings.ledger_rows(result, cmds)

@@ -153,3 +153,21 @@ def test_time_range_reads_prune_month_partitions(spark, odd, tmp_path):
     assert "PartitionFilters: [yyyymm" in plan and "IN (202605,202606)" in plan
     want = full.where("created_at >= '2026-05-01' AND created_at < '2026-06-15'")
     assert_same_rows(spark_rows(part.drop("log_offset")), spark_rows(want), "range")
+
+
+def test_command_stream_refuses_out_of_order_commands(spark, tmp_path):
+    from tally.plans.postings import ledger_state
+    from tally.schemas import POSTING_COMMANDS
+    from tally.sources.tables import Tables
+    from tally.operators.postings import PostingRules
+    from tally.streaming import commands
+    d = os.path.join(data_root(), "sf0.001")
+    cmds = spark.read.schema(POSTING_COMMANDS).parquet(os.path.join(d, "posting_commands.parquet"))
+    ordered = cmds.orderBy("seq").collect()
+    late, early = ordered[len(ordered) // 2:], ordered[:len(ordered) // 2]
+    base = commands.stream_base(ledger_state(Tables(spark, d)))
+    out = str(tmp_path / "o")
+    rules = PostingRules(unknown_kinds=True)
+    commands.apply_batch(spark.createDataFrame(late, POSTING_COMMANDS), 0, base, out, rules)
+    with pytest.raises(ValueError):
+        commands.apply_batch(spark.createDataFrame(early, POSTING_COMMANDS), 1, base, out, rules)
