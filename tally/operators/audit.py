@@ -111,8 +111,13 @@ def hold_legs(accounts: DataFrame, lines: DataFrame, txs: DataFrame) -> DataFram
     on any other account; the smallest line id wins when several qualify.
     """
     pend = pending_ids(txs)
-    types = distinct_accounts(accounts).select(F.col("id").alias("account_id"), "type")
-    legs = (lines.join(pend, "transaction_id", "left_semi")
+    pending_lines = lines.join(pend, "transaction_id", "left_semi")
+    # Only the accounts these lines use need a type; the account table is not
+    # de-duplicated as a whole.
+    used = pending_lines.select(F.col("account_id").alias("id")).distinct()
+    types = distinct_accounts(accounts.join(used, "id", "left_semi")).select(
+        F.col("id").alias("account_id"), "type")
+    legs = (pending_lines
             .join(types, "account_id", "left")
             .withColumn("_s", F.coalesce(F.col("type") == SUSPENSE, F.lit(False))))
     leg = F.struct("id", "account_id", "amount")
