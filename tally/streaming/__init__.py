@@ -1,6 +1,8 @@
 """Structured Streaming jobs: reporting streams, command log and replication lag.
 
-Every stream writes through ``foreachBatch`` into ``batch_id=N`` folders that a
-retried micro-batch overwrites, so the at-least-once delivery of micro-batches
-never duplicates rows; offsets are checkpointed for restart.
+Every stream writes through ``foreachBatch``. Each micro-batch attempt goes to
+its own folder and becomes visible through a commit marker; readers take the
+newest committed attempt of each batch, so the at-least-once delivery of
+micro-batches never duplicates rows and nothing is overwritten. Offsets are
+checkpointed for restart.
 """
