@@ -5,8 +5,9 @@ stored ledger plus everything committed by earlier micro-batches. Commands
 must arrive in seq order; a batch reaching back before an already decided seq
 is refused, because its decisions could no longer match the whole log. Lines,
 transactions, keys, rejects and decisions of a batch go to ``batch_id=N``
-folders and a commit marker is written last; a retried batch rewrites its
-folders, and later batches only read batches that carry a marker.
+folders as new committed attempts and a batch marker is written last; a
+retried batch commits newer attempts that readers take instead, and later
+batches only read batches that carry a marker.
 """
 
 from __future__ import annotations
