@@ -35,25 +35,34 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Merge a word's symbols; ``ranks`` has (rank, merged id) by adjacent pair of ids."""
+def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], rules: list[tuple[int, int, int]]) -> list[int]:
+    """Merge a word's symbols.
+
+    ``ranks`` has the merge rank of adjacent pairs of ids, ``rules`` each rank's
+    (left, right, merged). An entry of the queue is rank and place in one number.
+    """
     end = len(symbols)
-    after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-    queue = [(ranks[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if pair in ranks]
+    queue = [ranks[pair] << 32 | i for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if pair in ranks]
+    if not queue:
+        return symbols
     heapq.heapify(queue)
+    after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+    symbols.append(-1)  # the place after the last matches no rule
     while queue:
-        (_, merged), i, pair = heapq.heappop(queue)
+        entry = heapq.heappop(queue)
+        left, right, merged = rules[entry >> 32]
+        i = entry & 0xFFFFFFFF
         j = after[i]
-        if j == end or (symbols[i], symbols[j]) != pair:
+        if symbols[i] != left or symbols[j] != right:
             continue  # one of the two has merged since this entry was made
         symbols[i], symbols[j] = merged, -1
         after[i] = k = after[j]
         if k < end:
             before[k] = i
             if (pair := (merged, symbols[k])) in ranks:
-                heapq.heappush(queue, (ranks[pair], i, pair))
+                heapq.heappush(queue, ranks[pair] << 32 | i)
         if (h := before[i]) >= 0 and (pair := (symbols[h], merged)) in ranks:
-            heapq.heappush(queue, (ranks[pair], h, pair))
+            heapq.heappush(queue, ranks[pair] << 32 | h)
     return [s for s in symbols if s >= 0]
 
 
@@ -73,7 +82,8 @@ class BytePairCodec:
         vocab: dict[str, int] = model["vocab"]
         self.suffix = model.get("end_of_word_suffix") or ""
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(merges)}
+        self.rules = [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]
+        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self.rules)}
         letters = byte_letters()
         self.inner = [vocab.get(x, -1) for x in letters]
         self.last = [vocab.get(x + self.suffix, -1) for x in letters]
@@ -81,10 +91,8 @@ class BytePairCodec:
         self.special = regex.compile("|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))) or "(?!)")
         self.strings = {i: s for s, i in (vocab | self.specials).items()}
         self.steps = self._normalizers(spec["normalizer"])
-        self.pattern, drops_space = self._pattern(spec["pre_tokenizer"])
-        # Tokens never cross these chunks, so each distinct chunk is merged once.
-        self.chunks = regex.compile(f"[^{SPACE}]+" if drops_space else f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-        self.memo = Memo(self._chunk_ids, 400_000)
+        self.pattern = self._pattern(spec["pre_tokenizer"])
+        self.memo = Memo(self._word_ids, 800_000)  # each distinct word is merged once
         decoder = spec["decoder"]
         if decoder and decoder["type"] != "ByteLevel":
             raise ValueError(f"decoder {decoder['type']} is not supported")
@@ -92,48 +100,49 @@ class BytePairCodec:
 
     @staticmethod
     def _normalizers(spec: dict | None) -> list[Callable[[str], str]]:
-        def step(part: dict) -> Callable[[str], str]:
+        def step(part: dict) -> Callable[[str], str] | None:
             kind = part["type"]
             if kind == "NFC":
                 return lambda s: unicodedata.normalize("NFC", s)
             if kind == "Lowercase":  # letter by letter: a final sigma is no exception
                 return lambda s: s.replace("Σ", "σ").lower()
             if kind == "Replace" and part["pattern"] == {"Regex": "\\s+"}:
-                return lambda s: s  # chunks hold no white space when the pattern drops it
+                return None  # words hold no white space when a split pattern drops it
             raise ValueError(f"normalizer {kind} is not supported")
         parts = spec["normalizers"] if spec and spec["type"] == "Sequence" else [spec] if spec else []
-        return [step(p) for p in parts]
+        return [made for p in parts if (made := step(p))]
 
     @staticmethod
-    def _pattern(spec: dict) -> tuple[regex.Pattern, bool]:
+    def _pattern(spec: dict) -> regex.Pattern:
         parts = spec["pretokenizers"] if spec["type"] == "Sequence" else [spec]
         split = [p for p in parts if p["type"] == "Split"]
         if parts[-1]["type"] != "ByteLevel" or parts[-1]["add_prefix_space"] or len(parts) != len(split) + 1:
             raise ValueError("this way of cutting words is not supported")
         if not split:
-            return regex.compile(BYTE_LEVEL_PATTERN), False
+            return regex.compile(BYTE_LEVEL_PATTERN)
         if len(split) > 1 or split[0]["behavior"] != "Removed" or not split[0]["invert"]:
             raise ValueError("only patterns that keep what they match are supported")
-        return regex.compile(split[0]["pattern"]["Regex"]), True
+        return regex.compile(split[0]["pattern"]["Regex"])
+
+    def _word_ids(self, word: str) -> bytes:
+        data = word.encode("utf-8")
+        symbols = [self.inner[b] for b in data]
+        symbols[-1] = self.last[data[-1]]
+        return array("I", merge_symbols(symbols, self.ranks, self.rules)).tobytes()
 
-    def _chunk_ids(self, chunk: str) -> bytes:
+    def _plain(self, text: str) -> Iterator[bytes]:
         for step in self.steps:
-            chunk = step(chunk)
-        ids: list[int] = []
-        for word in self.pattern.findall(chunk):
-            data = word.encode("utf-8")
-            symbols = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
-            ids += merge_symbols(symbols, self.ranks)
-        return array("I", ids).tobytes()
+            text = step(text)
+        return map(self.memo.__getitem__, self.pattern.findall(text))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         made, at = [], 0
         for found in self.special.finditer(text):
-            made += map(self.memo.__getitem__, self.chunks.findall(text[at:found.start()]))
+            made += self._plain(text[at:found.start()])
             made.append(array("I", [self.specials[found[0]]]).tobytes())
             at = found.end()
-        made += map(self.memo.__getitem__, self.chunks.findall(text[at:] if at else text))
+        made += self._plain(text[at:] if at else text)
         return b"".join(made)
 
     def decode(self, ids: bytes) -> str:

@@ -7,6 +7,8 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
+
 from tally.llm.bpe import SPACE
 
 
@@ -18,13 +20,16 @@ class ChunkEncoder:
     order. A text that spells out a special token goes to the library whole.
     """
 
-    def __init__(self, definition: str, limit: int = 600_000):
+    def __init__(self, definition: str, limit: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.specials = [t.content for t in added.values()]
+        self.border = next(iter(added))
+        self.ignores_case = '"Lowercase"' in str(definition)
         self.chunks = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
         self.known: dict[str, bytes] = {}
         self.limit = limit
@@ -34,14 +39,31 @@ class ChunkEncoder:
         if any(s in text for s in self.specials):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         chunks = self.chunks.findall(text)
-        if new := list(set(chunks).difference(self.known)):
+        if new := set(chunks).difference(self.known):
             if len(self.known) + len(new) > self.limit:
                 self.known.clear()
-                new = list(set(chunks))
-            for chunk, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[chunk] = array("I", made.ids).tobytes()
+                new = set(chunks)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, chunks))
 
+    def _core(self, chunk: str) -> str:
+        """The chunk without a stop or comma after a letter, in lower case if the tokenizer ignores case."""
+        if chunk[-1] in ".," and len(chunk) > 1 and chunk[-2].isalpha():
+            chunk = chunk[:-1]
+        return chunk.lower() if self.ignores_case and chunk.isascii() else chunk
+
+    def _learn(self, new: set[str]) -> None:
+        cores = {chunk: self._core(chunk) for chunk in new}
+        if unknown := list({*cores.values(), ".", ","}.difference(self.known)):
+            # One call for all: a special token between chunks shows where each one's ids end.
+            ids = np.array(self.tokenizer.encode(self.specials[0].join(unknown), add_special_tokens=False).ids, "<u4")
+            data, ends = ids.tobytes(), 4 * np.append(np.flatnonzero(ids == self.border), len(ids))
+            starts = np.concatenate([[0], ends[:-1] + 4])
+            self.known |= {c: data[i:j] for c, i, j in zip(unknown, starts.tolist(), ends.tolist(), strict=True)}
+        for chunk, core in cores.items():
+            if chunk not in self.known:
+                self.known[chunk] = self.known[core] + (self.known[chunk[-1]] if len(chunk) > len(core) else b"")
+
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> ChunkEncoder:
