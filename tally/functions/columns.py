@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus, digits, optional fraction. No exponent,
 # no spaces, no thousands separators.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # ISO-8601 date-time: T or a space before the time, optional fraction up to
 # microseconds, zone Z or a UTC offset (+07, +0700 or +07:00).
 ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-               r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+               r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z")
 
 # Lower-case UUID in 8-4-4-4-12 form.
-LOWER_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+LOWER_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def _col(c) -> Column:

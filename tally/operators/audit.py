@@ -243,7 +243,7 @@ def fee_revenue_by_month(accounts: DataFrame, lines: DataFrame) -> DataFrame:
     """Fees credited to SYSTEM_FEES accounts per month: total, lines and transactions."""
     fees = accounts.where(F.col("type") == "SYSTEM_FEES").select(
         F.col("id").alias("account_id")).distinct()
-    fee_lines = lines.join(fees, "account_id", "left_semi")
+    fee_lines = lines.where(F.col("amount") > 0).join(fees, "account_id", "left_semi")
     return (fee_lines.groupBy((F.year("created_at") * 100 + F.month("created_at")).cast("int")
                               .alias("yyyymm"), "account_id")
             .agg(F.sum("amount").cast(SUM_TYPE).alias("fee_total"),

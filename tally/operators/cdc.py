@@ -17,9 +17,9 @@ from tally.functions.columns import iso_micros, money_text, parse_amount, parse_
 from tally.schemas import AFTER_FIELDS, AFTER_STRUCT, LINE_FIELDS
 
 # Source tables of the feed: a parent table or one of its yearly partitions.
-ROUTED_TABLE = r"^operation\.(ledger_lines|transactions)(_[0-9]{4})?$"
-LINE_SOURCE = r"^operation\.ledger_lines(_[0-9]{4})?$"
-TRANSACTION_SOURCE = r"^operation\.transactions(_[0-9]{4})?$"
+ROUTED_TABLE = r"^operation\.(ledger_lines|transactions)(_[0-9]{4})?\z"
+LINE_SOURCE = r"^operation\.ledger_lines(_[0-9]{4})?\z"
+TRANSACTION_SOURCE = r"^operation\.transactions(_[0-9]{4})?\z"
 
 REQUIRED_LINE_FIELDS = LINE_FIELDS
 REQUIRED_TRANSACTION_FIELDS = ["id", "status", "created_at"]

@@ -124,7 +124,7 @@ def prepare(state: LedgerState, cmds: DataFrame, rules: PostingRules) -> DataFra
         cmds = cmds.where(kind.isin(list(rules.kinds)))
     is_post = kind.isin(TRANSFER, HOLD)
     is_res = kind.isin(SETTLE, FAIL)
-    fee = (F.when((kind == TRANSFER) & F.lit(rules.use_fee), F.coalesce("fee", F.lit(0)))
+    fee = (F.when(is_post & F.lit(rules.use_fee), F.coalesce("fee", F.lit(0)))
            .otherwise(F.lit(0)).cast("decimal(19,4)"))
     counter = F.when(kind == TRANSFER, F.col("dest_id")).when(kind == HOLD, F.col("suspense_id"))
     amount = F.col("amount")
@@ -137,7 +137,9 @@ def prepare(state: LedgerState, cmds: DataFrame, rules: PostingRules) -> DataFra
         "seq", "ts", "kind", "tx_id", "idempotency_key", "amount", fee.alias("fee"),
         "source_id", "dest_id", "suspense_id", "description",
         is_post.alias("is_post"), is_res.alias("is_res"),
-        (amount + fee).cast("decimal(20,4)").alias("debit"),
+        # A hold must find its fee covered but only moves the amount.
+        (amount + fee).cast("decimal(20,4)").alias("needed"),
+        F.when(kind == HOLD, amount).otherwise(amount + fee).cast("decimal(20,4)").alias("debit"),
         static.alias("static_reason"),
         F.coalesce(F.col("source_id").isin(list(rules.exempt_ids)), F.lit(False)).alias("exempt"))
 
@@ -163,6 +165,7 @@ def prepare(state: LedgerState, cmds: DataFrame, rules: PostingRules) -> DataFra
     stored = stored.join(legs, "tx_id", "left").select(
         "tx_id", F.lit(True).alias("tx_stored"), F.col("stored.status").alias("stored_status"),
         F.col("stored.idempotency_key").alias("stored_key"),
+        F.col("stored.created_at").alias("stored_created_at"), F.col("stored.description").alias("stored_description"),
         F.col("suspense_id").alias("stored_susp"), F.col("held_amount").alias("stored_held"),
         F.col("source_id").alias("stored_src"))
     base = base.join(stored, "tx_id", "left")
@@ -204,12 +207,12 @@ def _fold_accounts(batches):
     group, spent = None, Decimal(0)
     for pdf in batches:
         before, ok = [], []
-        for acct, bucket, base, debit, cand in zip(pdf["account"], pdf["_b"], pdf["base"],
-                                                   pdf["debit"], pdf["candidate"]):
+        for acct, bucket, base, needed, debit, cand in zip(pdf["account"], pdf["_b"], pdf["base"],
+                                                           pdf["needed"], pdf["debit"], pdf["candidate"]):
             if (acct, bucket) != group:
                 group, spent = (acct, bucket), Decimal(0)
             avail = Decimal(base) - spent
-            passes = debit is not None and not pd.isna(debit) and avail >= Decimal(debit)
+            passes = needed is not None and not pd.isna(needed) and avail >= Decimal(needed)
             if passes and bool(cand):
                 spent += Decimal(debit)
             before.append(avail)
@@ -348,12 +351,13 @@ def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None,
     effects = (_effects(cur, fee_account).withColumn("_t", F.lit(1))
                .withColumn("src_opening", F.lit(None).cast(SUM_TYPE))
                .withColumn("debit", F.lit(None).cast("decimal(20,4)"))
+               .withColumn("needed", F.lit(None).cast("decimal(20,4)"))
                .withColumn("candidate", F.lit(None).cast("boolean"))
                .withColumn("exempt", F.lit(None).cast("boolean")))
     candidate = F.col("static_reason").isNull() & ~F.col("_key_dup") & ~F.col("_tx_dup")
     probes = cur.where(F.col("is_post") & F.col("source_id").isNotNull()).select(
         F.col("source_id").alias("account_id"), "seq", F.lit(0).cast("decimal(20,4)").alias("delta"),
-        F.lit(False).alias("_own"), F.lit(0).alias("_t"), "src_opening", "debit",
+        F.lit(False).alias("_own"), F.lit(0).alias("_t"), "src_opening", "debit", "needed",
         candidate.alias("candidate"), "exempt")
     running = _balance_before(effects, probes, bucketing).persist()
     kept.append(running)
@@ -361,7 +365,7 @@ def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None,
     exempt = running.where("exempt").select("seq", F.col("base").alias("balance_before"),
                                             F.lit(True).alias("balance_ok"))
     folded = (running.where(~F.col("exempt"))
-              .select(F.col("account_id").alias("account"), "_b", "seq", "debit", "base", "candidate")
+              .select(F.col("account_id").alias("account"), "_b", "seq", "needed", "debit", "base", "candidate")
               .repartition("account", "_b").sortWithinPartitions("account", "_b", "seq")
               .mapInPandas(_fold_accounts, FOLD_SCHEMA))
     cur = cur.join(folded.unionByName(exempt), "seq", "left")
@@ -420,7 +424,8 @@ def apply_log(state: LedgerState, cmds: DataFrame, rules: PostingRules = Posting
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"posting did not converge within {max_rounds} rounds")
     decisions = cur.select("seq", "kind", "tx_id", "idempotency_key", "ts", "accepted", "reason",
-                           "status_after", "source_id", "balance_before", "r_key")
+                           "status_after", "source_id", "balance_before", "r_key",
+                           "stored_created_at", "stored_description")
     return PostingResult(decisions=decisions, legs=_legs(cur, fee_account), rounds=rounds,
                          fee_account=fee_account)
 
@@ -447,7 +452,9 @@ def _legs(cur: DataFrame, fee_account: str | None) -> DataFrame:
                     F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("l"))
             .select("seq", "tx_id", F.col("l.leg").cast("int").alias("leg"),
                     F.col("l.account_id").alias("account_id"), F.col("l.amount").alias("amount"),
-                    "created_at"))
+                    "created_at")
+            # A stored hold that lost its suspense line has nothing left to move.
+            .where(F.col("account_id").isNotNull() & F.col("amount").isNotNull()))
 
 
 def ledger_rows(result: PostingResult, commands: DataFrame, currency: str = "VND") -> dict:
@@ -455,7 +462,8 @@ def ledger_rows(result: PostingResult, commands: DataFrame, currency: str = "VND
 
     lines        -- one per leg, with an id derived from (tx_id, seq, leg)
     transactions -- new transactions with their final status, and a new row for
-                    each resolved transaction created before this log
+                    each resolved transaction created before this log,
+                    which keeps its description and creation time
     keys         -- claimed or updated keys with their status; expiry one hour
                     after creation
     rejects      -- refused commands with their reason
@@ -470,15 +478,15 @@ def ledger_rows(result: PostingResult, commands: DataFrame, currency: str = "VND
         F.col("tx_id").alias("id"), "idempotency_key", "description", "status_after", "ts", "seq")
     resolved = acc.where(F.col("kind").isin(SETTLE, FAIL)).select(
         F.col("tx_id").alias("id"), F.col("status_after").alias("resolution"),
-        F.col("seq").alias("res_seq"), F.col("ts").alias("res_ts"), "r_key")
-    new_txs = (created.join(resolved.drop("r_key"), "id", "left")
+        F.col("seq").alias("res_seq"), "r_key", "stored_created_at", "stored_description")
+    new_txs = (created.join(resolved.select("id", "resolution", "res_seq"), "id", "left")
                .select("id", "idempotency_key", "description",
                        F.coalesce("resolution", "status_after").alias("status"),
                        F.col("ts").alias("created_at"),
                        F.greatest("seq", F.coalesce("res_seq", "seq")).alias("posted_seq")))
     old_txs = resolved.join(created.select("id"), "id", "left_anti").select(
-        "id", F.col("r_key").alias("idempotency_key"), F.lit(None).cast("string").alias("description"),
-        F.col("resolution").alias("status"), F.col("res_ts").alias("created_at"),
+        "id", F.col("r_key").alias("idempotency_key"), F.col("stored_description").alias("description"),
+        F.col("resolution").alias("status"), F.col("stored_created_at").alias("created_at"),
         F.col("res_seq").alias("posted_seq"))
     transactions = new_txs.unionByName(old_txs)
     key_status = (F.when(F.col("status") == SETTLED, F.lit(COMPLETED))

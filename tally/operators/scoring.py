@@ -16,21 +16,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.fraud import (LOGGED_IN_FROM, TRANSFERRED_TO, USED_CARD, entity_edges,
-                                   fraud_ring_components)
+from tally.operators.fraud import LOGGED_IN_FROM, TRANSFERRED_TO, USED_CARD, entity_edges
 
 FEATURES = ["devices", "cards", "logins", "max_device_users", "max_card_users", "fraud_shared",
-            "transfers_out", "transfers_in", "fraud_transfers", "active_days", "ring_size",
-            "ring_fraud_others", "recent_logins", "recent_shared_users", "recent_share"]
+            "transfers_out", "transfers_in", "fraud_transfers", "active_days", "close_sharing",
+            "close_fraud", "recent_logins", "recent_shared_users", "recent_share"]
 
 
-def user_features(users: DataFrame, links: DataFrame, recent_days: int = 7,
-                  max_entity_users: int = 50) -> DataFrame:
+def user_features(users: DataFrame, links: DataFrame, recent_days: int = 7) -> DataFrame:
     """One row per user (app users and every user seen in links) with graph features.
 
-    Besides static sharing counts, two groups of features look at rings: the
-    size of the user's ring and the known fraud users in it other than the
-    user, and activity in the last ``recent_days`` of the history (rings tend
+    Besides static sharing counts, two groups of features look at rings: how
+    closely the user shares its devices and cards, each weighted by one over its
+    number of users (a family phone counts, an emulator of thousands hardly),
+    and activity in the last ``recent_days`` of the history (rings tend
     to act together in a short burst).
     """
     label = users.select("user_id", "is_fraud")
@@ -49,7 +48,9 @@ def user_features(users: DataFrame, links: DataFrame, recent_days: int = 7,
         F.count_if(F.col("rel") == USED_CARD).alias("cards"),
         F.max(F.when(F.col("rel") == LOGGED_IN_FROM, F.col("n_users"))).alias("max_device_users"),
         F.max(F.when(F.col("rel") == USED_CARD, F.col("n_users"))).alias("max_card_users"),
-        F.count_if(others_fraud >= 1).alias("fraud_shared"))
+        F.count_if(others_fraud >= 1).alias("fraud_shared"),
+        F.sum(F.when(F.col("n_users") > 1, 1 / F.col("n_users"))).alias("close_sharing"),
+        F.sum(others_fraud / F.col("n_users")).alias("close_fraud"))
     activity = links.groupBy("user_id").agg(
         F.count_if(F.col("rel") == LOGGED_IN_FROM).alias("logins"),
         F.count_if(F.col("rel") == TRANSFERRED_TO).alias("transfers_out"),
@@ -63,10 +64,6 @@ def user_features(users: DataFrame, links: DataFrame, recent_days: int = 7,
              .agg(F.count(F.lit(1)).alias("f_out")))
     in_f = (transfers.join(fraud_ids, "user_id").groupBy(F.col("peer").alias("user_id"))
             .agg(F.count(F.lit(1)).alias("f_in")))
-    rings = fraud_ring_components(users, links, max_entity_users).join(
-        fraud_ids, "user_id", "left").select(
-        "user_id", F.col("ring_size"),
-        (F.col("fraud_count") - F.coalesce("_f", F.lit(0))).alias("ring_fraud_others"))
     end = links.agg(F.max("ts")).collect()[0][0]
     recent = links.where(F.col("ts") > F.lit(end) - F.expr(f"INTERVAL {int(recent_days)} DAYS")) \
         if end is not None else links.limit(0)
@@ -82,7 +79,7 @@ def user_features(users: DataFrame, links: DataFrame, recent_days: int = 7,
     feats = (everyone.join(label, "user_id", "left").join(per_user, "user_id", "left")
              .join(activity, "user_id", "left").join(incoming, "user_id", "left")
              .join(out_f, "user_id", "left").join(in_f, "user_id", "left")
-             .join(rings, "user_id", "left").join(recent_user, "user_id", "left")
+             .join(recent_user, "user_id", "left")
              .join(recent_logins, "user_id", "left")
              .withColumn("fraud_transfers", F.coalesce("f_out", F.lit(0)) + F.coalesce("f_in", F.lit(0)))
              .withColumn("recent_share", F.coalesce("recent_logins", F.lit(0))
@@ -101,13 +98,15 @@ def score_users(users: DataFrame, links: DataFrame, holdout_percent: int = 20,
                 reg_param: float = 0.01) -> DataFrame:
     """Fraud risk per user from a class-balanced logistic model on graph features.
 
-    Labelled users outside the held-out share train the model; every user is
-    scored. Returns user_id, fraud_score (probability of fraud), is_fraud and
+    Labelled users outside the held-out share train the model; held-out labels
+    feed no one's features either. Every user is scored. Returns user_id, fraud_score (probability of fraud), is_fraud and
     split ('train', 'holdout' or 'unlabelled').
     """
-    feats = user_features(users, links)
+    held_out = holdout_flag(F.col("user_id"), holdout_percent)
+    known = users.withColumn("is_fraud", F.when(~held_out, F.col("is_fraud")))
+    feats = user_features(known, links).drop("is_fraud").join(users.select("user_id", "is_fraud"), "user_id", "left")
     split = (F.when(F.col("is_fraud").isNull(), F.lit("unlabelled"))
-             .when(holdout_flag(F.col("user_id"), holdout_percent), F.lit("holdout"))
+             .when(held_out, F.lit("holdout"))
              .otherwise(F.lit("train")))
     feats = feats.withColumn("split", split).withColumn(
         "label", F.col("is_fraud").cast("double"))

@@ -23,12 +23,12 @@ from tally.operators.reporting import REPORTING_LINE_COLUMNS
 def append_ledger_monthly(lines: DataFrame, path: str) -> None:
     """Append reporting lines partitioned by ``yyyymm``, sorted by time and transaction.
 
-    Rows are clustered by month before the write so each task writes few files,
-    and sorted within each month so row-group statistics on ``created_at``
+    Rows are dealt by ranges of month and time before the write, so a task writes
+    few files and a large month is spread over several tasks, and sorted within each month so row-group statistics on ``created_at``
     skip data for time-range reads.
     """
     (lines.select(*REPORTING_LINE_COLUMNS)
-     .repartition("yyyymm")
+     .repartitionByRange("yyyymm", "created_at", "transaction_id")
      .sortWithinPartitions("yyyymm", "created_at", "transaction_id")
      .write.mode("append").partitionBy("yyyymm").parquet(path))
 

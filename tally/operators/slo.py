@@ -22,31 +22,32 @@ def _percentile_cols(values, approx: bool, accuracy: int):
 
 
 def latency_percentiles(query_log: DataFrame, write_ms: float = 50.0, read_ms: float = 10.0,
-                        approx: bool = False, accuracy: int = 10000,
-                        exact_below: int = 1000) -> DataFrame:
+                        approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """p50/p95/p99 statement duration per instance, minute and operation.
 
     Exact percentiles interpolate linearly at position (n-1)*p. ``breach``
     flags a p99 above the target: 50 ms for writes, 10 ms for reads.
 
     With ``approx`` the value lies within one percentile point of the exact
-    one. A sketch returns a data value, and for a small group no data value
-    may lie that close to an interpolated percentile, so groups of at most
-    ``exact_below`` rows are computed exactly (memory bounded by that size)
-    and only larger groups use the sketch.
+    one: a bounded sketch of the group gives the values at 1,001 even ranks, and
+    the result interpolates between those nearest to the two rows on either side
+    of position (n-1)*p.
     """
     rows = query_log.where(F.col("duration_ms").isNotNull()).withColumn(
         "window_start", F.date_trunc("minute", "ts"))
     keys = ["instance", "window_start", "op"]
     if approx:
-        sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        rows = rows.join(sizes, keys).withColumn("_small", F.col("_n") <= exact_below)
-        small = F.when(F.col("_small"), F.col("duration_ms"))
-        large = F.when(~F.col("_small"), F.col("duration_ms"))
-        agg = rows.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(_percentile_cols(small, False, accuracy),
-                       _percentile_cols(large, True, accuracy)).alias("_p"))
+        ranks = F.array(*[F.lit(k / 1000) for k in range(1001)])
+        grid = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                       F.percentile_approx("duration_ms", ranks, accuracy).alias("_grid"))
+
+        def at(p: float):
+            position = (F.col("n") - 1) * F.lit(p)
+            # The middle of a row's share of the ranks is safe from rounding.
+            low, high = (F.get("_grid", F.round((row + 0.5) / F.col("n") * 1000).cast("int"))
+                         for row in (F.floor(position), F.ceil(position)))
+            return low + (position - F.floor(position)) * (high - low)
+        agg = grid.select(*keys, "n", F.array(*[at(p) for p in PCTS]).alias("_p"))
     else:
         agg = rows.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"), _percentile_cols(F.col("duration_ms"), False, accuracy)

@@ -368,7 +368,7 @@ FEE_REVENUE_BY_MONTH_SQL = """
 SELECT CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS yyyymm, account_id,
        CAST(SUM(amount) AS DECIMAL(29,4)) AS fee_total, COUNT(*) AS fee_lines,
        COUNT(DISTINCT transaction_id) AS tx_count
-FROM ledger_lines WHERE account_id IN (SELECT id FROM accounts WHERE type = 'SYSTEM_FEES')
+FROM ledger_lines WHERE account_id IN (SELECT id FROM accounts WHERE type = 'SYSTEM_FEES') AND amount > 0
 GROUP BY 1, 2
 """
 

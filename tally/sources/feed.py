@@ -12,10 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.constants import TOPIC_PREFIX
 from tally.schemas import CDC_RECORDS
 from tally.session import use_utc
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, on whatever storage Spark reads it from."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
                 fmt: str = "parquet") -> DataFrame:
     """Stream the files of a folder (or one named file) with a declared schema.
@@ -28,7 +36,7 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     base = path.rstrip("/")
-    if os.path.splitext(base)[1] in (".parquet", ".json", ".csv") and not os.path.isdir(base):
+    if os.path.splitext(base)[1] in (".parquet", ".json", ".csv") and not is_folder(spark, base):
         reader = reader.option("pathGlobFilter", os.path.basename(base))
         base = os.path.dirname(base) or "."
     return reader.load(base)
@@ -43,8 +51,7 @@ def kafka_change_feed(spark: SparkSession, bootstrap_servers: str, topics: str)
     """Change records from Kafka, starting at the earliest retained offset.
 
     Offsets lost to retention are skipped instead of failing the query. The
-    record value is decoded to text; the Kafka offset stands in for log_offset
-    and the message timestamp for commit_ts.
+    columns are those of ``from_broker``.
     """
     use_utc(spark)
     raw = (spark.readStream.format("kafka")
@@ -53,6 +60,18 @@ def kafka_change_feed(spark: SparkSession, bootstrap_servers: str, topics: str)
            .option("startingOffsets", "earliest")
            .option("failOnDataLoss", "false")
            .load())
-    return raw.select(F.col("offset").alias("log_offset"), F.col("topic").alias("source_table"),
-                      F.col("timestamp").alias("commit_ts"), F.current_timestamp().alias("apply_ts"),
-                      F.col("value").cast("string").alias("value"))
+    return from_broker(raw)
+
+
+def from_broker(messages: DataFrame) -> DataFrame:
+    """Change records from broker messages (topic, partition, offset, timestamp, value).
+
+    The source table is the topic without its prefix. Offsets repeat across
+    partitions, so log_offset holds both: offset * 4096 + partition keeps the
+    order within a partition and is unique for up to 4,096 partitions.
+    """
+    table = F.when(F.col("topic").startswith(TOPIC_PREFIX), F.substring("topic", len(TOPIC_PREFIX) + 1, 1000))
+    return messages.select((F.col("offset") * 4096 + F.col("partition")).alias("log_offset"),
+                           F.coalesce(table, F.col("topic")).alias("source_table"),
+                           F.col("timestamp").alias("commit_ts"), F.current_timestamp().alias("apply_ts"),
+                           F.col("value").cast("string").alias("value"))

@@ -70,7 +70,7 @@ def run(tables, kinds=KNOWN, unknown_kinds=False, use_fee=True, check_keys=True,
         reason, before = None, None
         if kind in ("TRANSFER", "HOLD"):
             amount = c["amount"]
-            fee = (c["fee"] or Decimal(0)) if (use_fee and kind == "TRANSFER") else Decimal(0)
+            fee = (c["fee"] or Decimal(0)) if use_fee else Decimal(0)
             counter = c["dest_id"] if kind == "TRANSFER" else c["suspense_id"]
             src = c["source_id"]
             if src is not None:
@@ -87,6 +87,7 @@ def run(tables, kinds=KNOWN, unknown_kinds=False, use_fee=True, check_keys=True,
             elif check_tx and (c["tx_id"] in stored_tx or c["tx_id"] in claimed_tx):
                 reason = "DUPLICATE_TX_ID"
             if reason is None:
+                fee = fee if kind == "TRANSFER" else Decimal(0)  # a hold's fee is only checked
                 bal[src] -= amount + fee
                 legs.append((seq, c["tx_id"], 0, src, -(amount + fee)))
                 if counter is not None:

@@ -194,7 +194,7 @@ def test_sketch_path_within_rank_error_on_large_groups(spark):
         (F.lit(dt.datetime(2026, 9, 28)).cast("timestamp")
          + F.make_interval(mins=(F.col("id") % 3).cast("int"))).alias("ts"),
         (F.pmod(F.col("id") * 7919, F.lit(10007)) / 10.0).alias("duration_ms"))
-    approx = slo.latency_percentiles(ql, approx=True, exact_below=0).collect()
+    approx = slo.latency_percentiles(ql, approx=True).collect()
     vals = {}
     for r in ql.collect():
         vals.setdefault(r.ts, []).append(r.duration_ms)

@@ -2,30 +2,31 @@
 
 import datetime as dt
 import random
+import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tally.constants import GATEWAY_ID
 from tally.operators import postings
 from tally.schemas import ACCOUNTS, IDEMPOTENCY_KEYS, LEDGER_LINES, POSTING_COMMANDS, TRANSACTIONS
 from tests import posting_model as model
 
-G = "9" * 8 + "-" + "9" * 4 + "-" + "9" * 4 + "-" + "9" * 4 + "-" + "9" * 12
+def uid(name):
+    """An id derived from a short name made up for these tests."""
+    return str(uuid.uuid5(uuid.NAMESPACE_OID, name))
 
 
-def uid(c):
-    return f"{c * 8}-{c * 4}-{c * 4}-{c * 4}-{c * 12}"
-
-
-A, B, C, S, FEES = uid("1"), uid("2"), uid("4"), uid("3"), uid("5")
+G = GATEWAY_ID
+A, B, C, S, FEES = map(uid, ("guest", "hotel", "bakery", "deposits", "charges"))
 T0 = dt.datetime(2026, 10, 1, 0, 0, 0)
 
 
 def account_rows(extra=()):
-    # Made-up accounts for these tests: a gateway, three wallets, suspense and fees.
-    rows = [(G, "System Gateway", "SYSTEM_GATEWAY", "VND", T0), (A, "User A Wallet", "USER_WALLET", "VND", T0),
-            (B, "User B Wallet", "USER_WALLET", "VND", T0), (C, "User C Wallet", "USER_WALLET", "VND", T0),
-            (S, "Main Suspense", "SUSPENSE", "VND", T0), (FEES, "Fees", "SYSTEM_FEES", "VND", T0)]
+    # Made up for these tests.
+    kinds = {G: "SYSTEM_GATEWAY", A: "USER_WALLET", B: "USER_WALLET", C: "USER_WALLET", S: "SUSPENSE", FEES: "SYSTEM_FEES"}
+    rows = [(i, f"account {n}", kind, "VND", T0) for n, (i, kind) in enumerate(kinds.items())]
     return rows + list(extra)
 
 
@@ -54,25 +55,47 @@ def balances(result, start=None):
     return out
 
 
-def test_golden_scenario(spark):
-    cmds = [cmd(1, "TRANSFER", uid("e"), "DEPOSIT_FAST_001", 500000, G, A),
-            cmd(2, "HOLD", uid("a"), "IDEMP_TEST_001", 200000, A, suspense=S),
-            cmd(3, "SETTLE", uid("a"), "IDEMP_TEST_001", dest=B),
-            cmd(4, "HOLD", uid("b"), "IDEMP_TEST_002", 300000, A, suspense=S),
-            cmd(5, "FAIL", uid("b"), "IDEMP_TEST_002"),
-            cmd(6, "TRANSFER", uid("d"), "IDEMP_TEST_004", 999000000, A, B)]
+def test_hotel_stay_from_top_up_to_check_out(spark):
+    cmds = [cmd(1, "TRANSFER", "top-up", "k-top-up", 900, G, A),
+            cmd(2, "HOLD", "room", "k-room", 640, A, suspense=S),
+            cmd(3, "TRANSFER", "cake", "k-cake", 300, A, C),  # only 260 are free while the room is held
+            cmd(4, "HOLD", "minibar", "k-minibar", 75, A, suspense=S),
+            cmd(5, "SETTLE", "room", "k-room", dest=B),
+            cmd(6, "FAIL", "minibar", "k-minibar"),
+            cmd(7, "TRANSFER", "bread", "k-bread", 260, A, C)]
     result, d = run(spark, cmds)
-    assert d == {1: (True, None, "SETTLED"), 2: (True, None, "PENDING"), 3: (True, None, "SETTLED"),
-                 4: (True, None, "PENDING"), 5: (True, None, "FAILED"),
-                 6: (False, "INSUFFICIENT_BALANCE", None)}
-    bal = balances(result)
-    assert bal == {G: -500000, A: 300000, B: 200000, S: 0}
-    assert result.legs.count() == 10
+    assert d.pop(3) == (False, "INSUFFICIENT_BALANCE", None)
+    assert [d[s][2] for s in sorted(d)] == ["SETTLED", "PENDING", "PENDING", "SETTLED", "FAILED", "SETTLED"]
+    assert balances(result) == {G: -900, A: 0, B: 640, C: 260, S: 0}
+    rows = postings.ledger_rows(result, spark.createDataFrame(cmds, POSTING_COMMANDS))
+    assert {r.id: r.status for r in rows["transactions"].collect()} == {
+        "top-up": "SETTLED", "room": "SETTLED", "minibar": "FAILED", "bread": "SETTLED"}
+    assert {r.key_value: r.status for r in rows["keys"].collect()} == {
+        "k-top-up": "COMPLETED", "k-room": "COMPLETED", "k-minibar": "FAILED", "k-bread": "COMPLETED"}
+
+
+def test_a_hold_must_cover_its_fee_but_moves_only_the_amount(spark):
+    seed = [(uid("line"), uid("tx"), A, Decimal(100), "VND", T0 - dt.timedelta(days=1))]
+    cmds = [cmd(1, "HOLD", "h1", "k1", 95, A, suspense=S, fee=10), cmd(2, "HOLD", "h2", "k2", 90, A, suspense=S, fee=10),
+            cmd(3, "HOLD", "h3", "k3", 10, A, suspense=S), cmd(4, "HOLD", "h4", "k4", 1, G, suspense=S, fee=-1)]
+    result, d = run(spark, cmds, lines=seed)
+    assert [d[s][1] for s in (1, 2, 3, 4)] == ["INSUFFICIENT_BALANCE", None, None, "INVALID_AMOUNT"]
+    assert balances(result) == {A: -100, S: 100}
+
+
+def test_settling_a_stored_hold_keeps_its_history(spark):
+    made = T0 - dt.timedelta(days=3)
+    txs = [("held", "k-held", "two nights", "PENDING", made, None), ("bare", "k-bare", "lost line", "PENDING", made, None)]
+    lines = [(uid("l1"), "held", A, Decimal(-50), "VND", made), (uid("l2"), "held", S, Decimal(50), "VND", made)]
+    cmds = [cmd(1, "SETTLE", "held", "k-held", dest=B), cmd(2, "SETTLE", "bare", "k-bare", dest=B)]
+    result, d = run(spark, cmds, lines=lines, txs=txs)
+    assert d[1][0] and balances(result) == {S: -50, B: 50}  # the hold without lines moves nothing
     rows = postings.ledger_rows(result, spark.createDataFrame(cmds, POSTING_COMMANDS))
-    txs = {r.id: r.status for r in rows["transactions"].collect()}
-    assert txs == {uid("e"): "SETTLED", uid("a"): "SETTLED", uid("b"): "FAILED"}
-    keys = sorted(r.status for r in rows["keys"].collect())
-    assert keys == ["COMPLETED", "COMPLETED", "FAILED"]
+    held = rows["transactions"].where("id = 'held'").select("description", "status", F.unix_micros("created_at").alias("at"))
+    key = rows["keys"].where("key_value = 'k-held'").select(F.unix_micros("expires_at") - F.unix_micros("created_at"))
+    stored = spark.createDataFrame(txs, TRANSACTIONS).where("id = 'held'").select(F.unix_micros("created_at")).first()[0]
+    assert tuple(held.first()) == ("two nights", "SETTLED", stored)
+    assert key.first()[0] == 3_600_000_000
 
 
 def test_overdraft_sees_only_earlier_accepted_debits(spark):

@@ -171,3 +171,26 @@ def test_command_stream_refuses_out_of_order_commands(spark, tmp_path):
     commands.apply_batch(spark.createDataFrame(late, POSTING_COMMANDS), 0, base, out, rules)
     with pytest.raises(ValueError):
         commands.apply_batch(spark.createDataFrame(early, POSTING_COMMANDS), 1, base, out, rules)
+
+
+def test_broker_messages_keep_their_table_and_order():
+    from pyspark.sql import SparkSession
+
+    from tally.operators import cdc
+    from tally.sources.feed import from_broker
+    spark = SparkSession.getActiveSession()
+    # Made-up messages: two partitions whose offsets repeat.
+    rows = [(f"pgstream.operation.{t}", p, o, None, b"{}") for t in ("ledger_lines", "transactions") for p in (0, 1) for o in (5, 6)]
+    got = from_broker(spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary"))
+    assert cdc.route_records(got).count() == 8
+    assert got.select("source_table", "log_offset").distinct().count() == 8
+
+
+def test_feeds_of_several_files_are_read_through_uri_paths(spark, sf_dir, tmp_path):
+    from tally.sources.feed import change_feed
+    records = spark.read.parquet(f"{sf_dir}/cdc_records.parquet")
+    folder = f"file://{tmp_path}/cdc_records.parquet"
+    records.repartition(3).write.parquet(folder)
+    query = change_feed(spark, folder).writeStream.format("memory").queryName("uri_feed").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("uri_feed").count() == records.count()
