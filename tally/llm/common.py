@@ -15,7 +15,7 @@ from tally.session import work_dir
 class Memo(dict):
     """Values made once per key and kept by the worker; emptied when it holds ``limit`` keys."""
 
-    def __init__(self, make: Callable, limit: int = 500_000):
+    def __init__(self, make: Callable, limit: int = 200_000):
         super().__init__()
         self.make, self.limit = make, limit
 

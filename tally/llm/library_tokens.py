@@ -20,7 +20,7 @@ class ChunkEncoder:
     order. A text that spells out a special token goes to the library whole.
     """
 
-    def __init__(self, definition: str, limit: int = 800_000):
+    def __init__(self, definition: str, limit: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
