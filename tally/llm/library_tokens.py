@@ -16,8 +16,12 @@ class ChunkEncoder:
     """Encodes whole texts with a tokenizer definition (the JSON text of its file).
 
     No token of the supported vocabularies crosses from one word with the
-    blank before it to the next, so a text's ids are those of its chunks in
-    order. A text that spells out a special token goes to the library whole.
+    blank before it to the next, or from a letter to a stop or comma, so a
+    text's ids are those of its chunks in order. A text that spells out a
+    special token goes to the library whole.
+
+    ``limit`` chunks are remembered. Further ones are forgotten after their
+    text, and all once ``4 * limit`` were, so that the memory follows the texts.
     """
 
     def __init__(self, definition: str, limit: int = 300_000):
@@ -30,39 +34,43 @@ class ChunkEncoder:
         self.specials = [t.content for t in added.values()]
         self.border = next(iter(added))
         self.ignores_case = '"Lowercase"' in str(definition)
-        self.chunks = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+        letter, end = r"[^\W\d_]", f"(?![^{SPACE}])"
+        self.chunks = re.compile(f" ?{letter}+(?=[.,]?{end})|(?<={letter})[.,]{end}|"
+                                 f" ?[^{SPACE}]+|[{SPACE}]+{end}|[{SPACE}]+")
         self.known: dict[str, bytes] = {}
-        self.limit = limit
+        self.limit, self.forgotten = limit, 0
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; no special tokens are added."""
-        if any(s in text for s in self.specials):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        chunks = self.chunks.findall(text)
-        if new := set(chunks).difference(self.known):
-            if len(self.known) + len(new) > self.limit:
-                self.known.clear()
-                new = set(chunks)
+        # Bytes lower A-Z only; other letters are left to the library.
+        plain = text.encode().lower().decode() if self.ignores_case else text
+        if any(s in text or s in plain for s in self.specials):
+            return array("I", self._ids(text)).tobytes()
+        chunks = self.chunks.findall(plain)
+        new = list(set(chunks).difference(self.known))
+        if new:
             self._learn(new)
-        return b"".join(map(self.known.__getitem__, chunks))
+        ids = b"".join(map(self.known.__getitem__, chunks))
+        if len(self.known) > self.limit:
+            self.forgotten += len(new)
+            if self.forgotten > 4 * self.limit:
+                self.known.clear()
+                self.forgotten = 0
+            else:
+                for chunk in new:
+                    del self.known[chunk]
+        return ids
 
-    def _core(self, chunk: str) -> str:
-        """The chunk without a stop or comma after a letter, in lower case if the tokenizer ignores case."""
-        if chunk[-1] in ".," and len(chunk) > 1 and chunk[-2].isalpha():
-            chunk = chunk[:-1]
-        return chunk.lower() if self.ignores_case and chunk.isascii() else chunk
+    def _ids(self, text: str) -> list[int]:
+        # The fast call leaves out the tokens' places in the text, which take most of the time.
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, new: set[str]) -> None:
-        cores = {chunk: self._core(chunk) for chunk in new}
-        if unknown := list({*cores.values(), ".", ","}.difference(self.known)):
-            # One call for all: a special token between chunks shows where each one's ids end.
-            ids = np.array(self.tokenizer.encode(self.specials[0].join(unknown), add_special_tokens=False).ids, "<u4")
-            data, ends = ids.tobytes(), 4 * np.append(np.flatnonzero(ids == self.border), len(ids))
-            starts = np.concatenate([[0], ends[:-1] + 4])
-            self.known |= {c: data[i:j] for c, i, j in zip(unknown, starts.tolist(), ends.tolist(), strict=True)}
-        for chunk, core in cores.items():
-            if chunk not in self.known:
-                self.known[chunk] = self.known[core] + (self.known[chunk[-1]] if len(chunk) > len(core) else b"")
+    def _learn(self, new: list[str]) -> None:
+        # One call for all: a special token between chunks shows where each one's ids end.
+        ids = np.array(self._ids(self.specials[0].join(new)), "<u4")
+        data, ends = ids.tobytes(), 4 * np.append(np.flatnonzero(ids == self.border), len(ids))
+        starts = np.concatenate([[0], ends[:-1] + 4])
+        self.known.update(zip(new, [data[i:j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)], strict=True))
 
 
 @lru_cache(maxsize=2)
