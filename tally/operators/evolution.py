@@ -108,6 +108,11 @@ class SchemaLog:
         return version
 
 
+def clear_required(log: SchemaLog, name: str) -> None:
+    """Let ``name`` be null again in later writes; stored rows stay as they are."""
+    log.record(log.schema(), required=[c for c in log.required() if c != name], note=f"unrequire {name}")
+
+
 def required_violations(df: DataFrame, required: list[str]) -> DataFrame:
     """Rows that a write must refuse because a required column is null."""
     cond = F.lit(False)

@@ -22,21 +22,26 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.session import checkpoint_root
 
 
 def nearest_rank(df: DataFrame, keys: list[str], value: str, q: float,
-                 max_rows: int = 200_000, buckets: int = 1024, name: str = "pct") -> DataFrame:
-    """Per group of ``keys``: the smallest value with at least ``q`` of the values <= it."""
+                 max_rows: int = 200_000, buckets: int = 1024, name: str = "pct",
+                 rank: Column | None = None) -> DataFrame:
+    """Per group of ``keys``: the smallest value with at least ``q`` of the values <= it.
+
+    ``rank`` asks for another place in the sorted group, counted from 1, as a
+    column of the group's size ``_n``.
+    """
     checkpoint_root(df.sparkSession)
     # k = ceil(q * n) in integer arithmetic, so no float rounding moves the rank.
     frac = Fraction(str(q)).limit_denominator(10**9)
-    rank = (F.lit(frac.numerator) * F.col("_n") + F.lit(frac.denominator - 1)).cast("decimal(38,0)") \
-        / F.lit(frac.denominator)
-    rank = F.floor(rank)
+    if rank is None:
+        rank = F.floor((F.lit(frac.numerator) * F.col("_n") + F.lit(frac.denominator - 1)).cast("decimal(38,0)")
+                       / F.lit(frac.denominator))
     # The narrow (keys, value) input is read by every pass; keep it instead of
     # recomputing whatever produced it.
     data = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -71,6 +76,18 @@ def nearest_rank(df: DataFrame, keys: list[str], value: str, q: float,
     return result
 
 
+def interpolated(df: DataFrame, keys: list[str], value: str, q: float, name: str = "pct") -> DataFrame:
+    """Per group of ``keys``: the exact percentile at position (n - 1) * q, between two values linearly."""
+    place = (F.col("_n") - 1) * F.lit(q)
+    low = nearest_rank(df, keys, value, q, name="_low", rank=F.floor(place) + 1)
+    # The value after it is the same one if it occurs often enough, else the next larger.
+    around = (df.where(F.col(value).isNotNull()).join(low, keys).groupBy(*keys).agg(
+        F.first("_low").alias("_low"), F.count(F.lit(1)).alias("_n"), F.count_if(F.col(value) <= F.col("_low")).alias("_upto"),
+        F.min(F.when(F.col(value) > F.col("_low"), F.col(value))).alias("_next")))
+    high = F.when(F.col("_upto") > F.floor(place) + 1, F.col("_low")).otherwise(F.coalesce("_next", "_low"))
+    return around.select(*keys, (F.col("_low") + (place - F.floor(place)) * (high - F.col("_low"))).alias(name))
+
+
 def _pick(data: DataFrame, done: DataFrame, keys: list[str]) -> DataFrame:
     """The k-th smallest value of each finished group's (small) candidate range."""
     rows = data.join(done, keys).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.operators.quantiles import interpolated
+
 PCTS = [0.5, 0.95, 0.99]
 
 
@@ -176,3 +178,66 @@ def sustained_alerts(samples: DataFrame, rules: DataFrame, grain: str = "hour")
             .where(F.col("duration_seconds") >= F.col("for_seconds"))
             .select("instance", "metric", "severity", "started_at", "ended_at", "duration_seconds",
                     "peak", F.col("samples").cast("long").alias("samples")))
+
+
+#: Where each resource of a database instance runs out.
+CAPACITY_LIMITS = {"disk_pct": 75.0, "connections_pct": 90.0, "txid_age": 1.2e9}
+
+
+def capacity_forecast(samples: DataFrame, limits: dict[str, float] | None = None) -> DataFrame:
+    """Hours until each instance's resources reach their limits on their present course.
+
+    The course is the least-squares line of the samples over time. Times count
+    from the series' latest sample, so the result does not depend on the date.
+    Null and non-finite values and samples without a time are left out, repeated
+    samples count once, and a series with samples at one time only has no line.
+    """
+    limits = limits or CAPACITY_LIMITS
+    rows = samples.where(F.col("metric").isin(*limits) & F.col("ts").isNotNull() & (F.abs("value") < float("inf"))).select(
+        "ts", "instance", "metric", "value").distinct()
+    latest = rows.groupBy(F.col("instance").alias("_i"), F.col("metric").alias("_m")).agg(F.max("ts").alias("_last"))
+    hours = (F.unix_micros("ts") - F.unix_micros("_last")) / F.lit(3.6e9)
+    timed = rows.join(latest, F.col("instance").eqNullSafe(F.col("_i")) & (F.col("metric") == F.col("_m"))).withColumn("_h", hours)
+    line = timed.groupBy("instance", "metric").agg(
+        F.regr_slope("value", "_h").alias("slope_per_hour"), F.avg("value").alias("_value"), F.avg("_h").alias("_hour"),
+        F.min("_h").alias("_first")).where(F.col("_first") < 0)
+    limit = F.coalesce(*[F.when(F.col("metric") == name, F.lit(value)) for name, value in limits.items()])
+    line = line.withColumn("limit_value", limit).withColumn("fitted_last", F.col("_value") - F.col("slope_per_hour") * F.col("_hour"))
+    left = (F.when(F.col("fitted_last") >= F.col("limit_value"), F.lit(0.0))
+            .when(F.col("slope_per_hour") > 0, (F.col("limit_value") - F.col("fitted_last")) / F.col("slope_per_hour")))
+    return line.select("instance", "metric", "limit_value", "slope_per_hour", "fitted_last", left.alias("hours_left"))
+
+
+#: Service-level targets: the number, and how the measured value must compare with it.
+TARGETS = {"WRITE_P99_MS": (50.0, "<"), "READ_P99_MS": (10.0, "<"), "COMMIT_RATE": (0.999, ">"),
+           "REPLICATION_P99_MS": (50.0, "<"), "INTERNAL_SETTLED": (0.99, ">="), "EXTERNAL_SETTLED": (0.99, ">="),
+           "LOCK_WAITS": (0.0, "="), "DISK_PCT": (75.0, "<"), "CONNECTIONS_PCT": (80.0, "<"), "TXID_AGE": (1e9, "<")}
+GAUGES = {"lock_waiting_queries": "LOCK_WAITS", "disk_pct": "DISK_PCT", "connections_pct": "CONNECTIONS_PCT", "txid_age": "TXID_AGE"}
+
+
+def slo_scorecard(query_log: DataFrame, records: DataFrame, samples: DataFrame, settlement: DataFrame) -> DataFrame:
+    """Every service-level target with the value measured over the whole period and whether it was met.
+
+    ``settlement`` has the share of settled transactions in time per ``class``
+    (``within_target``). Null and NaN values are left out; a target without any
+    value has a null result. The percentiles run over whole tables, so they are
+    found by distributed selection.
+    """
+    spark = query_log.sparkSession
+    timings = query_log.where(F.col("op").isin("WRITE", "READ")).select(
+        F.concat("op", F.lit("_P99_MS")).alias("slo"), F.col("duration_ms").cast("double").alias("value")).unionAll(
+        records.select(F.lit("REPLICATION_P99_MS"), lag_ms()))
+    timings = timings.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    commits = query_log.where(F.col("committed").isNotNull()).select(
+        F.lit("COMMIT_RATE").alias("slo"), F.col("committed").cast("int").alias("value")).groupBy("slo").agg(F.avg("value").alias("measured"))
+    gauge = F.coalesce(*[F.when(F.col("metric") == metric, F.lit(name)) for metric, name in GAUGES.items()])
+    peaks = (samples.where(F.col("metric").isin(*GAUGES) & F.col("value").isNotNull() & ~F.isnan("value"))
+             .groupBy(gauge.alias("slo")).agg(F.max("value").cast("double").alias("measured")))
+    measured = (interpolated(timings, ["slo"], "value", 0.99, name="measured").unionByName(commits).unionByName(peaks)
+                .unionByName(settlement.select(F.concat(F.upper("class"), F.lit("_SETTLED")).alias("slo"),
+                                               F.col("within_target").alias("measured"))))
+    targets = spark.createDataFrame([(name, *target) for name, target in TARGETS.items()], "slo string, target double, _how string")
+    value, target = F.col("measured"), F.col("target")
+    met = (F.when(F.col("_how") == "<", value < target).when(F.col("_how") == ">", value > target)
+           .when(F.col("_how") == ">=", value >= target).otherwise(value == target))
+    return targets.join(measured, "slo", "left").select("slo", "measured", "target", met.alias("met"))

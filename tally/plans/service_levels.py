@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import slo
+from tally.plans.ledger import SETTLEMENT_LAG_SQL, settlement_lag
 from tally.sources.tables import Tables
 
 
@@ -96,3 +97,44 @@ SELECT instance, metric, severity, started_at, ended_at,
        (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_seconds, peak, samples
 FROM r WHERE (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 >= for_seconds
 """
+
+
+def capacity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When disk, connections and transaction ids of each instance run out, to act before an outage."""
+    return slo.capacity_forecast(Tables(spark, tables_dir).metric_samples)
+
+
+CAPACITY_FORECAST_SQL = """
+WITH s AS (SELECT DISTINCT ts, instance, metric, value FROM metric_samples
+           WHERE metric IN ('disk_pct', 'connections_pct', 'txid_age') AND isfinite(value)),
+h AS (SELECT *, (epoch_us(ts) - epoch_us(MAX(ts) OVER (PARTITION BY instance, metric))) / 3.6e9 AS h FROM s),
+f AS (SELECT instance, metric, regr_slope(value, h) AS slope, regr_intercept(value, h) AS fitted,
+             CASE metric WHEN 'disk_pct' THEN 75.0 WHEN 'connections_pct' THEN 90.0 ELSE 1200000000.0 END::DOUBLE AS lim
+      FROM h GROUP BY 1, 2 HAVING COUNT(DISTINCT ts) > 1)
+SELECT instance, metric, lim, slope, fitted,
+       CASE WHEN fitted >= lim THEN 0.0::DOUBLE WHEN slope > 0 THEN (lim - fitted) / slope END FROM f
+"""
+
+
+def slo_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All service-level targets, each with its value over the whole period and whether it was met."""
+    t = Tables(spark, tables_dir)
+    return slo.slo_scorecard(t.query_log, t.cdc_records, t.metric_samples, settlement_lag(spark, tables_dir))
+
+
+SLO_SCORECARD_SQL = f"""
+WITH q AS (SELECT * FROM query_log WHERE NOT isnan(duration_ms)),
+g AS (SELECT metric, MAX(value) AS v FROM metric_samples WHERE NOT isnan(value) GROUP BY 1),
+l AS (SELECT * FROM ({SETTLEMENT_LAG_SQL}))
+SELECT 'WRITE_P99_MS', m, 50.0::DOUBLE, m < 50 FROM (SELECT quantile_cont(duration_ms, 0.99) m FROM q WHERE op = 'WRITE')
+UNION ALL SELECT 'READ_P99_MS', m, 10, m < 10 FROM (SELECT quantile_cont(duration_ms, 0.99) m FROM q WHERE op = 'READ')
+UNION ALL SELECT 'COMMIT_RATE', m, 0.999, m > 0.999 FROM (SELECT AVG(committed::INT) m FROM query_log)
+UNION ALL SELECT 'REPLICATION_P99_MS', m, 50, m < 50
+  FROM (SELECT quantile_cont((epoch_us(apply_ts) - epoch_us(commit_ts)) / 1000.0, 0.99) m FROM cdc_records)
+UNION ALL SELECT 'INTERNAL_SETTLED', m, 0.99, m >= 0.99 FROM (SELECT MAX(within_target) m FROM l WHERE class = 'internal')
+UNION ALL SELECT 'EXTERNAL_SETTLED', m, 0.99, m >= 0.99 FROM (SELECT MAX(within_target) m FROM l WHERE class = 'external')
+UNION ALL SELECT 'LOCK_WAITS', m, 0, m = 0 FROM (SELECT MAX(v) m FROM g WHERE metric = 'lock_waiting_queries')
+UNION ALL SELECT 'DISK_PCT', m, 75, m < 75 FROM (SELECT MAX(v) m FROM g WHERE metric = 'disk_pct')
+UNION ALL SELECT 'CONNECTIONS_PCT', m, 80, m < 80 FROM (SELECT MAX(v) m FROM g WHERE metric = 'connections_pct')
+UNION ALL SELECT 'TXID_AGE', m, 1000000000, m < 1000000000 FROM (SELECT MAX(v) m FROM g WHERE metric = 'txid_age')
+"""
