@@ -48,38 +48,36 @@ def pack(totals: np.ndarray, losses: np.ndarray, limits: Limits, last: bool = Tr
     end is dealt to sequences whose lengths are powers of two, which need no
     padding. Otherwise examples too few to fill a sequence are handed back.
     """
-    starts = np.zeros(len(totals), np.int64)
-    caps = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-    left_tokens = totals.astype(np.int64).copy()
-    open_ = left_tokens > 0
+    starts = [0] * len(totals)
+    left = totals.astype(float)
+    loss = np.minimum(losses, totals).astype(float)
     made: list[list[tuple[int, int, int]]] = []
-    remaining = int(left_tokens.sum())
+    remaining = int(totals.sum())
     while remaining >= limits.tokens or last and remaining:
         # The tail is shorter than a sequence: take its largest power of two.
-        room_tokens = limits.tokens if remaining >= limits.tokens else 1 << (remaining.bit_length() - 1)
-        room = np.array([room_tokens, limits.segments, limits.loss_tokens])
+        room = limits.tokens if remaining >= limits.tokens else 1 << (remaining.bit_length() - 1)
+        segments, bearing = limits.segments, limits.loss_tokens
         pieces: list[tuple[int, int, int]] = []
-        while room[0] and room[1] and remaining:
-            live = np.flatnonzero(open_)
-            loss = np.minimum(losses[live], left_tokens[live])
-            demand = np.stack([np.minimum(left_tokens[live], room[0]), np.ones(len(live)), np.minimum(loss, room[2])], axis=1)
-            fits = (left_tokens[live] <= room[0]) & (loss <= room[2])
-            score = (demand / caps) @ (room / caps)
-            # Whole examples first; only when none fits is one cut.
-            i = live[np.argmax(np.where(fits, score, score - 4 if fits.any() else score))]
-            length, start, total = int(min(left_tokens[i], room[0])), int(starts[i]), int(totals[i])
-            quiet = max(0, total - int(losses[i]) - start)
-            length = min(length, quiet + int(room[2]))
+        while room and segments and remaining:
+            # The segments' part of the product is the same for all examples; used up ones score zero.
+            score = (np.minimum(left, room) * (room / limits.tokens ** 2)
+                     + np.minimum(loss, bearing) * (bearing / limits.loss_tokens ** 2))
+            fitting = score * ((left <= room) & (loss <= bearing))
+            i = int(fitting.argmax())
+            if not fitting[i]:  # only when no whole example fits is one cut
+                i = int(score.argmax())
+            start, total, tail = starts[i], int(totals[i]), int(losses[i])
+            length = min(total - start, room, max(0, total - tail - start) + bearing)
             if not length:
                 break
-            pieces.append((int(i), start, length))
-            room -= [length, 1, _loss(start, length, total, int(losses[i]))]
-            starts[i] += length
-            left_tokens[i] -= length
+            pieces.append((i, start, length))
+            room, segments, bearing = room - length, segments - 1, bearing - _loss(start, length, total, tail)
+            starts[i] = start + length
+            left[i] -= length
+            loss[i] = min(tail, left[i])
             remaining -= length
-            open_[i] = left_tokens[i] > 0
         made.append(pieces)
-    return made, [(int(i), int(starts[i])) for i in np.flatnonzero(open_)]
+    return made, [(int(i), starts[i]) for i in np.flatnonzero(left)]
 
 
 def pack_documents(docs: DataFrame, encode: Callable[[str], bytes], end_id: int, limits: Limits | None = None,
