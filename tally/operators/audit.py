@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tally.constants import PENDING, SETTLED, SUSPENSE
 from tally.functions.columns import iso_micros
+from tally.operators.joins import spread_join
 from tally.operators.quantiles import nearest_rank
 from tally.operators.balances import SUM_TYPE, distinct_accounts, zero
 
@@ -27,7 +28,10 @@ def check_relationships(accounts: DataFrame, keys: DataFrame, txs: DataFrame,
     acc_ids = accounts.select(F.col("id").alias("account_id")).distinct()
     key_ids = keys.select(F.col("key_value").alias("idempotency_key")).distinct()
     no_tx = _subject(lines.join(tx_ids, "transaction_id", "left_anti"), "LINE_NO_TRANSACTION", "id")
-    no_acc = _subject(lines.join(acc_ids, "account_id", "left_anti"), "LINE_NO_ACCOUNT", "id")
+    # One account may own a large share of all lines, so accounts are checked before lines.
+    unknown = lines.select("account_id").distinct().join(acc_ids, "account_id", "left_anti")
+    no_acc = _subject(spread_join(lines, unknown, ["account_id"], "id", "left_semi").select("id").unionAll(
+        lines.where(F.col("account_id").isNull()).select("id")), "LINE_NO_ACCOUNT", "id")
     line_tx = lines.select(F.col("transaction_id").alias("id")).distinct()
     no_lines = _subject(txs.join(line_tx, "id", "left_anti"), "TRANSACTION_NO_LINES", "id")
     keyed = txs.where(F.col("idempotency_key").isNotNull())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.operators.joins import spread_join
 from tally.constants import GATEWAY_ID
 
 SUM_TYPE = "decimal(29,4)"
@@ -110,11 +111,16 @@ def account_statement(lines: DataFrame, grain: str = "hour") -> DataFrame:
 
 
 def currency_consistency(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Lines of known accounts recorded in a currency other than the account's."""
+    """Lines of known accounts recorded in a currency other than the account's.
+
+    Accounts are compared with the few currencies their lines use; only lines
+    of the pairs that differ are then looked up, spread over tasks.
+    """
     acc = distinct_accounts(accounts).select(F.col("id").alias("account_id"),
                                              F.col("currency").alias("account_currency"))
-    return (lines.join(acc, "account_id", "inner")
-            .where(F.col("currency") != F.col("account_currency"))
+    differing = (lines.select("account_id", "currency").distinct().join(acc, "account_id")
+                 .where(F.col("currency") != F.col("account_currency")))
+    return (spread_join(lines, differing, ["account_id", "currency"], "id")
             .select(F.col("id").alias("line_id"), "account_id",
                     F.col("currency").alias("line_currency"), "account_currency"))
 

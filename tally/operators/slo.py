@@ -128,8 +128,7 @@ def sustained_alerts(samples: DataFrame, rules: DataFrame, grain: str = "hour")
 
     Samples are deduplicated and null values dropped. Per (instance, metric,
     rule) series ordered by time, a run is a maximal stretch of consecutive
-    samples above the threshold. The rule table is a fixed handful of rows and
-    is broadcast to every task.
+    samples above the threshold.
 
     Runs are found per (series, ``grain`` bucket) with ``lag`` and a running
     sum, so one busy series is spread over its buckets. A run that touches a
@@ -140,7 +139,7 @@ def sustained_alerts(samples: DataFrame, rules: DataFrame, grain: str = "hour")
     s = samples.where(F.col("value").isNotNull()).dropDuplicates(["ts", "instance", "metric", "value"])
     r = rules.select("metric", "severity", "threshold", "for_seconds")
     key = ["instance", "metric", "severity", "threshold", "for_seconds"]
-    j = (s.join(F.broadcast(r), "metric", "inner")
+    j = (s.join(r, "metric", "inner")
          .withColumn("_h", F.date_trunc(grain, "ts"))
          .withColumn("_above", F.col("value") > F.col("threshold")))
     w = Window.partitionBy(*key, "_h").orderBy("ts", "value")

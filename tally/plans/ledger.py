@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.columns import yyyymm
-from tally.operators import audit, balances
+from tally.operators import audit, balances, sinks
+from tally.session import work_dir
 from tally.sources.tables import Tables
 
 SUM_TYPE = balances.SUM_TYPE
@@ -298,31 +303,24 @@ def ledger_audit(spark: SparkSession, tables_dir: str, audit_dir: str | None = N
                  audit_date: str | None = None) -> DataFrame:
     """All integrity findings of the stored ledger as (rule, subject).
 
-    With ``audit_dir`` the findings are also written to the audit table under
-    ``audit_date=<date>/run=<id>`` and a run summary records whether the run is
-    critical (a suspense gap). Every run adds its own folder; the newest run of
-    a day is its answer.
+    The findings are also written to the audit table in ``audit_dir`` (or a new
+    folder) under ``audit_date=<date>/run=<id>``, and a run summary records
+    whether the run is critical (a suspense gap). Every run adds its own folder;
+    the newest run of a day is its answer.
     """
     t = Tables(spark, tables_dir)
-    findings = audit.ledger_audit(t.accounts, t.idempotency_keys, t.ledger_transactions,
-                                  t.ledger_lines)
-    if audit_dir:
-        import datetime as dt
-        import json
-        from tally.operators import sinks
-        import uuid
-        day = audit_date or dt.datetime.now(dt.timezone.utc).date().isoformat()
-        run = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-        path = f"{audit_dir.rstrip('/')}/findings/audit_date={day}/run={run}"
-        findings.write.mode("errorifexists").parquet(path)
-        written = spark.read.parquet(path)
-        counts = {r["rule"]: r["n"] for r in written.groupBy("rule").agg(
-            F.count(F.lit(1)).alias("n")).collect()}
-        sinks.write_text(spark, f"{audit_dir.rstrip('/')}/runs/{day}-{run}.json", json.dumps(
-            {"audit_date": day, "run": run, "critical": "SUSPENSE_GAP" in counts,
-             "findings": counts}))
-        return written
-    return findings
+    findings = audit.ledger_audit(t.accounts, t.idempotency_keys, t.ledger_transactions, t.ledger_lines)
+    base = (audit_dir or work_dir(spark, "audit")).rstrip("/")
+    now = dt.datetime.now(dt.timezone.utc)
+    day = audit_date or now.date().isoformat()
+    run = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    path = f"{base}/findings/audit_date={day}/run={run}"
+    findings.write.mode("errorifexists").parquet(path)
+    written = spark.read.schema(findings.schema).parquet(path)
+    counts = {r["rule"]: r["n"] for r in written.groupBy("rule").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sinks.write_text(spark, f"{base}/runs/{day}-{run}.json", json.dumps(
+        {"audit_date": day, "run": run, "critical": "SUSPENSE_GAP" in counts, "findings": counts}))
+    return written
 
 
 LEDGER_AUDIT_SQL = f"""

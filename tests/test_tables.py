@@ -113,3 +113,22 @@ def test_old_and_new_shape_files_read_as_one_table(spark, tmp_path):
     schema = with_column_schema(old.schema, "settlement_batch_id", "string")
     both = read_generations(spark, [str(tmp_path / "before"), str(tmp_path / "after")], schema)
     assert sorted((r.id, r.settlement_batch_id) for r in both.collect()) == [("t1", None), ("t2", "b-1")]
+
+
+def test_second_migration_keeps_the_migrated_table(spark, tmp_path):
+    d = os.path.join(data_root(), "sf0.01")
+    base = str(tmp_path / "migrated")
+    jobs.migrate_settlement_batch_column(spark, d, table_dir=base)
+    before = jobs.year_manifest(spark, base)
+    jobs.migrate_settlement_batch_column(spark, d, table_dir=base)
+    assert jobs.year_manifest(spark, base) == before
+
+
+def test_spread_join_deals_one_key_to_many_tasks(spark):
+    from pyspark.sql import functions as F
+    from tally.operators.joins import spread_join
+    rows = spark.range(2000).withColumn("k", F.when(F.col("id") < 1900, F.lit("hot")).otherwise(F.col("id").cast("string")))
+    keyed = spark.createDataFrame([("hot", 1), ("1950", 2), ("absent", 3)], "k string, v int")
+    found = spread_join(rows, keyed, ["k"], "id")
+    assert {r.v: r["count"] for r in found.groupBy("v").count().collect()} == {1: 1900, 2: 1}
+    assert spread_join(rows, keyed, ["k"], "id", "left_semi").count() == 1901
