@@ -9,7 +9,9 @@ each task has seen, for a few rounds.
 
 A word's id is its rank, written as group and member of 32 each, and predicted
 in that order, which takes 64 outputs instead of 1,024. Rare words share
-classes by length and kind of character.
+classes by length and kind of character; a rare word's probability is that of
+its class times the word's share of the class in the whole corpus, so every word
+that occurs has its own.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.common import Memo
+from tally.llm.common import Memo, stored
 
 SIDE = 32
 WORDS = SIDE * SIDE
@@ -182,7 +184,19 @@ def train_network(docs: DataFrame, vocabulary: dict[str, int], rounds: int = 2,
     return network
 
 
-def pseudo_likelihood(docs: DataFrame, rounds: int = 2, every: int = 8) -> DataFrame:
+def common_words(counts: DataFrame, held: int) -> DataFrame:
+    """The rows of ``counts`` (word, n) from some count on, as low as leaves at most ``held`` of them."""
+    step = F.floor(4 * F.log2("n"))
+    least, left = None, held
+    for r in sorted(counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        left -= r.words
+        if left < 0:
+            break
+        least = r.step
+    return counts.where(F.lit(False) if least is None else step >= least)
+
+
+def pseudo_likelihood(docs: DataFrame, rounds: int = 2, every: int = 8, held: int = 200_000) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) for every row of ``docs`` (doc_id, text).
 
     log_likelihood sums the log-probabilities of all words given their
@@ -190,23 +204,47 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 2, every: int = 8) -> DataF
     low values mark text unlike the rest. Null texts and texts without words
     have 0 words, a sum of 0 and a null mean. Training makes ``rounds`` passes,
     each over one in ``every`` words of all documents.
+
+    Tasks hold the shares of at most ``held`` common words. Rarer words are
+    joined with their counts; none of them is frequent enough to fill a task.
     """
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(WORDS - CLASSES).collect()
+    class_of = F.pandas_udf(lambda words: words.map(rare_class).astype("int32"), "int")
+    counts = stored(count_words(docs).withColumn("kind", class_of("word")), "word-counts")
+    top = counts.orderBy(F.desc("n"), "word").limit(WORDS - CLASSES).collect()
     vocabulary = {r.word: k for k, r in enumerate(top)}
     network = train_network(docs, vocabulary, rounds, every)
 
-    @F.pandas_udf("n_words long, log_likelihood double")
+    totals = np.zeros(CLASSES)  # occurrences of each class's words
+    for r in counts.groupBy("kind").agg(F.sum("n").alias("n")).collect():
+        totals[r.kind] = r.n - sum(t.n for t in top if t.kind == r.kind)
+    logs = np.log(np.maximum(totals, 1))
+    common = [r for r in common_words(counts, held).collect() if r.word not in vocabulary]
+    places = vocabulary | {r.word: len(top) + k for k, r in enumerate(common)}
+    # By place: vocabulary, common words, then the classes of all others.
+    ids = np.concatenate([np.arange(len(top)), [WORDS - CLASSES + r.kind for r in common], WORDS - CLASSES + np.arange(CLASSES)]).astype(np.int32)
+    shares = np.concatenate([np.zeros(len(top)), [np.log(r.n) - logs[r.kind] for r in common], np.zeros(CLASSES)])
+
+    @F.pandas_udf("n_words long, log_likelihood double, others array<string>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ids_of = word_ids(vocabulary)
+        memo = Memo(lambda word: places.get(word, len(places) + rare_class(word)), 300_000)
         for texts in batches:
             rows = []
             for text in texts:
-                ids = ids_of(text)
-                around, total = windows(ids), 0.0
-                for at in range(0, len(ids), 8192):
-                    total += float(network.log_probabilities(around[at:at + 8192], ids[at:at + 8192]).sum(dtype=float))
-                rows.append((len(ids), total))
-            yield pd.DataFrame(rows, columns=["n_words", "log_likelihood"])
-
-    return (docs.select("doc_id", score("text").alias("s")).select("doc_id", "s.n_words", "s.log_likelihood")
+                words = TOKEN.findall((text or "").lower())
+                found = np.array([memo[w] for w in words], np.int32)
+                own, total = ids[found], float(shares[found].sum())
+                around = windows(own)
+                for at in range(0, len(own), 8192):
+                    total += float(network.log_probabilities(around[at:at + 8192], own[at:at + 8192]).sum(dtype=float))
+                rows.append((len(own), total, [words[k] for k in np.flatnonzero(found >= len(places))]))
+            yield pd.DataFrame(rows, columns=["n_words", "log_likelihood", "others"])
+
+    scored = stored(docs.select("doc_id", score("text").alias("s"))
+                    .select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*"), "document-scores")
+    of_class = F.array(*[F.lit(float(x)) for x in logs])[F.col("kind")]
+    others = (scored.select("row", F.explode("others").alias("word"))
+              .join(counts.select("word", (F.log("n") - of_class).alias("share")), "word")
+              .groupBy("row").agg(F.sum("share").alias("share")))
+    return (scored.join(others, "row", "left")
+            .select("doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("share", F.lit(0.0))).alias("log_likelihood"))
             .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))

@@ -88,6 +88,17 @@ def test_order_of_words_matters_to_the_score(spark):
     assert min(rows[i] for i in range(200)) > max(rows[1000 + i] for i in range(10)) + 0.5
 
 
+def test_every_rare_word_has_its_own_probability(spark):
+    # Made-up words of one length, all outside the network's vocabulary.
+    common = " ".join(f"word{k}" for k in range(WORDS))
+    docs = [(k, common) for k in range(20)] + [(100, "word1 word2 rarely word3 word4"), (101, "word1 word2 qzxvkj word3 word4")]
+    docs += [(200 + k, "rarely") for k in range(7)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(2)
+    for held in (200_000, 0):  # shares held by the tasks, and joined
+        rows = {r.doc_id: r.log_likelihood for r in pseudo_likelihood(df, held=held).collect()}
+        assert abs(rows[100] - rows[101] - np.log(8)) < 1e-3
+
+
 def test_pseudo_likelihood_of_odd_rows(spark):
     rows = pseudo_likelihood(odd_documents(spark)).collect()
     assert len(rows) == 9
