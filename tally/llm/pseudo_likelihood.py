@@ -112,12 +112,10 @@ class WindowNetwork:
         inner = by_member @ p["members"]
         out.part["given"][:] = chosen.T @ inner
         back = (inner + by_group @ p["groups"]) * (1 - hidden * hidden)
-        for k in range(len(WINDOW)):
-            seen = context[:, k]
-            out.part["places"][k] = (back * p["words"][seen]).sum(axis=0)
-            grads = back * p["places"][k]
-            out.part["words"][:] += np.stack([np.bincount(seen, weights=grads[:, d], minlength=PARTS["words"])
-                                              for d in range(DIM)], axis=1)
+        out.part["places"][:] = (back[:, None] * p["words"][context]).sum(axis=0)
+        cells = context[:, :, None] * DIM + np.arange(DIM)
+        out.part["words"].ravel()[:] = np.bincount(cells.ravel(), weights=(back[:, None] * p["places"]).ravel(),
+                                                   minlength=PARTS["words"] * DIM)
         return out.matrix / len(words)
 
 
@@ -133,9 +131,11 @@ def windows(ids: np.ndarray) -> np.ndarray:
     return np.stack([padded[2 + k:2 + k + len(ids)] for k in WINDOW], axis=1)
 
 
-def train_network(docs: DataFrame, vocabulary: dict[str, int], rounds: int = 2, every: int = 8, batch: int = 512,
+def train_network(docs: DataFrame, vocabulary: dict[str, int], rounds: int = 2, every: int = 2, batch: int = 512,
                   rate: float = 0.02) -> WindowNetwork:
-    """Train on every ``every``-th word of all ``docs`` (text), a fixed share at any size.
+    """Train on every ``every``-th word of all ``docs`` (text) in each round.
+
+    Every round starts at another word, so ``every`` rounds or more leave no word out.
 
     The averages of a round are formed by Spark, one row per parameter row and
     task, so the driver receives a single matrix however many tasks there are.
@@ -196,14 +196,14 @@ def common_words(counts: DataFrame, held: int) -> DataFrame:
     return counts.where(F.lit(False) if least is None else step >= least)
 
 
-def pseudo_likelihood(docs: DataFrame, rounds: int = 2, every: int = 8, held: int = 200_000) -> DataFrame:
+def pseudo_likelihood(docs: DataFrame, rounds: int = 2, every: int = 2, held: int = 200_000) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) for every row of ``docs`` (doc_id, text).
 
     log_likelihood sums the log-probabilities of all words given their
     neighbours; the mean makes documents of different length comparable, and
     low values mark text unlike the rest. Null texts and texts without words
     have 0 words, a sum of 0 and a null mean. Training makes ``rounds`` passes,
-    each over one in ``every`` words of all documents.
+    each over one in ``every`` words of all documents, together over every word.
 
     Tasks hold the shares of at most ``held`` common words. Rarer words are
     joined with their counts; none of them is frequent enough to fill a task.

@@ -88,6 +88,13 @@ def test_order_of_words_matters_to_the_score(spark):
     assert min(rows[i] for i in range(200)) > max(rows[1000 + i] for i in range(10)) + 0.5
 
 
+def test_training_covers_every_word(spark):
+    # Lines of eight words: every place of a line is learned, not only some. Guessing among eight gives -2.1.
+    line = "one two three four five six seven eight "
+    df = spark.createDataFrame([(k, line * 100) for k in range(400)], "doc_id long, text string").repartition(2)
+    assert min(r.mean_log_likelihood for r in pseudo_likelihood(df).collect()) > -1
+
+
 def test_every_rare_word_has_its_own_probability(spark):
     # Made-up words of one length, all outside the network's vocabulary.
     common = " ".join(f"word{k}" for k in range(WORDS))
