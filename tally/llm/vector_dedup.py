@@ -1,7 +1,8 @@
 """Near-duplicate vectors by range search in flat, robust-pruned proximity graphs.
 
-Vectors go to their nearest few of a set of centres, so cluster shards overlap
-and close vectors meet in at least one. A shard's graph is built cluster by
+Every vector lies in the cell of its nearest centre and is searched for in the
+cells of its nearest few. How many that takes grows with the number of cells, so
+it is measured on some vectors against the whole table. A cell's graph is built cluster by
 cluster, again with overlap: every vector links to a few close ones that robust
 pruning keeps apart in direction, and to some distant ones; a vector's adjacency
 lists from all its clusters are united. Searches start at the clusters' medoids,
@@ -12,6 +13,8 @@ queries widens the walk until it finds nearly all links.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -92,16 +95,16 @@ class ProximityGraph:
         shift = np.repeat(self.starts[nodes] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
         return np.repeat(owners, sizes), self.tails[np.arange(len(shift)) + shift]
 
-    def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query place, found row) with a cosine of at least ``least``, for rows ``queries`` of the graph."""
-        n, asked = len(self.units), self.units[queries]
-        score = np.full((len(queries), n), -np.inf, np.float32)  # of visited vectors; -inf: not visited
+    def within(self, asked: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """(query, found row) with a cosine of at least ``least`` to the unit vectors ``asked``."""
+        n = len(self.units)
+        score = np.full((len(asked), n), -np.inf, np.float32)  # of visited vectors; -inf: not visited
         score[:, self.medoids] = asked @ self.units[self.medoids].T
         expanded = np.zeros(score.shape, bool)
-        owners = np.arange(len(queries))
+        owners = np.arange(len(asked))
         best = np.argsort(-score[:, self.medoids], axis=1)[:, :beam]
         owner, node = np.repeat(owners, best.shape[1]), self.medoids[best].ravel()
-        worst = np.full(len(queries), -np.inf, np.float32)
+        worst = np.full(len(asked), -np.inf, np.float32)
         kept_owner, kept_node = owner, node
         while len(owner):
             expanded[owner, node] = True
@@ -121,32 +124,93 @@ class ProximityGraph:
             kept_owner, kept_node, place = kept_owner[stay], kept_node[stay], place[stay]
             todo = ~expanded[kept_owner, kept_node]
             owner, node = kept_owner[todo], kept_node[todo]
-        close = (score[kept_owner, kept_node] >= least - 1e-4) & (kept_node != queries[kept_owner])
+        close = score[kept_owner, kept_node] >= least - 1e-4
         return kept_owner[close], kept_node[close]
 
 
-def shard_links(units: np.ndarray, least: float, recall: float = 0.98, audited: int = 64, rows: int = 128):
-    """Yield verified index pairs (a, b), each ordered pair once, of a shard's unit vectors.
+def shard_links(units: np.ndarray, least: float, asked: np.ndarray | None = None, own: np.ndarray | None = None,
+                recall: float = 0.98, audited: int = 64, rows: int = 128):
+    """Yield verified pairs (query, row), each once, of unit vectors ``asked`` and ``units``.
 
-    ``audited`` queries are compared with every vector first; while the graph
-    finds less than a share ``recall`` of their links, the beam is doubled.
+    ``own`` has the row of each query that is itself in ``units``, else -1; by
+    default all rows are queries. ``audited`` queries are compared with every
+    vector first; while the graph finds less than a share ``recall`` of their
+    links, the beam is doubled.
     """
+    if asked is None or own is None:
+        asked, own = units, np.arange(len(units))
     graph = ProximityGraph(units)
-    sample = np.unique(np.linspace(0, len(units) - 1, min(audited, len(units))).astype(int))
-    truth = int((units[sample] @ units.T >= least).sum()) - len(sample)
+    sample = np.unique(np.linspace(0, len(asked) - 1, min(audited, len(asked))).astype(int))
+    truth = int((asked[sample] @ units.T >= least).sum())
     beam = 8
-    while beam < len(units) and len(graph.within(sample, least, beam)[0]) < recall * truth:
+    while beam < len(units) and len(graph.within(asked[sample], least, beam)[0]) < recall * truth:
         beam *= 2
-    for at in range(0, len(units), rows):
-        queries = np.arange(at, min(at + rows, len(units)))
-        owner, found = graph.within(queries, least, beam)
-        exact = np.concatenate([np.einsum("ij,ij->i", units[queries[owner[k:k + 65_536]]], units[found[k:k + 65_536]])
-                                for k in range(0, max(1, len(owner)), 65_536)])
-        yield queries[owner[exact >= least]], found[exact >= least]
+    for at in range(0, len(asked), rows):
+        query, found = graph.within(asked[at:at + rows], least, beam)
+        query = query + at
+        exact = np.concatenate([np.einsum("ij,ij->i", asked[query[k:k + 65_536]], units[found[k:k + 65_536]])
+                                for k in range(0, max(1, len(query)), 65_536)])
+        linked = (exact >= least) & (own[query] != found)
+        yield query[linked], found[linked]
+
+
+def unit_vectors(embeddings: pd.Series) -> np.ndarray:
+    """Embeddings of one length as rows of length 1."""
+    found = np.stack(embeddings.to_numpy())
+    found = found / np.abs(found).max(axis=1, keepdims=True)  # squares of very large or small numbers stay finite
+    return found / np.sqrt((found * found).sum(axis=1, keepdims=True))
+
+
+def cells_to_search(groups: DataFrame, centres: np.ndarray, nodes: np.ndarray, asked: np.ndarray, least: float,
+                    recall: float = 0.96) -> int:
+    """How many of its nearest cells a vector must be searched for in to find a share ``recall`` of its links.
+
+    The unit vectors ``asked`` (with their ``nodes``) are compared with all of
+    ``groups`` (node, embedding); each that has links counts alike. The farthest
+    links are the first to be lost and may be few among them, so partners at a
+    cosine of just ``least`` are made up as well, and must be found as often.
+    """
+    if len(centres) == 1 or not len(asked):
+        return len(centres)
+    ranks = np.argsort(np.argsort(-(asked @ centres.T), axis=1, kind="stable"), axis=1)
 
+    def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(ranks.shape, np.int64)  # links of each query by the rank of the cell they lie in
+        for batch in batches:
+            batch = batch[batch["embedding"].map(len) == centres.shape[1]]
+            for at in range(0, len(batch), 4096):
+                units = unit_vectors(batch["embedding"].iloc[at:at + 4096])
+                row, query = np.nonzero(units @ asked.T >= least)
+                other = batch["node"].to_numpy()[at:at + 4096][row] != nodes[query]
+                row, query = row[other], query[other]
+                home = (units @ centres.T).argmax(axis=1)
+                np.add.at(counts, (query, ranks[query, home[row]]), 1)
+        query, rank = np.nonzero(counts)
+        yield pd.DataFrame({"query": query, "rank": rank, "n": counts[query, rank]})
 
-def vector_components(vectors: DataFrame, least: float = 0.9, shard_rows: int = 4096, overlap: int = 3,
-                      max_centres: int = 4096) -> DataFrame:
+    found = groups.select("node", "embedding").mapInPandas(met, "query int, rank int, n long").groupBy("query", "rank").agg(F.sum("n").alias("n")).collect()
+    links = np.zeros(ranks.shape)
+    for query, rank, n in found:
+        links[query, rank] = n
+    links = links[links.any(axis=1)]
+    rng = np.random.default_rng(len(asked))
+    aside = rng.permutation(asked) - rng.permutation(asked) + rng.normal(0, 1e-6, asked.shape)
+    aside -= (aside * asked).sum(axis=1, keepdims=True) * asked
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True) + 1e-300
+    partners = least * asked + (1 - least * least) ** 0.5 * aside
+    farthest = np.bincount(ranks[np.arange(len(asked)), (partners @ centres.T).argmax(axis=1)], minlength=len(centres))
+    shares = [farthest / len(asked)] + ([(links / links.sum(axis=1, keepdims=True)).mean(axis=0)] if len(links) else [])
+    return max(int((np.cumsum(x) < recall - 1e-9).sum()) + 1 for x in shares)
+
+
+def search_tasks(placed: DataFrame) -> DataFrame:
+    """Rows of ``placed`` (node, copies, embedding, cells), once in their own cell and once, as ``asked``, in each cell to search."""
+    own = placed.select("node", "copies", "embedding", F.lit(False).alias("asked"), F.col("cells")[0].alias("cell"))
+    return own.unionAll(placed.select("node", "copies", "embedding", F.lit(True), F.explode("cells")))
+
+
+def vector_components(vectors: DataFrame, least: float = 0.9, shard_rows: int = 4096, max_centres: int = 4096,
+                      audited: int = 512) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id long, embedding array).
 
     n_links counts the other vectors found with a cosine of at least ``least``;
@@ -161,43 +225,47 @@ def vector_components(vectors: DataFrame, least: float = 0.9, shard_rows: int =
               "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
     rows = stored(vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")), "vectors")
     groups = stored(rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "vector-groups")
-    wanted = min(max_centres, max(1, -(-groups.count() * overlap // shard_rows)))
-    centres = [np.array(r[0], float) for r in groups.orderBy(F.xxhash64("node"), "node").limit(wanted).select("embedding").collect()]
-    by_length = {d: [(k, c / np.linalg.norm(c)) for k, c in enumerate(centres) if len(c) == d] for d in {len(c) for c in centres}}
-
-    def units_of(embeddings: pd.Series) -> np.ndarray:
-        found = np.stack(embeddings.to_numpy())
-        found = found / np.abs(found).max(axis=1, keepdims=True)  # squares of very large or small numbers stay finite
-        return found / np.sqrt((found * found).sum(axis=1, keepdims=True))
+    wanted = min(max_centres, max(1, -(-groups.count() // shard_rows)))
+    drawn = groups.orderBy(F.xxhash64("node"), "node").limit(wanted + audited).select("node", "embedding").toPandas()
+    by_length = {}  # numbers and directions of the centres, and how many cells to search
+    for length in set(drawn["embedding"][:wanted].map(len)):
+        alike = drawn[drawn["embedding"].map(len) == length]
+        units, first = unit_vectors(alike["embedding"]), int((alike.index < wanted).sum())
+        by_length[length] = (alike.index[:first].to_numpy(), units[:first],
+                             cells_to_search(groups, units[:first], alike["node"].to_numpy()[first:], units[first:], least))
 
     @F.pandas_udf("array<int>")
-    def homes(embeddings: pd.Series) -> pd.Series:
+    def cells(embeddings: pd.Series) -> pd.Series:
         lengths, out = embeddings.map(len), pd.Series([[]] * len(embeddings), index=embeddings.index, dtype=object)
         for length, own in embeddings.groupby(lengths):
-            numbers, directions = zip(*by_length.get(length, [(-length, np.ones(length))]), strict=True)
-            near = np.argsort(-(units_of(own) @ np.stack(directions).T), axis=1, kind="stable")[:, :overlap]
-            out.loc[own.index] = pd.Series(list(np.sort(np.array(numbers)[near], axis=1)), index=own.index)
+            numbers, directions, searched = by_length.get(length, (np.array([-length]), np.ones((1, length)), 1))
+            near = np.argsort(-(unit_vectors(own) @ directions.T), axis=1, kind="stable")[:, :searched]
+            out.loc[own.index] = pd.Series(list(numbers[near]), index=own.index)
         return out
 
-    def searched(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("node", ignore_index=True)
-        nodes, copies, number = shard["node"].to_numpy(), shard["copies"].to_numpy(), shard["shard"].iloc[0]
-        home = np.stack(shard["homes"].to_numpy())
-        links, labels = np.zeros(len(shard), np.int64), np.arange(len(shard))
-        for a, b in shard_links(units_of(shard["embedding"]), least):
-            merge_labels(labels, a, b)
-            # A pair that shares several shards counts in the first of them.
-            common = (home[a][:, :, None] == home[b][:, None, :]).any(axis=2)
-            first = home[a, common.argmax(axis=1)] == number
-            links += np.bincount(a[first], weights=copies[b[first]], minlength=len(shard)).astype(np.int64)
-        return pd.DataFrame({"node": nodes, "links": links, "root": nodes[labels]})
-
-    found = stored(groups.withColumn("homes", homes("embedding")).withColumn("shard", F.explode("homes"))
-                   .groupBy("shard").applyInPandas(searched, "node long, links long, root long"), "vector-links")
+    def searched(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("node", ignore_index=True)
+        held, asked = rows[~rows["asked"]], rows[rows["asked"]]
+        if not len(held) or not len(asked):
+            return pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
+        nodes, copies, queries = held["node"].to_numpy(), held["copies"].to_numpy(), asked["node"].to_numpy()
+        own = np.minimum(np.searchsorted(nodes, queries), len(nodes) - 1)
+        own = np.where(nodes[own] == queries, own, -1)
+        place = np.where(own >= 0, own, len(nodes) + np.arange(len(queries)))  # one label for a vector on both sides
+        every = np.concatenate([nodes, queries])
+        links, labels = np.zeros(len(every), np.int64), np.arange(len(every))
+        for a, b in shard_links(unit_vectors(held["embedding"]), least, unit_vectors(asked["embedding"]), own):
+            merge_labels(labels, place[a], b)
+            links += np.bincount(place[a], weights=copies[b], minlength=len(every)).astype(np.int64)
+        told = (links > 0) | (labels != np.arange(len(every)))
+        return pd.DataFrame({"node": every[told], "links": links[told], "root": every[labels[told]]})
+
+    placed = stored(groups.withColumn("cells", cells("embedding")), "vector-cells")
+    found = stored(search_tasks(placed).groupBy("cell").applyInPandas(searched, "node long, links long, root long"), "vector-links")
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     summed = found.groupBy("node").agg(F.sum("links").alias("links"))
-    by_vector = (groups.join(summed, "node").join(components, "node", "left")
-                 .select("embedding", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component")))
+    by_vector = (groups.join(summed, "node", "left").join(components, "node", "left")
+                 .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component")))
     own = F.when(F.expr(usable), F.col("embedding"))
     return (rows.withColumn("embedding", own).join(by_vector, "embedding", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),

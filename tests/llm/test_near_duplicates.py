@@ -125,3 +125,16 @@ def test_vector_job_over_many_shards_and_odd_rows(spark):
         assert (rows[i].n_links, rows[i].component_id, rows[i].kept) == (0, i, True)
     assert (rows[2006].n_links, rows[2006].component_id) == (1, 2005)
     assert vector_components(df.limit(0)).count() == 0
+
+
+def test_far_links_are_found_among_many_cells(spark):
+    # Pairs at a cosine of just over 0.9, in as many cells as a large table has.
+    rng = np.random.default_rng(8)
+    first, aside = rng.normal(size=(2, 3000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([first, 0.901 * first + (1 - 0.901 ** 2) ** 0.5 * aside])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = vector_components(df, 0.9, shard_rows=15).collect()
+    assert sum(r.n_links for r in rows) >= 0.95 * len(vectors)
