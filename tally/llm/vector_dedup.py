@@ -123,7 +123,7 @@ class ProximityGraph:
             stay = (place < beam) | (value >= least - 1e-4)
             kept_owner, kept_node, place = kept_owner[stay], kept_node[stay], place[stay]
             todo = ~expanded[kept_owner, kept_node]
-            owner, node = kept_owner[todo], kept_node[todo]
+            owner, node = kept_owner[todo][:65_536], kept_node[todo][:65_536]  # the rest waits, so memory is bounded
         close = score[kept_owner, kept_node] >= least - 1e-4
         return kept_owner[close], kept_node[close]
 
@@ -133,21 +133,32 @@ def shard_links(units: np.ndarray, least: float, asked: np.ndarray | None = None
     """Yield verified pairs (query, row), each once, of unit vectors ``asked`` and ``units``.
 
     ``own`` has the row of each query that is itself in ``units``, else -1; by
-    default all rows are queries. ``audited`` queries are compared with every
-    vector first; while the graph finds less than a share ``recall`` of their
-    links, the beam is doubled.
+    default all rows are queries. Where much of ``units`` is in range, a walk has
+    nothing to save, and such queries are compared with every vector. Of the
+    others, ``audited`` are compared first; while the graph finds less than a
+    share ``recall`` of their links, the beam is doubled.
     """
     if asked is None or own is None:
         asked, own = units, np.arange(len(units))
+    some = units[np.linspace(0, len(units) - 1, min(64, len(units))).astype(int)]
+    crowded = (asked @ some.T >= least).mean(axis=1) > 1 / 16
+    direct, walked = np.flatnonzero(crowded), np.flatnonzero(~crowded)
+    for at in range(0, len(direct), rows):
+        query, found = np.nonzero(asked[direct[at:at + rows]] @ units.T >= least)
+        query = direct[at + query]
+        other = own[query] != found
+        yield query[other], found[other]
+    if not len(walked):
+        return
     graph = ProximityGraph(units)
-    sample = np.unique(np.linspace(0, len(asked) - 1, min(audited, len(asked))).astype(int))
+    sample = walked[np.unique(np.linspace(0, len(walked) - 1, min(audited, len(walked))).astype(int))]
     truth = int((asked[sample] @ units.T >= least).sum())
     beam = 8
     while beam < len(units) and len(graph.within(asked[sample], least, beam)[0]) < recall * truth:
         beam *= 2
-    for at in range(0, len(asked), rows):
-        query, found = graph.within(asked[at:at + rows], least, beam)
-        query = query + at
+    for at in range(0, len(walked), rows):
+        query, found = graph.within(asked[walked[at:at + rows]], least, beam)
+        query = walked[at + query]
         exact = np.concatenate([np.einsum("ij,ij->i", asked[query[k:k + 65_536]], units[found[k:k + 65_536]])
                                 for k in range(0, max(1, len(query)), 65_536)])
         linked = (exact >= least) & (own[query] != found)
@@ -203,14 +214,30 @@ def cells_to_search(groups: DataFrame, centres: np.ndarray, nodes: np.ndarray, a
     return max(int((np.cumsum(x) < recall - 1e-9).sum()) + 1 for x in shares)
 
 
-def search_tasks(placed: DataFrame) -> DataFrame:
-    """Rows of ``placed`` (node, copies, embedding, cells), once in their own cell and once, as ``asked``, in each cell to search."""
-    own = placed.select("node", "copies", "embedding", F.lit(False).alias("asked"), F.col("cells")[0].alias("cell"))
-    return own.unionAll(placed.select("node", "copies", "embedding", F.lit(True), F.explode("cells")))
+def search_tasks(placed: DataFrame, most: int) -> DataFrame:
+    """Rows of ``placed`` (node, copies, embedding, cells) dealt to tasks (cell, held_part, asked_part).
+
+    A vector is held by its own cell and ``asked`` in each cell to search. Both
+    sides of a cell are cut into parts of about ``most`` rows at most, and every
+    part of one side meets every part of the other in a task of its own.
+    """
+    sides = placed.select(F.col("cells")[0].alias("cell"), F.lit(1).alias("held"), F.lit(0).alias("asked")).unionAll(
+        placed.select(F.explode("cells"), F.lit(0), F.lit(1)))
+    parts = F.broadcast(sides.groupBy("cell").agg(*[F.ceil(F.sum(side) / most).cast("int").alias(f"{side}_parts") for side in ("held", "asked")])
+                        .where("held_parts > 0"))  # one row per cell
+
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return rows.join(parts, "cell").select(
+            "node", "copies", "embedding", F.lit(side == "asked").alias("asked"), "cell",
+            F.pmod(F.xxhash64("node"), f"{side}_parts").cast("int").alias(f"{side}_part"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"))
+
+    return dealt(placed.withColumn("cell", F.col("cells")[0]), "held", "asked").unionByName(
+        dealt(placed.withColumn("cell", F.explode("cells")), "asked", "held"))
 
 
 def vector_components(vectors: DataFrame, least: float = 0.9, shard_rows: int = 4096, max_centres: int = 4096,
-                      audited: int = 512) -> DataFrame:
+                      audited: int = 512, task_rows: int = 16_384) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id long, embedding array).
 
     n_links counts the other vectors found with a cosine of at least ``least``;
@@ -261,7 +288,8 @@ def vector_components(vectors: DataFrame, least: float = 0.9, shard_rows: int =
         return pd.DataFrame({"node": every[told], "links": links[told], "root": every[labels[told]]})
 
     placed = stored(groups.withColumn("cells", cells("embedding")), "vector-cells")
-    found = stored(search_tasks(placed).groupBy("cell").applyInPandas(searched, "node long, links long, root long"), "vector-links")
+    found = stored(search_tasks(placed, task_rows).groupBy("cell", "held_part", "asked_part")
+                   .applyInPandas(searched, "node long, links long, root long"), "vector-links")
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     summed = found.groupBy("node").agg(F.sum("links").alias("links"))
     by_vector = (groups.join(summed, "node", "left").join(components, "node", "left")

@@ -4,11 +4,12 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from tally.llm import jobs
 from tally.llm.components import connected_components
 from tally.llm.simhash import close_links, close_pairs, fingerprint, simhash_components
-from tally.llm.vector_dedup import shard_links, vector_components
+from tally.llm.vector_dedup import search_tasks, shard_links, vector_components
 from tests.llm.corpora import no_documents, odd_documents, roots
 
 
@@ -138,3 +139,14 @@ def test_far_links_are_found_among_many_cells(spark):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     rows = vector_components(df, 0.9, shard_rows=15).collect()
     assert sum(r.n_links for r in rows) >= 0.95 * len(vectors)
+
+
+def test_a_crowded_cell_is_cut_into_bounded_tasks(spark):
+    # Distinct near copies of one vector, which all lie in the same cell.
+    placed = spark.range(3000).selectExpr("id AS node", "1L AS copies", "array(1.0D, id / 1e6D) AS embedding", "array(0, 1) AS cells")
+    tasks = search_tasks(placed, 500).groupBy("cell", "held_part", "asked_part").agg(
+        F.count_if("asked").alias("asked"), F.count_if(~F.col("asked")).alias("held")).collect()
+    assert len(tasks) == 36 and max(max(t.asked, t.held) for t in tasks) < 700
+    assert sum(t.asked * t.held for t in tasks) == 3000 ** 2  # every pair meets once
+    rows = vector_components(placed.select(F.col("node").alias("vec_id"), "embedding"), 0.9, task_rows=1000).collect()
+    assert {(r.n_links, r.component_id) for r in rows} == {(2999, 0)}
