@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.common import Memo
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 18
 SIZES = (3, 4, 5)
 WORD = re.compile(r"\w+")
 #: An average over hundreds of words is small; this brings the features near one.
@@ -66,14 +66,21 @@ class ToxicityModel:
 
 
 def fit(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dim: int = 4,
-        steps: int = 1000, batch: int = 64, rate: float = 0.015, seen_in: float = 0.01, seed: int = 7) -> ToxicityModel:
+        steps: int = 1000, batch: int = 64, rate: float = 0.015, seen_in: float = 0.01,
+        toxic_in: int = 4, telling: float = 10.0, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax together with Adam on the cross entropy.
 
-    Table rows that fewer than a share ``seen_in`` of the documents use stay
-    zero: they could only learn single documents by heart.
+    Table rows are trained if a share ``seen_in`` of the documents uses them, or
+    if at least ``toxic_in`` toxic ones do, ``telling`` times as often as clean
+    ones. So the toxic words of a language with few
+    documents among many others are learned too. All other rows stay zero: they
+    could only learn single documents by heart.
     """
     used = np.bincount(np.concatenate([rows for rows, _ in docs]), minlength=BUCKETS)
-    steady = np.flatnonzero(used >= max(2, seen_in * len(docs)))
+    toxic = np.bincount(np.concatenate([np.zeros(0, int)] + [docs[i][0] for i in np.flatnonzero(labels)]), minlength=BUCKETS)
+    # Shares of the toxic and of the clean documents, multiplied out.
+    often = toxic * (labels == 0).sum() >= telling * (used - toxic) * (labels == 1).sum()
+    steady = np.flatnonzero((used >= max(2, seen_in * len(docs))) | (toxic >= toxic_in) & often)
     place = np.full(BUCKETS, -1)
     place[steady] = np.arange(len(steady))
     docs = [(place[rows][place[rows] >= 0], shares[place[rows] >= 0]) for rows, shares in docs]
@@ -87,15 +94,18 @@ def fit(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dim: int
         order = rng.permutation(len(docs))
         for at in range(0, min(len(order), (steps - step) * batch), batch):
             chosen = order[at:at + batch]
-            averages = np.zeros((len(chosen), len(steady)), np.float32)
-            for k, i in enumerate(chosen):
-                averages[k, docs[i][0]] = GAIN * docs[i][1]
+            rows = np.concatenate([docs[i][0] for i in chosen])
+            shares = GAIN * np.concatenate([docs[i][1] for i in chosen])
+            owner = np.repeat(np.arange(len(chosen)), [len(docs[i][0]) for i in chosen])
             table, weights, bias = params
-            hidden = averages @ table
+            hidden = np.stack([np.bincount(owner, weights=shares * table[rows, d], minlength=len(chosen))
+                               for d in range(dim)], axis=1).astype(np.float32)
             logits = hidden @ weights + bias
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
             error = (odds / odds.sum(axis=1, keepdims=True) - onehot[chosen]) / len(chosen)
-            grads = [averages.T @ (error @ weights.T), hidden.T @ error, error.sum(axis=0)]
+            back = error @ weights.T
+            grads = [np.stack([np.bincount(rows, weights=shares * back[owner, d], minlength=len(steady))
+                               for d in range(dim)], axis=1).astype(np.float32), hidden.T @ error, error.sum(axis=0)]
             step += 1
             for p, g, m, v in zip(params, grads, first, second, strict=True):
                 m += 0.1 * (g - m)

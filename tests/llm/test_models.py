@@ -41,6 +41,19 @@ def test_toxicity_knows_misspellings_and_odd_rows(spark):
     assert {r[0] for r in asked.select(blank("text")).collect()} == {0.5}
 
 
+def test_toxic_words_of_a_rare_language_are_learned(spark):
+    # Insults are made up for this test; eight in a thousand documents are German.
+    english = ["you are a rotten blockhead today", "what a lovely walk in the park"]
+    german = ["du bist ein elender dummkopf heute", "das ist ein sonniger tag heute"]
+    texts = [english[i % 2] for i in range(2000)] + [german[i % 2] for i in range(16)]
+    docs = spark.createDataFrame([(i, f"{t} {i}") for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(len(texts))], "doc_id long, toxic int")
+    score = toxicity_score(train_toxicity(docs, labels))
+    asked = spark.createDataFrame([("elender dummkopf",), ("sonniger tag",)], "text string")
+    toxic, clean = (r[0] for r in asked.select(score("text")).collect())
+    assert toxic > clean + 0.1
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     truth = dict(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang").collect())
     rows = [r for r in jobs.document_languages(spark, sf_dir).collect() if r.held_out]
