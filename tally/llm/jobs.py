@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bpe, chat, language, metric_tree, packing, pseudo_likelihood, simhash, token_files, toxicity, vector_dedup
+from tally.llm import (bpe, chat, fill_middle, language, metric_tree, packing, pseudo_likelihood, quality_rules, simhash, token_files,
+                       toxicity, vector_dedup, whitening)
 from tally.llm.common import crc_of_id, tokenizer_file
 from tally.llm.library_tokens import encoder
 from tally.session import work_dir
@@ -22,6 +23,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: Documents with at least this probability of the toxic label count as toxic.
 TOXIC_FROM = 0.7
+#: An embedding is there, and all its components are finite numbers.
+WHOLE_VECTOR = ("embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND "
+                "abs(x) < double('infinity'))")
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,10 +88,8 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best partners of every fiftieth vector by inner product, on components in steps of 1/256."""
-    whole = ("embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND "
-             "abs(x) < double('infinity'))")
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
-    vectors = corpus_table(spark, tables_dir, "embeddings").where(whole).select("vec_id", steps.alias("vector"))
+    vectors = corpus_table(spark, tables_dir, "embeddings").where(WHOLE_VECTOR).select("vec_id", steps.alias("vector"))
     return metric_tree.nearest_by_product(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
@@ -123,3 +125,36 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation rendered once for each participant as the assistant."""
     return chat.rotate_perspectives(corpus_table(spark, tables_dir, "conversations"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components, one row per component.
+
+    Components are in steps of 1/64 around a million, so all sums are exact.
+    ``deviation`` is an embedding's squared distance from the mean times the
+    square of the number of distinct ones; it is null where a long can't hold it.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long") + 1_000_000)
+    vectors = corpus_table(spark, tables_dir, "embeddings").where(WHOLE_VECTOR).select("vec_id", steps.alias("vector"))
+    apart = F.zip_with("vector", "sums", lambda x, s: F.try_subtract(F.try_multiply(F.col("count"), x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    found = whitening.whiten(vectors, components=16).withColumn("deviation", deviation)
+    return found.select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "count", "deviation", "explained",
+                        "identity_error").select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.col("count").alias("n"), "deviation", "whitened",
+        F.get("explained", "at").alias("explained"), "identity_error")
+
+
+def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, with digests of the result and of the text restored from it."""
+    made = fill_middle.fill_in_middle(corpus_table(spark, tables_dir, "documents"), seed=1)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(fill_middle.original_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    found = quality_rules.judge(corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.exists("quality.broken", lambda name: name.isin(*quality_rules.BASE))
+    return found.select("doc_id", "quality.measures.*", base.alias("base_failed"), "quality.kept", "quality.broken")
