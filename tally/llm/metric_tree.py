@@ -128,8 +128,9 @@ def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 5, shard
     blocks = max(1, -(-queries.count() // block_rows))
 
     def dealt(df: DataFrame, parts: int, own: str, other_parts: int, other: str) -> DataFrame:
+        # Both sides' keys have one type: equal numbers of different types hash apart and never meet.
         return (df.withColumn("length", F.size("vector"))
-                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))))
 
     def searched(candidates: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:

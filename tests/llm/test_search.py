@@ -1,6 +1,7 @@
 """Exact top-k search against brute force."""
 
 import numpy as np
+import pytest
 
 from tally.llm import jobs
 from tally.llm.metric_tree import MetricTree, nearest_by_product
@@ -41,7 +42,19 @@ def test_odd_rows(spark):
     assert nearest_by_product(df.limit(0), df.limit(0), k=5).count() == 0
 
 
-def test_shards_and_blocks_change_nothing(spark, sf_dir):
+@pytest.fixture
+def many_partitions(spark):
+    """Shuffles keep all their partitions, as on large tables."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_shards_and_blocks_change_nothing(spark, sf_dir, many_partitions):
     table = spark.read.parquet(f"{sf_dir}/embeddings.parquet").orderBy("vec_id").collect()
     ids = np.array([r.vec_id for r in table])
     vectors = np.floor(np.array([r.embedding for r in table], np.float64) * 256).astype(int)
