@@ -92,8 +92,13 @@ class MetricTree:
             _, _, product, node = heapq.heappop(queue)
             if node.rows is not None:
                 rows = node.rows[product + length * node.apart + self.slack >= floor]
-                for score, found in zip((self.vectors[rows] @ query).tolist(), self.ids[rows].tolist(), strict=True):
-                    if found != own_id and (len(best) < k or (score, -found) > best[0]):
+                rows = rows[self.ids[rows] != own_id] if own_id is not None else rows
+                scores = self.vectors[rows] @ query
+                if len(rows) > k:  # a page gives at most its own k best and their ties
+                    high = scores >= max(floor, np.partition(scores, -k)[-k])
+                    rows, scores = rows[high], scores[high]
+                for score, found in zip(scores.tolist(), self.ids[rows].tolist(), strict=True):
+                    if len(best) < k or (score, -found) > best[0]:
                         (heapq.heappush if len(best) < k else heapq.heapreplace)(best, (int(score), -found))
                 if len(best) == k:
                     floor = best[0][0]
@@ -109,7 +114,7 @@ class MetricTree:
 
 
 def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 5, shard_rows: int = 8192,
-                       block_rows: int = 4096) -> DataFrame:
+                       block_rows: int = 4096, page_rows: int = 1024) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k highest integer inner products.
 
     Both frames: vec_id long, vector array<long>. A query is not compared with
@@ -136,7 +141,7 @@ def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 5, shard
     def searched(candidates: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(candidates) and len(asked):
-            tree = MetricTree(candidates["vec_id"].to_numpy(np.int64), np.stack(candidates["vector"]))
+            tree = MetricTree(candidates["vec_id"].to_numpy(np.int64), np.stack(candidates["vector"]), page=page_rows)
             for query, vector in zip(asked["vec_id"], asked["vector"], strict=True):
                 rows += [(query, vec_id, score) for score, vec_id in tree.search(vector, k, query)]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
