@@ -55,6 +55,8 @@ class PostingRules:
     check_keys       -- refuse keys already stored or claimed by an earlier command
     check_tx_ids     -- refuse transaction ids already stored or earlier accepted
     require_counterparty -- a transfer needs a dest and a hold a suspense account
+    require_held_line -- a settlement needs the hold's line on its suspense account;
+                         without the rule such a hold settles and moves nothing
     exempt_ids       -- accounts exempt from the overdraft check
     """
     kinds: tuple[str, ...] = tuple(KNOWN_KINDS)
@@ -63,6 +65,7 @@ class PostingRules:
     check_keys: bool = True
     check_tx_ids: bool = True
     require_counterparty: bool = True
+    require_held_line: bool = False
     exempt_ids: tuple[str, ...] = (GATEWAY_ID,)
 
 
@@ -330,8 +333,10 @@ def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None,
            .join(tx_first, "tx_id", "left")
            .join(res_first, "tx_id", "left")
            .withColumn("r_susp", F.coalesce("stored_susp", "creator.suspense_id"))
-           .withColumn("r_held", F.coalesce("stored_held", "creator.amount"))
            .withColumn("r_src", F.coalesce("stored_src", "creator.source_id"))
+           # A failed hold goes back whole or not at all: without its source line it moves nothing.
+           .withColumn("r_held", F.when((F.col("kind") != FAIL) | F.col("r_src").isNotNull(),
+                                        F.coalesce("stored_held", "creator.amount")))
            .withColumn("r_key", F.coalesce("stored_key", "creator.idempotency_key")))
 
     key_dup = F.col("key_stored") | F.coalesce(F.col("key_first") < seq, F.lit(False))
@@ -384,7 +389,8 @@ def _round(cur: DataFrame, rules: PostingRules, fee_account: str | None,
               .when(F.col("is_post") & F.col("_tx_dup"), F.lit("DUPLICATE_TX_ID"))
               .when(F.col("is_res") & ~known, F.lit("UNKNOWN_TX"))
               .when(F.col("is_res") & not_pending, F.lit("NOT_PENDING"))
-              .when((kind == SETTLE) & F.col("dest_id").isNull(), F.lit("MISSING_ACCOUNT")))
+              .when((kind == SETTLE) & (F.col("dest_id").isNull() | (F.lit(rules.require_held_line) & F.col("r_held").isNull())),
+                    F.lit("MISSING_ACCOUNT")))
     status_after = (F.when(kind == TRANSFER, F.lit(SETTLED)).when(kind == HOLD, F.lit(PENDING))
                     .when(kind == SETTLE, F.lit(SETTLED)).when(kind == FAIL, F.lit(FAILED)))
     decided = (cur.withColumn("prev_accepted", F.col("accepted"))
@@ -453,7 +459,7 @@ def _legs(cur: DataFrame, fee_account: str | None) -> DataFrame:
             .select("seq", "tx_id", F.col("l.leg").cast("int").alias("leg"),
                     F.col("l.account_id").alias("account_id"), F.col("l.amount").alias("amount"),
                     "created_at")
-            # A stored hold that lost its suspense line has nothing left to move.
+            # A stored hold that lost its lines has nothing left to move.
             .where(F.col("account_id").isNotNull() & F.col("amount").isNotNull()))
 
 
@@ -522,7 +528,8 @@ def transition_status(txs: DataFrame, cmds: DataFrame) -> DataFrame:
     """
     res = cmds.where(F.col("kind").isin(SETTLE, FAIL)).groupBy(F.col("tx_id").alias("id")).agg(
         F.min_by(F.struct("seq", "kind"), F.col("seq")).alias("first"))
-    stored = _latest_status(txs).select(F.col("tx_id").alias("id"),
+    # Only named transactions are grouped, not the whole table.
+    stored = _latest_status(txs.join(res, "id", "left_semi")).select(F.col("tx_id").alias("id"),
                                         F.col("stored.status").alias("status_before"))
     j = stored.join(res, "id", "inner")
     pending = F.col("status_before") == PENDING
@@ -540,7 +547,8 @@ def replay_response(cmds: DataFrame, keys: DataFrame, txs: DataFrame) -> DataFra
     """
     posts = cmds.where(F.col("kind").isin(TRANSFER, HOLD))
     k = keys.select(F.col("key_value").alias("idempotency_key"), F.col("status").alias("key_status"))
-    orig = (txs.where(F.col("idempotency_key").isNotNull()).groupBy("idempotency_key")
+    used = posts.select("idempotency_key").distinct()
+    orig = (txs.join(used, "idempotency_key", "left_semi").groupBy("idempotency_key")
             .agg(F.min_by(F.struct("id", "status"), F.struct("created_at", "id")).alias("o")))
     return (posts.join(k, "idempotency_key", "inner").join(orig, "idempotency_key", "left")
             .select("seq", "idempotency_key", F.col("o.id").alias("original_tx_id"),

@@ -73,7 +73,7 @@ def post_transfer_with_fee(spark: SparkSession, tables_dir: str,
 
 def settle_hold(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Settle stored pending holds: the held amount moves from suspense to dest."""
-    result, _ = _run(spark, tables_dir, PostingRules(kinds=(SETTLE,)), out_dir)
+    result, _ = _run(spark, tables_dir, PostingRules(kinds=(SETTLE,), require_held_line=True), out_dir)
     return result.legs.select(*LEG_COLUMNS)
 
 

@@ -15,7 +15,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(f"{v:.9g}")  # digits, not places: sums in another order differ in the last digits of any size
     if isinstance(v, decimal.Decimal):
         return v.quantize(decimal.Decimal("0.0001"))
     if isinstance(v, pd.Timestamp):

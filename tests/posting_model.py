@@ -28,7 +28,7 @@ def load(tables_dir):
 
 
 def run(tables, kinds=KNOWN, unknown_kinds=False, use_fee=True, check_keys=True,
-        check_tx=True, require_counterparty=True):
+        check_tx=True, require_counterparty=True, require_held_line=False):
     """Return ({seq: decision dict}, [legs]) for the command log."""
     types = {}
     for a in tables["accounts"]:
@@ -107,16 +107,16 @@ def run(tables, kinds=KNOWN, unknown_kinds=False, use_fee=True, check_keys=True,
                 reason = "UNKNOWN_TX"
             elif st["status"] != "PENDING":
                 reason = "NOT_PENDING"
-            elif kind == "SETTLE" and c["dest_id"] is None:
+            elif kind == "SETTLE" and (c["dest_id"] is None or require_held_line and st["held"] is None):
                 reason = "MISSING_ACCOUNT"
             status = None
             if reason is None:
                 target = c["dest_id"] if kind == "SETTLE" else st["src"]
-                held = st["held"]
+                held = st["held"] if target is not None else None
                 if st["susp"] is not None and held is not None:
                     bal[st["susp"]] -= held
                     legs.append((seq, c["tx_id"], 0, st["susp"], -held))
-                if target is not None and held is not None:
+                if held is not None:
                     bal[target] += held
                     legs.append((seq, c["tx_id"], 1, target, held))
                 st["status"] = status = "SETTLED" if kind == "SETTLE" else "FAILED"

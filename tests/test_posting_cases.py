@@ -89,7 +89,7 @@ def test_settling_a_stored_hold_keeps_its_history(spark):
     lines = [(uid("l1"), "held", A, Decimal(-50), "VND", made), (uid("l2"), "held", S, Decimal(50), "VND", made)]
     cmds = [cmd(1, "SETTLE", "held", "k-held", dest=B), cmd(2, "SETTLE", "bare", "k-bare", dest=B)]
     result, d = run(spark, cmds, lines=lines, txs=txs)
-    assert d[1][0] and balances(result) == {S: -50, B: 50}  # the hold without lines moves nothing
+    assert d[1][0] and d[2][0] and balances(result) == {S: -50, B: 50}  # the hold without lines moves nothing
     rows = postings.ledger_rows(result, spark.createDataFrame(cmds, POSTING_COMMANDS))
     held = rows["transactions"].where("id = 'held'").select("description", "status", F.unix_micros("created_at").alias("at"))
     key = rows["keys"].where("key_value = 'k-held'").select(F.unix_micros("expires_at") - F.unix_micros("created_at"))
@@ -98,6 +98,20 @@ def test_settling_a_stored_hold_keeps_its_history(spark):
     assert key.first()[0] == 3_600_000_000
 
 
+def test_holds_that_lost_a_line(spark):
+    made = T0 - dt.timedelta(days=3)
+    txs = [(i, f"k-{i}", "lost line", "PENDING", made, None) for i in ("bare", "sourceless")]
+    lines = [(uid("l3"), "sourceless", S, Decimal(50), "VND", made)]
+    cmds = [cmd(1, "SETTLE", "bare", "k-bare", dest=B), cmd(2, "FAIL", "sourceless", "k-sourceless")]
+    result, d = run(spark, cmds, lines=lines, txs=txs, rules=postings.PostingRules(require_held_line=True))
+    assert d[1][:2] == (False, "MISSING_ACCOUNT") and d[2][0]
+    assert balances(result) == {}  # no leg is posted alone
+    rows = postings.ledger_rows(result, spark.createDataFrame(cmds, POSTING_COMMANDS))
+    assert [tuple(r) for r in rows["rejects"].select("tx_id", "reason").collect()] == [("bare", "MISSING_ACCOUNT")]
+    assert [r.id for r in rows["transactions"].collect()] == ["sourceless"]
+    assert [r.key_value for r in rows["keys"].collect()] == ["k-sourceless"]
+
+
 def test_overdraft_sees_only_earlier_accepted_debits(spark):
     seed = [(uid("f"), uid("0"), A, Decimal(100), "VND", T0 - dt.timedelta(days=1))]
     cmds = [cmd(1, "TRANSFER", "t1", "k1", 80, A, B), cmd(2, "TRANSFER", "t2", "k2", 50, A, B),

@@ -40,7 +40,7 @@ def test_apply_commands_matches_sequential_model(spark, folder):
     (jobs.post_transfer, dict(kinds=("TRANSFER",), use_fee=False)),
     (jobs.post_hold, dict(kinds=("HOLD",), use_fee=False)),
     (jobs.post_transfer_with_fee, dict(kinds=("TRANSFER",), use_fee=True)),
-    (jobs.settle_hold, dict(kinds=("SETTLE",))),
+    (jobs.settle_hold, dict(kinds=("SETTLE",), require_held_line=True)),
     (jobs.fail_hold, dict(kinds=("FAIL",))),
 ], ids=["post_transfer", "post_hold", "post_transfer_with_fee", "settle_hold", "fail_hold"])
 def test_posting_legs_match_sequential_model(spark, folder, job, kw):
