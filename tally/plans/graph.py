@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tally.operators import fraud
+from tally.operators import fraud, risk
 from tally.sources.tables import Tables
 
 
@@ -82,3 +82,29 @@ def fraud_user_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tally.operators.scoring import score_users
     t = Tables(spark, tables_dir)
     return score_users(t.app_users, t.user_links)
+
+
+def fraud_risk_propagation(spark: SparkSession, tables_dir: str, tolerance: float = 1e-9) -> DataFrame:
+    """Risk of every user by closeness to known fraud users over devices, cards and transfers."""
+    t = Tables(spark, tables_dir)
+    return risk.fraud_risk(t.app_users, t.user_links, tolerance=float(tolerance))
+
+
+def fraud_money_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whom a fraud user's money may have reached, how soon and in how few transfers."""
+    t = Tables(spark, tables_dir)
+    return risk.money_trails(t.app_users, t.user_links)
+
+
+#: Arrivals by (sender, receiver, time, transfers so far); a trail's time only grows, so it ends.
+FRAUD_MONEY_TRAIL_SQL = """
+WITH RECURSIVE t AS (
+  SELECT DISTINCT l.user_id AS sender, u.user_id AS receiver, l.ts FROM user_links l
+  JOIN app_users u ON CAST(u.user_id AS VARCHAR) = l.entity_id
+  WHERE l.rel = 'TRANSFERRED_TO' AND u.user_id <> l.user_id),
+trail AS (
+  SELECT DISTINCT t.sender AS origin, t.receiver, t.ts, 1 AS steps FROM t JOIN app_users f ON f.user_id = t.sender AND f.is_fraud
+  UNION
+  SELECT trail.origin, t.receiver, t.ts, trail.steps + 1 FROM trail JOIN t ON t.sender = trail.receiver AND t.ts > trail.ts)
+SELECT origin AS fraud_user_id, receiver AS reached_user_id, MIN(ts) AS first_at, MIN(steps) AS steps FROM trail GROUP BY 1, 2
+"""

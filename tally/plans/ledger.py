@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.columns import yyyymm
-from tally.operators import audit, balances, sinks
+from tally.operators import audit, balances, moments, sinks
 from tally.session import work_dir
 from tally.sources.tables import Tables
 
@@ -409,3 +409,34 @@ SELECT a.id AS account_id, a.type, p.balance, p.last_activity
 FROM a JOIN p ON p.account_id = a.id
 WHERE p.balance <> 0 AND p.last_activity < TIMESTAMPTZ '2026-10-01 00:00:00+00' - INTERVAL 90 DAY
 """
+
+
+def balances_at_moments(spark: SparkSession, tables_dir: str, questions: DataFrame | str) -> DataFrame:
+    """Balances of many accounts, each at its own moment.
+
+    ``questions`` has the columns account_id and at, as a table or as the path of
+    a Parquet folder.
+    """
+    asked = spark.read.parquet(questions) if isinstance(questions, str) else questions
+    return moments.balances_at(Tables(spark, tables_dir).ledger_lines, asked)
+
+
+def trace_spent_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment with the incoming money that funded it, oldest money first."""
+    return moments.spent_deposits(Tables(spark, tables_dir).ledger_lines)
+
+
+TRACE_SPENT_DEPOSITS_SQL = """
+WITH m AS (
+  SELECT account_id, id, created_at, amount > 0 AS credit, CAST(abs(amount) AS DECIMAL(29,4)) AS size,
+         SUM(CAST(abs(amount) AS DECIMAL(29,4))) OVER (PARTITION BY account_id, amount > 0 ORDER BY created_at, id, amount
+                                                       ROWS UNBOUNDED PRECEDING) AS upto
+  FROM ledger_lines WHERE amount <> 0),
+c AS (SELECT account_id, id, created_at, upto - size AS lo, upto AS hi FROM m WHERE credit
+      UNION ALL
+      SELECT account_id, NULL, NULL, COALESCE(SUM(size) FILTER (WHERE credit), 0), 1e20 FROM m GROUP BY account_id)
+SELECT d.account_id, d.id AS debit_id, d.created_at AS debit_at, c.id AS credit_id, c.created_at AS credit_at,
+       CAST(LEAST(c.hi, d.upto) - GREATEST(c.lo, d.upto - d.size) AS DECIMAL(19,4)) AS amount
+FROM m d JOIN c ON c.account_id = d.account_id AND c.lo < d.upto AND c.hi > d.upto - d.size
+WHERE NOT d.credit
+"""
