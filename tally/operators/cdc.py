@@ -192,8 +192,8 @@ def filter_settled(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("status") == F.lit("SETTLED"))
 
 
-def snapshot_records(lines: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Every existing line and transaction as a snapshot change record (op 'r').
+def snapshot_records(lines: DataFrame, transactions: DataFrame, op: str = "r") -> DataFrame:
+    """Every given line and transaction as a change record, by default a snapshot's (op 'r').
 
     Amounts travel as plain decimals with four places and times as
     YYYY-MM-DDTHH:MM:SS.ffffffZ; nulls are written as JSON null.
@@ -211,7 +211,7 @@ def snapshot_records(lines: DataFrame, transactions: DataFrame) -> DataFrame:
             after.append(c.alias(name))
         env = F.struct(F.struct(F.lit(None).cast("string").alias("before"),
                                 F.struct(*after).alias("after"),
-                                F.lit("r").alias("op")).alias("payload"))
+                                F.lit(op).alias("op")).alias("payload"))
         return df.select(F.lit(table).alias("source_table"), F.col("id").alias("row_id"),
                          F.to_json(env, {"ignoreNullFields": "false"}).alias("value"))
 

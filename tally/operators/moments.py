@@ -24,18 +24,18 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
 
 
-def carried(ranged: DataFrame, summary: dict[str, F.Column], before: dict[str, F.Column],
+def carried(ranged: DataFrame, key: str, summary: dict[str, F.Column], before: dict[str, F.Column],
             after: dict[str, F.Column] | None = None) -> DataFrame:
-    """Add to every row what its account's earlier and later ranges hand over.
+    """Add to every row what its ``key``'s earlier and later ranges hand over.
 
     ``summary`` aggregates one range; ``before`` and ``after`` combine summaries.
     """
-    each = ranged.groupBy("account_id", "_range").agg(*(c.alias(n) for n, c in summary.items()))
-    ranges = Window.partitionBy("account_id").orderBy("_range")
+    each = ranged.groupBy(key, "_range").agg(*(c.alias(n) for n, c in summary.items()))
+    ranges = Window.partitionBy(key).orderBy("_range")
     earlier, later = ranges.rowsBetween(Window.unboundedPreceding, -1), ranges.rowsBetween(1, Window.unboundedFollowing)
-    handed = each.select("account_id", "_range", *(c.over(earlier).alias(n) for n, c in before.items()),
+    handed = each.select(key, "_range", *(c.over(earlier).alias(n) for n, c in before.items()),
                          *(c.over(later).alias(n) for n, c in (after or {}).items()))
-    return ranged.join(handed, ["account_id", "_range"])
+    return ranged.join(handed, [key, "_range"])
 
 
 def balances_at(lines: DataFrame, questions: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def balances_at(lines: DataFrame, questions: DataFrame) -> DataFrame:
     asked = questions.select("account_id", "at").distinct().select(
         "account_id", "at", F.lit(0).cast("decimal(19,4)").alias("amount"), F.lit(True).alias("asked"))
     moves = lines.select("account_id", F.col("created_at").alias("at"), "amount", F.lit(False).alias("asked"))
-    rows = carried(in_ranges(moves.unionByName(asked), "account_id", "at"),
+    rows = carried(in_ranges(moves.unionByName(asked), "account_id", "at"), "account_id",
                    {"_net": F.sum("amount")}, {"_opening": F.sum("_net")})
     so_far = Window.partitionBy("account_id", "_range").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     balance = F.coalesce("_opening", F.lit(0)) + F.sum("amount").over(so_far)
@@ -68,7 +68,7 @@ def spent_deposits(lines: DataFrame) -> DataFrame:
         "account_id", "created_at", "id", F.abs("amount").cast(SUM_TYPE).alias("size"), is_credit.alias("credit"), "amount")
     order = ["created_at", "id", "amount"]
     each = {"_c": F.sum(F.when(F.col("credit"), F.col("size"))), "_d": F.sum(F.when(~F.col("credit"), F.col("size")))}
-    ranged = carried(in_ranges(money, "account_id", *order), each, {"_credits": F.sum("_c"), "_debits": F.sum("_d")})
+    ranged = carried(in_ranges(money, "account_id", *order), "account_id", each, {"_credits": F.sum("_c"), "_debits": F.sum("_d")})
     within = Window.partitionBy("account_id", "_range", "credit").orderBy(
         "created_at", "id", "amount").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.coalesce(F.when(F.col("credit"), F.col("_credits")).otherwise(F.col("_debits")), F.lit(0))
@@ -85,7 +85,7 @@ def spent_deposits(lines: DataFrame) -> DataFrame:
     def latest(side: str) -> F.Column:
         return F.max_by(side, F.when(F.col(side).isNotNull(), F.col("begin")))
 
-    placed = carried(in_ranges(points, "account_id", "begin"),
+    placed = carried(in_ranges(points, "account_id", "begin"), "account_id",
                      {"_credit": latest("credit"), "_debit": latest("debit"), "_first": F.min("begin")},
                      {"credit_before": F.last("_credit", True), "debit_before": F.last("_debit", True)}, {"next": F.min("_first")})
     ordered = Window.partitionBy("account_id", "_range").orderBy("begin")

@@ -110,12 +110,15 @@ def month_folders(spark: SparkSession, table_path: str) -> dict:
     return json.loads(state["data"]) if state else {}
 
 
-def publish_months(spark: SparkSession, table_path: str, target: str, months: list[int]) -> None:
-    """Point the given months at their folders under ``target``; other months stay."""
+def publish_months(spark: SparkSession, table_path: str, target: str, months: list[int], **extra) -> None:
+    """Point the given months at their folders under ``target``; other months stay.
+
+    ``extra`` is kept in the pointer for the writer's next run.
+    """
     manifest = month_folders(spark, table_path)
     for m in months:
         manifest[str(m)] = f"{target.rstrip('/')}/yyyymm={m}"
-    publish(spark, table_path, json.dumps(manifest))
+    publish(spark, table_path, json.dumps(manifest), **extra)
 
 
 def read_months(spark: SparkSession, table_path: str, schema,
@@ -136,7 +139,7 @@ def read_months(spark: SparkSession, table_path: str, schema,
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> str:
+                fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
     """Write one micro-batch as a new attempt and commit it.
 
     The attempt folder ``batch_id=N/attempt=<id>`` is always new; the commit
@@ -147,7 +150,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     base = path.rstrip("/")
     attempt = uuid.uuid4().hex[:16]
     folder = f"{base}/batch_id={batch_id}/attempt={attempt}"
-    w = df.write.mode("errorifexists").format(fmt)
+    w = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(folder)
@@ -167,7 +170,7 @@ def committed_attempts(spark: SparkSession, path: str) -> dict[int, str]:
 
 
 def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet",
-                 batches: list[int] | None = None) -> DataFrame | None:
+                 batches: list[int] | None = None, options: dict[str, str] | None = None) -> DataFrame | None:
     """The committed attempts of a batch-written table as one scan, with ``batch_id``.
 
     ``batches`` limits the read to those batch ids. Partition columns written
@@ -178,7 +181,7 @@ def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     folders = [attempts[b] for b in sorted(attempts) if batches is None or b in batches]
     if not folders:
         return None
-    reader = spark.read.format(fmt).option("basePath", path.rstrip("/"))
+    reader = spark.read.format(fmt).options(**(options or {})).option("basePath", path.rstrip("/"))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(folders).drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))

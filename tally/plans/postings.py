@@ -92,6 +92,11 @@ def overdraft_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.decisions.select("seq", "source_id", "balance_before", "accepted")
 
 
+def publish_commands(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Apply the whole command log, publish it as one batch and return the batch's folder."""
+    return _run(spark, tables_dir, PostingRules(unknown_kinds=True), out_dir)[1]
+
+
 def apply_commands(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the whole mixed command log; one decision per command.
 

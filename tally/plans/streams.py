@@ -8,15 +8,16 @@ Running a job again with the same ``out_dir`` resumes from its checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tally.operators import reporting, sinks
+from tally.operators import cdc, reporting, sinks
 from tally.operators.sinks import write_batch
-from tally.plans.postings import ledger_state
+from tally.plans import postings
 from tally.session import use_utc, work_dir
 from tally.sources.feed import change_feed, file_stream
 from tally.sources.tables import Tables
 from tally.schemas import CDC_RECORDS, POSTING_COMMANDS
-from tally.streaming import commands, lag
+from tally.streaming import broker, commands, lag
 from tally.streaming import reporting as streams
 
 
@@ -128,14 +129,64 @@ def cdc_reporting_refresh(spark: SparkSession, tables_dir: str, out_dir: str | N
     q = streams.start_settled_transactions(src, f"{out}/settled", f"{out}/rejects_settled",
                                            f"{out}/_checkpoints/settled")
     q.awaitTermination()
-    lines = streams.read_line_table(spark, f"{out}/ledger_lines")
-    deduped = reporting.first_by_offset(lines, ["id"])
+    deduped = reporting.first_by_offset(streams.compact_line_months(spark, f"{out}/ledger_lines"), ["id"])
     settled = streams.read_settled_table(spark, f"{out}/settled").select("id").distinct()
     view = reporting.reporting_settled(deduped, settled)
     view.createOrReplaceTempView("v_reporting_settled")
     return view
 
 
+def publish_changes(spark: SparkSession, batch_dir: str, feed_dir: str) -> None:
+    """Append a published posting batch to a change feed: one record per new or changed row."""
+    lines, transactions = (spark.read.parquet(f"{batch_dir}/{name}") for name in ("lines", "transactions"))
+    changes = cdc.snapshot_records(lines, transactions.drop("posted_seq"), op="c")
+    changes.select(F.monotonically_increasing_id().alias("log_offset"), "source_table", F.current_timestamp().alias("commit_ts"),
+                   F.current_timestamp().alias("apply_ts"), "value").write.mode("append").parquet(feed_dir)
+
+
+def load_and_report(spark: SparkSession, feed_dir: str, out: str) -> DataFrame:
+    """Load a feed into the reporting tables below ``out`` and total what each account settled."""
+    run_ledger_lines(spark, feed_dir, out)
+    streams.start_settled_transactions(change_feed(spark, feed_dir), f"{out}/settled", f"{out}/rejects_settled",
+                                       f"{out}/_checkpoints/settled").awaitTermination()
+    lines = reporting.first_by_offset(streams.compact_line_months(spark, f"{out}/ledger_lines"), ["id"])
+    settled = streams.read_settled_table(spark, f"{out}/settled").select("id").distinct()
+    return reporting.settled_by_account(lines, settled)
+
+
+def posting_day_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry a day of commands from posting to the report of what each account settled.
+
+    The accepted lines, transactions and keys and the refused commands are
+    published as one batch. Its rows become change records, and the reporting
+    tables are loaded from those alone.
+    """
+    use_utc(spark)
+    out = out_dir or work_dir(spark, "posting-day")
+    publish_changes(spark, postings.publish_commands(spark, tables_dir, f"{out}/ledger"), f"{out}/feed")
+    return load_and_report(spark, f"{out}/feed", f"{out}/reporting")
+
+
+def broker_feed_load(spark: SparkSession, messages: DataFrame, out_dir: str | None = None, view: str | None = "settled_lines",
+                     tables: broker.Sink = broker.Sink(), inspect: list[broker.Sink] | None = None) -> DataFrame:
+    """Load the reporting tables from broker messages and report each partition's progress.
+
+    ``messages`` is a stream with topic, partition, offset and value, such as
+    ``broker_messages`` reads from Kafka. By default each batch is also written
+    as JSON to an inspection folder. Then the settled-lines view ``view`` is
+    published in the catalog. Running again with the same ``out_dir`` goes on
+    where each partition stopped.
+    """
+    use_utc(spark)
+    out = out_dir or work_dir(spark, "broker")
+    seen = [broker.Sink("json", path=f"{out}/inspect")] if inspect is None else inspect
+    broker.start_broker_load(messages, out, tables, seen).awaitTermination()
+    streams.compact_line_months(spark, f"{out}/ledger_lines", fmt=tables.format, options=tables.options)
+    if view:
+        streams.publish_settled_view(spark, f"{out}/ledger_lines", f"{out}/settled", view)
+    return broker.read_progress(spark, out)
+
+
 def stream_replication_lag(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            feed_path: str | None = None) -> DataFrame:
     """Maintain per-minute replication lag over the streamed feed; return the latest rows."""
@@ -152,7 +203,7 @@ def stream_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or work_dir(spark, "commands")
     path = commands_path or f"{tables_dir.rstrip('/')}/posting_commands.parquet"
     src = file_stream(spark, path, POSTING_COMMANDS, max_files)
-    base = ledger_state(Tables(spark, tables_dir))
+    base = postings.ledger_state(Tables(spark, tables_dir))
     q = commands.start_command_log(src, base, f"{out}/ledger", f"{out}/_checkpoint")
     q.awaitTermination()
     return commands.read_decisions(spark, f"{out}/ledger")

@@ -47,31 +47,34 @@ def change_feed(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return file_stream(spark, path, CDC_RECORDS, max_files_per_trigger)
 
 
-def kafka_change_feed(spark: SparkSession, bootstrap_servers: str, topics: str) -> DataFrame:
-    """Change records from Kafka, starting at the earliest retained offset.
+def broker_messages(spark: SparkSession, bootstrap_servers: str, topics: str) -> DataFrame:
+    """Messages (topic, partition, offset, timestamp, value) from Kafka, earliest retained offset first.
 
-    Offsets lost to retention are skipped instead of failing the query. The
-    columns are those of ``from_broker``.
+    Offsets lost to retention are skipped instead of failing the query.
     """
     use_utc(spark)
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", topics)
-           .option("startingOffsets", "earliest")
-           .option("failOnDataLoss", "false")
-           .load())
-    return from_broker(raw)
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", topics)
+            .option("startingOffsets", "earliest")
+            .option("failOnDataLoss", "false")
+            .load())
+
+
+#: Partitions a topic may have for its offsets to be told apart in one number.
+PARTITIONS = 4096
 
 
 def from_broker(messages: DataFrame) -> DataFrame:
-    """Change records from broker messages (topic, partition, offset, timestamp, value).
+    """Change records from broker messages (topic, partition, offset, value and, if known, timestamp).
 
     The source table is the topic without its prefix. Offsets repeat across
     partitions, so log_offset holds both: offset * 4096 + partition keeps the
     order within a partition and is unique for up to 4,096 partitions.
     """
     table = F.when(F.col("topic").startswith(TOPIC_PREFIX), F.substring("topic", len(TOPIC_PREFIX) + 1, 1000))
-    return messages.select((F.col("offset") * 4096 + F.col("partition")).alias("log_offset"),
+    sent = F.col("timestamp") if "timestamp" in messages.columns else F.lit(None).cast("timestamp")
+    return messages.select((F.col("offset") * PARTITIONS + F.col("partition")).alias("log_offset"),
                            F.coalesce(table, F.col("topic")).alias("source_table"),
-                           F.col("timestamp").alias("commit_ts"), F.current_timestamp().alias("apply_ts"),
+                           sent.alias("commit_ts"), F.current_timestamp().alias("apply_ts"),
                            F.col("value").cast("string").alias("value"))
