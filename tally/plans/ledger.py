@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.columns import yyyymm
-from tally.operators import audit, balances, moments, sinks
+from tally.operators import activity, audit, balances, moments, sinks
 from tally.session import work_dir
 from tally.sources.tables import Tables
 
@@ -440,3 +440,9 @@ SELECT d.account_id, d.id AS debit_id, d.created_at AS debit_at, c.id AS credit_
 FROM m d JOIN c ON c.account_id = d.account_id AND c.lo < d.upto AND c.hi > d.upto - d.size
 WHERE NOT d.credit
 """
+
+
+def unusual_account_activity(spark: SparkSession, tables_dir: str, limit: int = 1000) -> DataFrame:
+    """The account days that depart most from what is usual for the account."""
+    t = Tables(spark, tables_dir)
+    return activity.unusual_days(t.ledger_lines, t.accounts, int(limit))
