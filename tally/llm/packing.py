@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PIECE_COLUMNS = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
                  "offset long, loss_tokens long, ids binary")
@@ -23,10 +24,10 @@ PIECE_COLUMNS = ("doc_id long, start long, length long, doc_tokens long, sequenc
 
 @dataclass
 class Limits:
-    """What one sequence may hold."""
+    """What one sequence may hold; the default for segments never binds before the tokens do."""
 
     tokens: int = 2048
-    segments: int = 256
+    segments: int = 2048
     loss_tokens: int = 2048
 
     def __post_init__(self):
@@ -81,13 +82,18 @@ def pack(totals: np.ndarray, losses: np.ndarray, limits: Limits, last: bool = Tr
 
 
 def pack_documents(docs: DataFrame, encode: Callable[[str], bytes], end_id: int, limits: Limits | None = None,
-                   pool: int = 512) -> DataFrame:
+                   pool: int = 512, loss: str | None = None) -> DataFrame:
     """Encode ``docs`` (doc_id, text) and place every token in exactly one sequence.
 
+    ``loss`` names a column with the number of an example's last tokens that bear
+    loss, the answer after a prompt, end token included. Without it, or where it
+    is null, all tokens do.
+
     Returns one row per piece: which tokens of which document, where they lie
-    (sequence_id, offset), how many bear loss (here all), and the ids as
-    little-endian unsigned 32-bit integers. Null texts count as empty and give
-    their end token only; repeated rows are packed as often as they occur.
+    (sequence_id, offset), how many bear loss, and the ids as little-endian
+    unsigned 32-bit integers. Null texts count as empty and give their end token
+    only; repeated rows are packed as often as they occur; texts of any length
+    are cut over as many sequences as they fill; no documents give no pieces.
 
     Every task packs the documents it reads, ``pool`` at a time, and carries
     what did not fill a sequence into the next pool: no shuffle, and memory
@@ -98,29 +104,32 @@ def pack_documents(docs: DataFrame, encode: Callable[[str], bytes], end_id: int,
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
-        held: list[tuple[int | None, bytes, int]] = []  # document, its ids, where the rest begins
+        held: list[tuple[int | None, bytes, int, int]] = []  # document, its ids, where the rest begins, loss tokens
         fresh = 0
 
         def flushed(last: bool) -> pd.DataFrame:
             nonlocal sequence, held
-            rest = np.array([len(ids) // 4 - at for _, ids, at in held], np.int64)
-            made, over = pack(rest, rest, limits, last)
+            rest = np.array([len(ids) // 4 - at for _, ids, at, _ in held], np.int64)
+            made, over = pack(rest, np.minimum(rest, [bearing for *_, bearing in held]), limits, last)
             rows = []
             for pieces in made:
                 offset = 0
                 for i, start, length in pieces:
-                    doc_id, ids, at = held[i]
-                    rows.append((doc_id, at + start, length, len(ids) // 4, sequence, offset, length,
+                    doc_id, ids, at, bearing = held[i]
+                    total = len(ids) // 4
+                    rows.append((doc_id, at + start, length, total, sequence, offset, _loss(at + start, length, total, bearing),
                                  ids[4 * (at + start):4 * (at + start + length)]))
                     offset += length
                 sequence += 1
-            held = [(held[i][0], held[i][1], held[i][2] + start) for i, start in over]
+            held = [(doc_id, ids, at + start, bearing) for i, start in over for doc_id, ids, at, bearing in held[i:i + 1]]
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE_COLUMNS.split(", ")])
             return out.astype({"doc_id": "Int64"})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                held.append((None if pd.isna(doc_id) else int(doc_id), encode(text or "") + end, 0))
+            for doc_id, text, bearing in zip(batch["doc_id"], batch["text"], batch["bearing"], strict=True):
+                ids = encode(text or "") + end
+                total = len(ids) // 4
+                held.append((None if pd.isna(doc_id) else int(doc_id), ids, 0, total if pd.isna(bearing) else min(total, max(0, int(bearing)))))
                 fresh += 1
                 if fresh >= pool:
                     yield flushed(False)
@@ -128,4 +137,5 @@ def pack_documents(docs: DataFrame, encode: Callable[[str], bytes], end_id: int,
         if held:
             yield flushed(True)
 
-    return docs.select("doc_id", "text").mapInPandas(packed, PIECE_COLUMNS)
+    bearing = F.col(loss).cast("long") if loss else F.lit(None).cast("long")
+    return docs.select("doc_id", "text", bearing.alias("bearing")).mapInPandas(packed, PIECE_COLUMNS)

@@ -1,11 +1,14 @@
 """Packing: every token in one place, all limits kept, little padding."""
 
+import zlib
 from array import array
 from collections import defaultdict
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from tally.llm import jobs
+from tally.llm.common import tokenizer_file
 from tally.llm.packing import Limits, pack, pack_documents
 from tests.llm.corpora import no_documents, odd_documents
 
@@ -62,8 +65,36 @@ def test_odd_rows(spark):
     assert pack_documents(no_documents(spark), encode, end_id=1).count() == 0
 
 
+def test_short_documents_leave_little_padding(spark):
+    def encode(text):
+        return array("I", map(ord, text)).tobytes()
+    for letters in (2, 4, 6):
+        docs = spark.range(5000).selectExpr("id AS doc_id", f"repeat('x', {letters}) AS text").repartition(2)
+        rows = pack_documents(docs, encode, end_id=1).collect()
+        assert _sequences(rows) < 0.01 * sum(r.length for r in rows) == 0.01 * 5000 * (letters + 1)
+
+
+def test_answers_alone_bear_loss(spark):
+    def encode(text):
+        return array("I", map(ord, text)).tobytes()
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('q', 40) AS text", "IF(id = 7, NULL, id % 20) AS answer")
+    rows = pack_documents(docs, encode, end_id=1, limits=Limits(512, 512, 64), loss="answer").collect()
+    bearing, within = defaultdict(int), defaultdict(int)
+    for r in rows:
+        bearing[r.doc_id] += r.loss_tokens
+        within[r.sequence_id] += r.loss_tokens
+    assert bearing == {i: 41 if i == 7 else i % 20 for i in range(300)} and max(within.values()) <= 64
+
+
 def test_job_packs_every_token_once(spark, sf_dir):
     rows = jobs.packed_documents(spark, sf_dir).collect()
+    definition = open(tokenizer_file(jobs.WORD_TOKENIZER), encoding="utf-8").read()
+    library, texts = Tokenizer.from_str(definition), dict(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect())
+    library.no_truncation()
+    library.no_padding()
+    for r in rows[::7]:
+        ids = [*library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 1][r.start:r.start + r.length]
+        assert r.ids_crc32 == zlib.crc32(array("I", ids).tobytes())
     assert _sequences(rows) <= 0.001 * sum(r.length for r in rows)
     by_doc = defaultdict(list)
     for r in rows:
