@@ -37,6 +37,8 @@ class ChunkEncoder:
         letter, end = r"[^\W\d_]", f"(?![^{SPACE}])"
         self.chunks = re.compile(f" ?{letter}+(?=[.,]?{end})|(?<={letter})[.,]{end}|"
                                  f" ?[^{SPACE}]+|[{SPACE}]+{end}|[{SPACE}]+")
+        # What the library's merges see of a blank before a word of plain letters: nothing, or a mark.
+        self.blank = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
         self.known: dict[str, bytes] = {}
         self.limit, self.forgotten = limit, 0
 
@@ -66,6 +68,17 @@ class ChunkEncoder:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, new: list[str]) -> None:
+        merges, others = self.tokenizer.model, []
+        for chunk in new:
+            word = chunk[1:] if chunk[0] == " " else chunk
+            if word.isascii() and word.isalpha():  # normalizing and splitting leave such words as they are
+                self.known[chunk] = array("I", [t.id for t in merges.tokenize(word if word is chunk else self.blank + word)]).tobytes()
+            else:
+                others.append(chunk)
+        if others:
+            self._learn_together(others)
+
+    def _learn_together(self, new: list[str]) -> None:
         # One call for all: a special token between chunks shows where each one's ids end.
         ids = np.array(self._ids(self.specials[0].join(new)), "<u4")
         data, ends = ids.tobytes(), 4 * np.append(np.flatnonzero(ids == self.border), len(ids))
