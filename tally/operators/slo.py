@@ -240,3 +240,34 @@ def slo_scorecard(query_log: DataFrame, records: DataFrame, samples: DataFrame,
     met = (F.when(F.col("_how") == "<", value < target).when(F.col("_how") == ">", value > target)
            .when(F.col("_how") == ">=", value >= target).otherwise(value == target))
     return targets.join(measured, "slo", "left").select("slo", "measured", "target", met.alias("met"))
+
+
+def incidents(alerts: DataFrame, statements: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Alerts of an instance joined to incidents, with the statements that fell into each.
+
+    Alerts whose periods overlap or lie at most ``gap_seconds`` apart belong
+    together, also through others. ``metrics`` lists an incident's metrics by
+    their first alert, so the first points to the cause. Statements are looked up
+    by instance and hour: a busy instance is spread over its hours.
+    """
+    before = Window.partitionBy("instance").orderBy("started_at", "ended_at")
+    reached = F.max("ended_at").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reached.isNull() | (F.unix_micros("started_at") - F.unix_micros(reached) > gap_seconds * 1_000_000)
+    numbered = (alerts.withColumn("_new", apart.cast("int"))
+                .withColumn("_n", F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    firsts = numbered.groupBy("instance", "_n", "metric").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.max(F.col("severity") == "critical").alias("critical"))
+    found = firsts.groupBy("instance", "_n").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.when(F.max("critical"), "critical").otherwise("warning").alias("severity"),
+        F.transform(F.sort_array(F.collect_list(F.struct("started_at", "metric"))), lambda m: m["metric"]).alias("metrics")).drop("_n")
+
+    limit = F.when(F.col("op") == "WRITE", 50.0).when(F.col("op") == "READ", 10.0)
+    slow = ~F.isnan("duration_ms") & (F.col("duration_ms") > limit)
+    hours = F.explode(F.sequence(F.date_trunc("hour", "started_at"), F.date_trunc("hour", "ended_at"), F.expr("INTERVAL 1 HOUR")))
+    spans = found.select("instance", "started_at", "ended_at", hours.alias("_hour"))
+    hit = (statements.withColumn("_hour", F.date_trunc("hour", "ts")).join(spans, ["instance", "_hour"])
+           .where("ts BETWEEN started_at AND ended_at").groupBy("instance", "started_at").agg(
+               F.count(F.lit(1)).alias("statements"), F.count_if(~F.col("committed")).alias("rollbacks"), F.count_if(slow).alias("slow")))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("statements", "rollbacks", "slow")]
+    return found.join(hit, ["instance", "started_at"], "left").select("instance", "started_at", "ended_at", "severity", "metrics", *counts)

@@ -138,3 +138,26 @@ UNION ALL SELECT 'DISK_PCT', m, 75, m < 75 FROM (SELECT MAX(v) m FROM g WHERE me
 UNION ALL SELECT 'CONNECTIONS_PCT', m, 80, m < 80 FROM (SELECT MAX(v) m FROM g WHERE metric = 'connections_pct')
 UNION ALL SELECT 'TXID_AGE', m, 1000000000, m < 1000000000 FROM (SELECT MAX(v) m FROM g WHERE metric = 'txid_age')
 """
+
+
+def incident_timeline(spark: SparkSession, tables_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """Incidents per instance: when each began and ended, what moved first and how many statements suffered."""
+    t = Tables(spark, tables_dir)
+    return slo.incidents(slo.sustained_alerts(t.metric_samples, t.alert_rules), t.query_log, int(gap_seconds))
+
+
+INCIDENT_TIMELINE_SQL = "WITH alerts AS (" + SUSTAINED_ALERTS_SQL + """),
+o AS (SELECT *, MAX(ended_at) OVER (PARTITION BY instance ORDER BY started_at, ended_at
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM alerts),
+n AS (SELECT *, SUM(CASE WHEN reached IS NULL OR started_at - reached > INTERVAL 5 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY instance ORDER BY started_at, ended_at ROWS UNBOUNDED PRECEDING) AS k FROM o),
+m AS (SELECT instance, k, metric, MIN(started_at) AS first_at FROM n GROUP BY 1, 2, 3),
+i AS (SELECT instance, k, MIN(started_at) AS started_at, MAX(ended_at) AS ended_at,
+             CASE WHEN bool_or(severity = 'critical') THEN 'critical' ELSE 'warning' END AS severity FROM n GROUP BY 1, 2)
+SELECT i.instance, i.started_at, i.ended_at, i.severity,
+       (SELECT list(metric ORDER BY first_at, metric) FROM m WHERE m.instance = i.instance AND m.k = i.k) AS metrics,
+       COUNT(q.ts) AS statements, COUNT(q.ts) FILTER (WHERE NOT q.committed) AS rollbacks,
+       COUNT(q.ts) FILTER (WHERE NOT isnan(q.duration_ms) AND q.duration_ms > CASE q.op WHEN 'WRITE' THEN 50 WHEN 'READ' THEN 10 END) AS slow
+FROM i LEFT JOIN query_log q ON q.instance = i.instance AND q.ts BETWEEN i.started_at AND i.ended_at
+GROUP BY i.instance, i.k, i.started_at, i.ended_at, i.severity
+"""

@@ -17,6 +17,7 @@ CASES = [
     ("commit_throughput", sl.commit_throughput, sl.COMMIT_THROUGHPUT_SQL),
     ("replication_lag", sl.replication_lag, sl.REPLICATION_LAG_SQL),
     ("sustained_alerts", sl.sustained_alerts, sl.SUSTAINED_ALERTS_SQL),
+    ("incident_timeline", sl.incident_timeline, sl.INCIDENT_TIMELINE_SQL),
 ]
 
 
