@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from tally.plans import graph, ledger, postings, reporting, service_levels, streams, tables
+from tally.plans import feed_history, graph, ledger, postings, reporting, service_levels, streams, tables
 
-MODULES = [ledger, reporting, postings, graph, service_levels, tables, streams]
+MODULES = [ledger, reporting, postings, graph, service_levels, tables, streams, feed_history]
 
 
 def jobs() -> dict:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tally.operators import cdc, reporting, sinks
 from tally.operators.sinks import write_batch
 from tally.plans import postings
+from tally.plans.reporting import CLASSIFIED_RECORDS_SQL
 from tally.session import use_utc, work_dir
 from tally.sources.feed import change_feed, file_stream
 from tally.sources.tables import Tables
 from tally.schemas import CDC_RECORDS, POSTING_COMMANDS
-from tally.streaming import broker, commands, lag
+from tally.streaming import broker, commands, lag, repair
 from tally.streaming import reporting as streams
 
 
@@ -136,6 +137,29 @@ def cdc_reporting_refresh(spark: SparkSession, tables_dir: str, out_dir: str | N
     return view
 
 
+def repair_reporting_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the feed's lines, then correct the reporting table by the ledger; returns each month's corrections.
+
+    Running again with the same ``out_dir`` corrects what arrived since.
+    """
+    out = out_dir or work_dir(spark, "repair")
+    run_ledger_lines(spark, _feed_path(tables_dir), out, inspect=False)
+    return repair.repair_line_table(spark, f"{out}/ledger_lines", Tables(spark, tables_dir).ledger_lines)
+
+
+REPAIR_REPORTING_LINES_SQL = CLASSIFIED_RECORDS_SQL + """,
+feed AS (SELECT id, transaction_id, account_id, amount, currency, date_trunc('millisecond', created_at) AS made_at, COUNT(*) AS n
+      FROM valid_lines GROUP BY ALL),
+ledger AS (SELECT id, transaction_id, account_id, amount, currency, date_trunc('millisecond', created_at) AS made_at, COUNT(*) AS n
+      FROM ledger_lines GROUP BY ALL),
+both_sides AS (SELECT made_at, COALESCE(feed.n, 0) AS t, COALESCE(ledger.n, 0) AS l
+      FROM feed FULL JOIN ledger USING (id, transaction_id, account_id, amount, currency, made_at))
+SELECT CAST(year(made_at) * 100 + month(made_at) AS INTEGER) AS yyyymm, CAST(SUM(LEAST(t, l)) AS BIGINT) AS kept,
+       CAST(SUM(t - LEAST(t, l)) AS BIGINT) AS removed, CAST(SUM(l - LEAST(t, l)) AS BIGINT) AS added
+FROM both_sides GROUP BY 1
+"""
+
+
 def publish_changes(spark: SparkSession, batch_dir: str, feed_dir: str) -> None:
     """Append a published posting batch to a change feed: one record per new or changed row."""
     lines, transactions = (spark.read.parquet(f"{batch_dir}/{name}") for name in ("lines", "transactions"))

@@ -101,3 +101,14 @@ def test_settled_months_without_new_versions_keep_their_folders(spark, odd, tmp_
     folders = sinks.month_folders(spark, out)
     assert_same_rows(spark_rows(reporting.sink_settled_upsert(spark, odd, out)), first, "second run")
     assert folders and sinks.month_folders(spark, out) == folders
+
+
+def test_repair_restores_the_ledger_once(spark, odd, tmp_path):
+    out = str(tmp_path / "repair")
+    assert_same_rows(spark_rows(streams.repair_reporting_lines(spark, odd, out)), duck_rows(duck(odd), streams.REPAIR_REPORTING_LINES_SQL), "first")
+    folders = sinks.month_folders(spark, f"{out}/ledger_lines/by_month")
+    again = spark_rows(streams.repair_reporting_lines(spark, odd, out))
+    assert again and all(removed == added == 0 for _, _, removed, added in again)
+    assert sinks.month_folders(spark, f"{out}/ledger_lines/by_month") == folders
+    lines = spark.read.parquet(f"{odd}/ledger_lines.parquet")
+    assert sum(r[1] for r in again) == lines.count() == streams.streams.compact_line_months(spark, f"{out}/ledger_lines").count()
