@@ -46,9 +46,10 @@ def nearest_rank(df: DataFrame, keys: list[str], value: str, q: float,
     # recomputing whatever produced it.
     data = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
             .persist())
+    finite = F.when(F.abs("_v") < float("inf"), F.col("_v"))
     state = (data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
-                                     F.max("_v").alias("_hi"))
-             .select(*keys, "_lo", "_hi", "_n",
+                                     F.max("_v").alias("_hi"), F.min(finite).alias("_from"), F.max(finite).alias("_to"))
+             .select(*keys, "_lo", "_hi", "_from", "_to", "_n",
                      F.greatest(F.lit(1), rank).cast("long").alias("_k"))
              .checkpoint(eager=True))
     answers = None
@@ -60,14 +61,17 @@ def nearest_rank(df: DataFrame, keys: list[str], value: str, q: float,
         if open_.limit(1).count() == 0:
             break
         rows = data.join(open_, keys).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-        b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        width = (F.col("_to") - F.col("_from")) / F.lit(buckets)
+        # Infinite values, and NaN above them, have buckets of their own: they would make the others endlessly wide.
+        b = (F.when(F.isnan("_v"), buckets + 1).when(F.col("_v") == float("inf"), buckets).when(F.col("_v") == float("-inf"), -1)
+             .when(F.col("_to") > F.col("_from"), F.least(F.floor((F.col("_v") - F.col("_from")) / width), F.lit(buckets - 1)))
+             .otherwise(0).cast("int"))
         hist = rows.groupBy(*keys, b.alias("_b")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bl"), F.max("_v").alias("_bh"))
         w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
         hist = hist.withColumn("_cum", F.sum("_c").over(w)).join(open_.select(*keys, "_k"), keys)
         state = (hist.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-                 .select(*keys, F.col("_bl").alias("_lo"), F.col("_bh").alias("_hi"),
+                 .select(*keys, *(F.col("_bl").alias(c) for c in ("_lo", "_from")), *(F.col("_bh").alias(c) for c in ("_hi", "_to")),
                          F.col("_c").alias("_n"),
                          (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k"))
                  .checkpoint(eager=True))

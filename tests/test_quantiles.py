@@ -22,3 +22,12 @@ def test_nearest_rank_matches_sorted_values(spark, max_rows):
             vals = sorted(v for k, v in rows if k == g)
             want = vals[max(1, math.ceil(q * len(vals))) - 1]
             assert got[g] == want, (g, q)
+
+
+def test_infinite_values_keep_their_place(spark):
+    inf = float("inf")
+    groups = {"a": [inf, -inf, *map(float, range(40))], "b": [inf] * 30 + [2.0] * 30, "c": [-inf] * 9 + [inf] * 9, "d": [1.0] * 20 + [inf]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    for q in (0.01, 0.5, 0.99):
+        got = {r.g: r.pct for r in nearest_rank(df, ["g"], "v", q, max_rows=2, buckets=4).collect()}
+        assert got == {g: sorted(values)[max(1, math.ceil(q * len(values))) - 1] for g, values in groups.items()}
