@@ -148,24 +148,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     attempt of each batch. Returns the attempt folder.
     """
     base = path.rstrip("/")
-    attempt = uuid.uuid4().hex[:16]
-    folder = f"{base}/batch_id={batch_id}/attempt={attempt}"
+    attempt = _stamp()
+    folder = f"{base}/batch_id={int(batch_id)}/attempt={attempt}"
     w = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(folder)
-    write_text(df.sparkSession, f"{base}/_committed/{int(batch_id):012d}-{_stamp()}",
-               json.dumps({"batch_id": int(batch_id), "folder": folder}))
+    write_text(df.sparkSession, f"{base}/_committed/{int(batch_id):012d}-{attempt}", folder)
     return folder
 
 
 def committed_attempts(spark: SparkSession, path: str) -> dict[int, str]:
-    """Batch id -> folder of its newest committed attempt."""
-    folder = f"{path.rstrip('/')}/_committed"
+    """Batch id -> folder of its newest committed attempt.
+
+    The markers' names say all, so one listing does however many batches there are.
+    """
+    base = path.rstrip("/")
     out = {}
-    for name in list_names(spark, folder):
-        info = json.loads(read_text(spark, f"{folder}/{name}"))
-        out[info["batch_id"]] = info["folder"]
+    for name in list_names(spark, f"{base}/_committed"):
+        batch_id, attempt = int(name[:12]), name[13:]
+        out[batch_id] = f"{base}/batch_id={batch_id}/attempt={attempt}"
     return out
 
 
@@ -184,7 +186,10 @@ def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     reader = spark.read.format(fmt).options(**(options or {})).option("basePath", path.rstrip("/"))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(folders).drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
+    rows = reader.load(folders).drop("attempt")
+    # Partitioned attempts without a row have no files, so no partition columns are found.
+    number = F.col("batch_id") if "batch_id" in rows.columns else F.lit(None)
+    return rows.withColumn("batch_id", number.cast("long"))
 
 
 def touched_months(df: DataFrame) -> list[int]:

@@ -18,7 +18,7 @@ from tally.session import use_utc, work_dir
 from tally.sources.feed import change_feed, file_stream
 from tally.sources.tables import Tables
 from tally.schemas import CDC_RECORDS, POSTING_COMMANDS
-from tally.streaming import broker, commands, lag, repair
+from tally.streaming import balances, broker, commands, lag, repair
 from tally.streaming import reporting as streams
 
 
@@ -211,6 +211,35 @@ def broker_feed_load(spark: SparkSession, messages: DataFrame, out_dir: str | No
     return broker.read_progress(spark, out)
 
 
+def live_wallet_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None, feed_path: str | None = None,
+                         feed_start: str = "2026-04-01 00:00:00", max_files: int | None = None) -> DataFrame:
+    """Every account's balance and money on hold, from the ledger before ``feed_start`` and the feed since.
+
+    The tables in ``out_dir`` can be read with ``balances.read_balances`` while
+    the stream runs. Running again with the same folder goes on where it stopped.
+    """
+    use_utc(spark)
+    out, t = out_dir or work_dir(spark, "balances"), Tables(spark, tables_dir)
+    before = F.col("created_at") < F.lit(feed_start).cast("timestamp")
+    balances.store_start(spark, out, t.ledger_lines.where(before), t.ledger_transactions)
+    balances.start_balances(change_feed(spark, feed_path or _feed_path(tables_dir), max_files), out).awaitTermination()
+    return balances.read_balances(spark, out)
+
+
+LIVE_WALLET_BALANCES_SQL = CLASSIFIED_RECORDS_SQL + """,
+before_feed AS (SELECT * FROM ledger_lines WHERE created_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+delivered AS (SELECT v.* FROM valid_lines v ANTI JOIN before_feed b ON b.id = v.id AND b.created_at = v.created_at
+              QUALIFY row_number() OVER (PARTITION BY v.id, v.created_at ORDER BY v.log_offset) = 1),
+counted AS (SELECT transaction_id, account_id, amount FROM before_feed UNION ALL SELECT transaction_id, account_id, amount FROM delivered),
+fed AS (SELECT id, status FROM valid_txs QUALIFY row_number() OVER (PARTITION BY id ORDER BY commit_ts DESC, log_offset DESC) = 1),
+stored AS (SELECT id, status FROM ledger_transactions QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC, status DESC) = 1),
+pending AS (SELECT id FROM fed FULL JOIN stored USING (id) WHERE COALESCE(fed.status, stored.status) = 'PENDING')
+SELECT account_id, CAST(SUM(amount) AS DECIMAL(29,4)) AS balance,
+       CAST(COALESCE(-SUM(amount) FILTER (amount < 0 AND transaction_id IN (SELECT id FROM pending)), 0) AS DECIMAL(29,4)) AS on_hold
+FROM counted GROUP BY account_id
+"""
+
+
 def stream_replication_lag(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            feed_path: str | None = None) -> DataFrame:
     """Maintain per-minute replication lag over the streamed feed; return the latest rows."""
