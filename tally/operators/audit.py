@@ -121,8 +121,8 @@ def hold_legs(accounts: DataFrame, lines: DataFrame, txs: DataFrame) -> DataFram
     used = pending_lines.select(F.col("account_id").alias("id")).distinct()
     types = distinct_accounts(accounts.join(used, "id", "left_semi")).select(
         F.col("id").alias("account_id"), "type")
-    legs = (pending_lines
-            .join(types, "account_id", "left")
+    # Suspense accounts hold a line of every hold, so their lines are dealt to many tasks.
+    legs = (spread_join(pending_lines, types, ["account_id"], "id", "left")
             .withColumn("_s", F.coalesce(F.col("type") == SUSPENSE, F.lit(False))))
     leg = F.struct("id", "account_id", "amount")
     picked = legs.groupBy("transaction_id").agg(
@@ -163,8 +163,8 @@ def settlement_lag(accounts: DataFrame, lines: DataFrame, txs: DataFrame,
     settled = (txs.where(F.col("status") == SETTLED).groupBy(F.col("id").alias("transaction_id"))
                .agg(F.min("created_at").alias("settled_at")))
     susp = suspense_account_ids(accounts).withColumn("_s", F.lit(True))
-    per_tx = (lines.join(settled.select("transaction_id"), "transaction_id", "left_semi")
-              .join(susp, "account_id", "left")
+    of_settled = lines.join(settled.select("transaction_id"), "transaction_id", "left_semi")
+    per_tx = (spread_join(of_settled, susp, ["account_id"], "id", "left")
               .groupBy("transaction_id").agg(F.max("created_at").alias("last_line"),
                                              F.max(F.coalesce("_s", F.lit(False))).alias("hold")))
     lag = ((F.unix_micros("last_line") - F.unix_micros("settled_at")) / F.lit(1000.0))
