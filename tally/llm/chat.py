@@ -14,6 +14,7 @@ from tally.llm.common import stored
 
 SYSTEM = "system"
 UNNAMED = "unknown"
+ASSISTANT = "<|assistant|>\n"
 END = "<|end|>\n"
 
 
@@ -45,8 +46,18 @@ def _numbered(turns: DataFrame) -> DataFrame:
             .select("conv_id", (F.col("row") + F.col("shift")).alias("at"), "total", "role", "content"))
 
 
-def rotate_perspectives(turns: DataFrame, part_turns: int = 2048) -> DataFrame:
-    """One sample per dialogue and participant.
+def _with_orders(parts: DataFrame, long: DataFrame, turn: F.Column) -> DataFrame:
+    """Let each later part of a ``long`` dialogue begin with the last system turn before it (``order``)."""
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    orders = (long.groupBy("conv_id", "part").agg(F.max(F.when(F.col("role") == SYSTEM, turn)).alias("last"))
+              .select(F.col("conv_id").alias("of"), F.col("part").alias("later"), F.last("last", ignorenulls=True).over(earlier).alias("order")))
+    return (parts.join(orders, parts["conv_id"].eqNullSafe(orders["of"]) & (parts["part"] == orders["later"]), "left")
+            .select("conv_id", "part", "order", F.when(F.col("order").isNull(), F.col("said"))
+                    .otherwise(F.concat(F.array("order"), "said")).alias("said")))
+
+
+def rotate_perspectives(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
+    """One sample per dialogue and participant, each with the whole dialogue.
 
     turns: conv_id long, turn long, role string (the speaker), text string.
     Returns conv_id, speaker, part, n_turns, text, messages and loss_spans.
@@ -64,50 +75,48 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 2048) -> DataFrame:
     who gets no perspective. Exact repeats of a turn count once. Rows with a null
     conv_id belong together. A dialogue without participants gives no sample.
 
-    Only dialogues of more than ``part_turns`` turns come in parts of that many,
-    so that every row has a bounded number of turns. A later part begins with the
-    last system turn before it. Every participant who speaks in a part gets a
-    sample of it, so each turn is learned once.
+    A sample is one row, so a dialogue has to fit in one (2 GB). For models that
+    can't read long dialogues, ``part_turns`` splits those of more turns into parts
+    of that many. A later part then begins with the last system turn before it.
+    Every participant who speaks in a part gets a sample of it, so each turn is
+    learned once.
     """
-    said = _numbered(turns.select(
-        "conv_id", "turn", F.when(F.trim("role") != "", F.col("role")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("content")).distinct())
-    said = said.withColumn("part", F.floor(F.col("at") / part_turns))
-    turn = F.struct("at", "role", "content")
+    said = turns.select("conv_id", "turn", F.when(F.trim("role") != "", F.col("role")).alias("role"),
+                        F.coalesce("text", F.lit("")).alias("content"))
+    if part_turns is None:
+        order = Window.partitionBy("conv_id").orderBy("turn", "role", F.xxhash64("content"))
+        said = (said.repartition("conv_id").distinct()
+                .withColumn("at", F.row_number().over(order)).withColumn("part", F.lit(0).cast("long")))
+    else:
+        said = _numbered(said.distinct()).withColumn("part", F.floor(F.col("at") / part_turns))
+    # How the turn looks to others, and where it ends in a text in which nobody is the assistant.
+    name = F.regexp_replace(escaped(F.coalesce("role", F.lit(UNNAMED))), r"\|(\\*)>", r"|\\$1>")
+    head = F.when(F.col("role") == SYSTEM, f"<|{SYSTEM}|>\n").otherwise(F.concat(F.lit("<|user:"), name, F.lit("|>\n")))
+    so_far = Window.partitionBy("conv_id", "part").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    said = (said.withColumn("head", head).withColumn("body", F.concat(escaped(F.col("content")), F.lit(END)))
+            .withColumn("end", F.sum(F.length("head") + F.length("body")).over(so_far)))
+    turn = F.struct("at", "role", "content", "head", "body", "end")
     parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("said"))
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    orders = (said.where(F.col("total") > part_turns).groupBy("conv_id", "part")
-              .agg(F.max(F.when(F.col("role") == SYSTEM, turn)).alias("last"))
-              .select(F.col("conv_id").alias("of"), F.col("part").alias("later"), F.last("last", ignorenulls=True).over(earlier).alias("order")))
-    parts = (parts.join(orders, parts["conv_id"].eqNullSafe(orders["of"]) & (parts["part"] == orders["later"]), "left")
-             .select("conv_id", "part", F.when(F.col("order").isNull(), F.col("said"))
-                     .otherwise(F.concat(F.array("order"), "said")).alias("said")))
+    shift = F.lit(0)
+    if part_turns is not None:
+        parts = _with_orders(parts, said.where(F.col("total") > part_turns), turn)
+        shift = F.coalesce(F.length("order.head") + F.length("order.body"), F.lit(0))
     speakers = F.array_distinct(F.filter("said.role", lambda r: r.isNotNull() & (r != SYSTEM)))
-    own = F.col("speaker")
+
+    def is_own(x: F.Column) -> F.Column:
+        return F.coalesce(x["role"] == F.col("speaker"), F.lit(False))
 
     def message(x: F.Column) -> F.Column:
-        learned = F.coalesce(x["role"] == own, F.lit(False))
-        role = F.when(learned, "assistant").when(x["role"] == SYSTEM, SYSTEM).otherwise("user")
+        role = F.when(is_own(x), "assistant").when(x["role"] == SYSTEM, SYSTEM).otherwise("user")
         name = F.when(role == "user", F.coalesce(x["role"], F.lit(UNNAMED)))
-        return F.struct(role.alias("role"), name.alias("name"), x["content"].alias("content"), learned.alias("learned"))
-
-    def shown(m: F.Column) -> F.Column:
-        name = F.regexp_replace(escaped(m["name"]), r"\|(\\*)>", r"|\\$1>")
-        return F.struct(F.concat(F.lit("<|"), m["role"], F.coalesce(F.concat(F.lit(":"), name), F.lit("")), F.lit("|>\n")).alias("head"),
-                        F.concat(escaped(m["content"]), F.lit(END)).alias("body"))
-
-    # Each turn's end in the text, as a running sum of the lengths.
-    ends = F.aggregate(
-        "shown", F.array(F.lit(0).cast("long")),
-        lambda made, s: F.concat(made, F.array(F.element_at(made, -1) + F.length(s["head"]) + F.length(s["body"]))))
-    spans = F.filter(
-        F.transform("messages", lambda m, i: F.when(m["learned"], F.struct(
-            (F.get("ends", i) + F.length(F.get("shown", i)["head"])).alias("start"), F.get("ends", i + 1).alias("end")))),
-        lambda s: s.isNotNull())
-    return (parts.select("conv_id", "part", "said", F.explode(speakers).alias("speaker"))
-            .select("conv_id", "speaker", "part", F.transform("said", message).alias("messages"))
-            .withColumn("shown", F.transform("messages", shown))
-            .withColumn("ends", ends)
-            .select("conv_id", "speaker", "part", F.size("messages").cast("long").alias("n_turns"),
-                    F.array_join(F.transform("shown", lambda s: F.concat(s["head"], s["body"])), "").alias("text"),
-                    "messages", spans.alias("loss_spans")))
+        return F.struct(role.alias("role"), name.alias("name"), x["content"].alias("content"), is_own(x).alias("learned"))
+
+    def span(x: F.Column, earlier: F.Column) -> F.Column:
+        # The speaker's turns up to this one begin with the assistant's mark instead of a name.
+        end = x["end"] + F.col("shift") + (earlier + 1) * (len(ASSISTANT) - F.length(x["head"]))
+        return F.struct((end - F.length(x["body"])).alias("start"), end.alias("end"))
+
+    text = F.array_join(F.transform("said", lambda x: F.concat(F.when(is_own(x), ASSISTANT).otherwise(x["head"]), x["body"])), "")
+    return (parts.select("conv_id", "part", "said", shift.alias("shift"), F.explode(speakers).alias("speaker"))
+            .select("conv_id", "speaker", "part", F.size("said").cast("long").alias("n_turns"), text.alias("text"),
+                    F.transform("said", message).alias("messages"), F.transform(F.filter("said", is_own), span).alias("loss_spans")))

@@ -35,11 +35,21 @@ def test_long_dialogues_keep_their_system_turn(spark):
     assert sorted((r.speaker, r.part, r.n_turns) for r in parts) == [(s, p, 100 + (p > 0)) for s in "ab" for p in range(6)]
     for r in parts:
         assert r.text.startswith("<|system|>\nBe brief.<|end|>\n") and r.loss_spans
+        assert [r.text[s.start:s.end] for s in r.loss_spans] == [m.content + "<|end|>\n" for m in r.messages if m.learned]
     learned = sorted(m.content for r in parts for m in r.messages if m.learned)
     assert learned == sorted(f"t{i}" for i in range(1, 600))
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_dialogues_of_any_length_stay_whole(spark):
+    turns = [(1, 0, "system", "Be brief.", "")] + [(1, i, "ab"[i % 2], f"t{i}", "") for i in range(1, 5000)]
+    rows = rotate_perspectives(spark.createDataFrame(turns + [(1, 5000, "late", "bye", "")], SCHEMA).repartition(7)).collect()
+    assert sorted((r.speaker, r.part, r.n_turns) for r in rows) == [("a", 0, 5001), ("b", 0, 5001), ("late", 0, 5001)]
+    for r in rows:
+        assert [m.content for m in r.messages] == ["Be brief."] + [f"t{i}" for i in range(1, 5000)] + ["bye"]
+        assert [r.text[s.start:s.end] for s in r.loss_spans] == [m.content + "<|end|>\n" for m in r.messages if m.learned]
+
+
 def test_turns_without_numbers_are_spread_over_parts(spark):
     turns = [(5, None, "a", f"t{i}", "") for i in range(250)] + [(5, None, "late", "t", "")]
     rows = rotate_perspectives(spark.createDataFrame(turns, SCHEMA), part_turns=100).collect()
