@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm import jobs
-from tally.llm.common import stored
 from tally.llm.language import UNKNOWN, language_of
 from tally.llm.simhash import simhash_components
 from tally.llm.toxicity import toxicity_score
+from tally.session import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.llm.common import stored
+from tally.session import stored
+
 
 SYSTEM = "system"
 UNNAMED = "unknown"

@@ -6,11 +6,8 @@ import os
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.session import work_dir
-
 
 class Memo(dict):
     """Values made once per key and kept by the worker; emptied when it holds ``limit`` keys."""
@@ -31,13 +28,6 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back, cutting its lineage."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def crc_of_id(column: str) -> F.Column:
     """crc32 of an id's decimal text, used to deal documents into fixed folds."""
     return F.crc32(F.col(column).cast("string").cast("binary"))

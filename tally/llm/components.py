@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.common import stored
+from tally.session import stored
 
 
 def _jumped(parents: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.common import Memo, stored
+from tally.llm.common import Memo
+from tally.session import stored
 
 SIDE = 32
 WORDS = SIDE * SIDE

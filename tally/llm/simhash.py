@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.common import merge_labels, stored
+from tally.llm.common import merge_labels
 from tally.llm.components import connected_components
+from tally.session import stored
 
 BLOCKS = 4
 

@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.common import merge_labels, stored
+from tally.llm.common import merge_labels
 from tally.llm.components import connected_components
+from tally.session import stored
 
 
 def clusters(units: np.ndarray, size: int, overlap: int, rng: np.random.Generator) -> list[np.ndarray]:

@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.common import stored
+from tally.session import stored
+
 
 #: Deviations this far below the largest are not told from rounding.
 FLAT = 1e-7

@@ -12,16 +12,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.balances import SUM_TYPE
-from tally.session import checkpoint_root
+from tally.session import stored
 
+#: Rows that one task sorts at most, apart from equal ones.
+ROWS_PER_RANGE = 500_000
 
-def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+
+def in_ranges(rows: DataFrame, *order: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``_range``, the number of the row's range in the order of ``order``; equal rows share one.
 
-    The rows are written once: the ranges' borders come from a sample.
+    The number of ranges grows with the rows, so their size doesn't. The rows are
+    written once: the ranges' borders come from a sample.
     """
-    checkpoint_root(rows.sparkSession)
-    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    n = -(-rows.count() // rows_per_range)
+    if n > 1:
+        ranged = rows.repartitionByRange(max(n, rows.sparkSession.sparkContext.defaultParallelism), *order)
+    else:
+        ranged = rows.repartitionByRange(*order)
+    return stored(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def carried(ranged: DataFrame, key: str, summary: dict[str, F.Column], before: dict[str, F.Column],
@@ -29,13 +37,16 @@ def carried(ranged: DataFrame, key: str, summary: dict[str, F.Column], before: d
     """Add to every row what its ``key``'s earlier and later ranges hand over.
 
     ``summary`` aggregates one range; ``before`` and ``after`` combine summaries.
+    Rows are dealt to as many tasks as there are ranges.
     """
+    tasks = (ranged.agg(F.max("_range")).first()[0] or 0) + 1
     each = ranged.groupBy(key, "_range").agg(*(c.alias(n) for n, c in summary.items()))
     ranges = Window.partitionBy(key).orderBy("_range")
     earlier, later = ranges.rowsBetween(Window.unboundedPreceding, -1), ranges.rowsBetween(1, Window.unboundedFollowing)
     handed = each.select(key, "_range", *(c.over(earlier).alias(n) for n, c in before.items()),
                          *(c.over(later).alias(n) for n, c in (after or {}).items()))
-    return ranged.join(handed, [key, "_range"])
+    return (ranged.repartition(tasks, key, "_range")
+            .join(handed.repartition(tasks, key, "_range").hint("shuffle_hash"), [key, "_range"]))
 
 
 def balances_at(lines: DataFrame, questions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tally.operators import moments, risk
 from tally.plans import feed_history, graph, ledger
@@ -124,3 +125,13 @@ def test_a_busy_accounts_lines_lie_in_many_ranges(spark):
         assert traced.count() == 4067 and traced.where("credit_id IS NULL").count() == 67
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
+def test_more_rows_make_more_ranges_and_tasks(spark):
+    rows = spark.createDataFrame(money([(f"a{i % 50}", 1, i) for i in range(4000)]), LEDGER_LINES).repartition(4)
+    ranged = moments.in_ranges(rows, "account_id", "created_at", rows_per_range=200)
+    sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) >= 15 and max(sizes) < 500
+    summed = moments.carried(ranged, "account_id", {"_n": F.count("*")}, {"earlier": F.sum("_n")})
+    tasks = [r["count"] for r in summed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 4000 and max(tasks) < 1000
