@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tally.session import stored
 
-
 SYSTEM = "system"
 UNNAMED = "unknown"
 ASSISTANT = "<|assistant|>\n"
