@@ -6,11 +6,14 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 
 from tally.llm.bpe import SPACE
 
+ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+
 
 class ChunkEncoder:
     """Encodes whole texts with a tokenizer definition (the JSON text of its file).
@@ -34,11 +37,15 @@ class ChunkEncoder:
         self.specials = [t.content for t in added.values()]
         self.border = next(iter(added))
         self.ignores_case = '"Lowercase"' in str(definition)
-        letter, end = r"[^\W\d_]", f"(?![^{SPACE}])"
+        # A lower-cased \u0130 ends in an accent of its own, which a stop after it would join.
+        letter, end = r"[^\W\d_\u0130]", f"(?![^{SPACE}])"
         self.chunks = re.compile(f" ?{letter}+(?=[.,]?{end})|(?<={letter})[.,]{end}|"
                                  f" ?[^{SPACE}]+|[{SPACE}]+{end}|[{SPACE}]+")
-        # What the library's merges see of a blank before a word of plain letters: nothing, or a mark.
-        self.blank = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        # What the library's merges see of a blank before a word of letters (nothing, or a mark) and of accented letters.
+        split, normalizer = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.normalizer
+        self.blank = split(" a")[0][0][:-1]
+        self.accented = {ord(c): split(normalizer.normalize_str(c) if normalizer else c)[0][0] for c in ACCENTED}
+        self.letters = re.compile(f"[A-Za-z{ACCENTED}]+").fullmatch
         self.known: dict[str, bytes] = {}
         self.limit, self.forgotten = limit, 0
 
@@ -46,6 +53,8 @@ class ChunkEncoder:
         """Ids of a text as little-endian unsigned 32-bit integers; no special tokens are added."""
         # Bytes lower A-Z only; other letters are left to the library.
         plain = text.encode().lower().decode() if self.ignores_case else text
+        if not (plain is text or plain.isascii() or is_normalized("NFC", plain)):
+            plain = text  # a small letter may join with an accent after it where the capital doesn't
         if any(s in text or s in plain for s in self.specials):
             return array("I", self._ids(text)).tobytes()
         chunks = self.chunks.findall(plain)
@@ -71,8 +80,10 @@ class ChunkEncoder:
         merges, others = self.tokenizer.model, []
         for chunk in new:
             word = chunk[1:] if chunk[0] == " " else chunk
-            if word.isascii() and word.isalpha():  # normalizing and splitting leave such words as they are
-                self.known[chunk] = array("I", [t.id for t in merges.tokenize(word if word is chunk else self.blank + word)]).tobytes()
+            if self.letters(word):  # normalizing and splitting leave such words whole
+                seen = word.lower() if self.ignores_case else word
+                seen = seen if seen.isascii() else seen.translate(self.accented)
+                self.known[chunk] = array("I", [t.id for t in merges.tokenize(seen if word is chunk else self.blank + seen)]).tobytes()
             else:
                 others.append(chunk)
         if others:

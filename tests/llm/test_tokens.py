@@ -47,6 +47,14 @@ def test_chunk_encoder_gives_the_librarys_ids(name):
         assert list(array("I", own.encode(text))) == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_capitals_with_separate_accents_give_the_librarys_ids(name):
+    own, library = ChunkEncoder(definition(name)), Tokenizer.from_str(definition(name))
+    # Made-up words: t, h, j, w and y join with these accents, their capitals don't; of I and i only the capital does.
+    for text in ["T\u0308h", "a H\u0331 J\u030c, W\u030a.", "Y\u030a y\u030a", "I\u0307 i\u0307", "\u0130. AB\u0130, \u0130", "E\u0301te \u00c9T\u00c9 \u00fcber, \u00c7a \u00ff."]:
+        assert list(array("I", own.encode(text))) == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_unsupported_definitions_are_refused():
     with pytest.raises(ValueError):
         BytePairCodec('{"model": {"type": "WordPiece"}}')
